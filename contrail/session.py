@@ -21,9 +21,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, set for local sessions that lack one."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_CONF, None)
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if root:
-        return root.rstrip("/")
+        return _local(root).rstrip("/")
     master = sc.master
     if not master.startswith("local"):
         raise RuntimeError(
@@ -32,13 +32,20 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="contrail-")
     sc.setCheckpointDir(root)
-    return sc.getCheckpointDir().rstrip("/")
+    return root
+
+
+def _local(path: str) -> str:
+    """``file:`` URIs as plain paths; other schemes unchanged."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    return path
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder that no earlier run used, under the shared checkpoint folder."""
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if ":" not in path.split("/", 1)[0]:
         os.makedirs(path, exist_ok=True)
     return path
 
