@@ -40,9 +40,14 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     booleans as ``true``/``false``, JSON null as NULL. A bad response never fails the run.
     """
     ok = (F.col("status") == 200) & F.col("body").isNotNull() & _one_object(F.col("body"))
-    parsed = F.when(ok, F.from_json("body", _BODY_SCHEMA, _STRICT_JSON))
+    # Parsed once into its own column; later expressions refer to the column, so the
+    # optimizer does not copy the parse into every filter and projection.
+    staged = snapshots.select("poll_id", "ingest_s", "status",
+                              F.when(ok, F.from_json("body", _BODY_SCHEMA, _STRICT_JSON))
+                              .alias("_parsed"))
+    parsed = F.col("_parsed")
     readable = parsed.isNotNull() & parsed["_corrupt"].isNull()
-    return snapshots.select(
+    return staged.select(
         "poll_id", "ingest_s", "status",
         F.coalesce(readable, F.lit(False)).alias("readable"),
         F.when(readable, parsed["states"]).alias("states"),
