@@ -103,15 +103,15 @@ def events_replay_to_topic(spark: SparkSession, data_dir: str,
 
 
 def flights_table_append(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Append the event batch, with storage defaults, to a copy of the stored table.
+    """Append the event batch, with storage defaults, to the stored table; returns the table.
 
-    The existing table is first copied to a new location (``path``) so the source
-    stays unchanged; the append itself never rewrites existing files.
+    The given table stays as it is: new rows go to ``path`` (created with the fixed
+    schema if absent, files sorted by key), and the table is scanned as the given
+    folder plus ``path``. No existing row is copied or rewritten.
     """
-    path = path or new_run_dir(spark, "flights-table") + "/flights"
-    flights_table.append_flights(read_table(spark, data_dir, "flights"), path)
+    path = path or new_run_dir(spark, "flights-table") + "/appended"
     flights_table.append_flights(table.storage_rows(_events(spark, data_dir)), path)
-    return flights_table.scan_flights(spark, path)
+    return flights_table.scan_flights(spark, [f"{data_dir.rstrip('/')}/flights.parquet", path])
 
 
 def flights_database_append(spark: SparkSession, data_dir: str, url: str | None = None,

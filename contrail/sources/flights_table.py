@@ -38,9 +38,14 @@ def append_flights(rows: DataFrame, path: str) -> None:
      .write.mode("append").parquet(path))
 
 
-def scan_flights(spark: SparkSession, path: str) -> DataFrame:
-    """All stored rows, every version and replay included."""
-    return spark.read.schema(FLIGHTS_SCHEMA).parquet(path).select(*FLIGHTS_COLUMNS)
+def scan_flights(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """All stored rows, every version and replay included.
+
+    A table may span several folders (for example a read-only base and the folder
+    new batches are appended to); they are scanned together as one table.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    return spark.read.schema(FLIGHTS_SCHEMA).parquet(*paths).select(*FLIGHTS_COLUMNS)
 
 
 def write_flights(rows: DataFrame, path: str) -> None:
