@@ -83,3 +83,11 @@ def test_top_countries_skip_unknown_in_panel(spark):
                           for i, c in enumerate(["", "", "", "B", "B", "C"])])
     assert [r.origin_country for r in panels.top_countries(rows, 2, True).collect()] == ["B", "C"]
     assert [r.origin_country for r in panels.top_countries(rows, 2, False).collect()] == ["", "B"]
+
+
+def test_approx_distinct_within_five_percent(spark, small_dir, odd_dir):
+    from contrail.plans import dashboard
+    for folder in (small_dir, odd_dir):
+        est = dashboard.approx_distinct_countries(spark, folder).first()[0]
+        exact = dashboard.distinct_countries(spark, folder).first()[0]
+        assert abs(est - exact) <= 0.05 * exact
