@@ -31,22 +31,30 @@ def test_late_only_when_window_closed_before_arrival(spark):
 
 
 def run_stream(spark, batches):
-    """Feed one micro-batch per list of event times; return {window_start: count}."""
+    """Feed one micro-batch per list of event times, in one run; return {window_start: count}.
+
+    Each batch is one file; file times increase with the batch number and the source
+    reads one file per trigger, so every list is exactly one micro-batch.
+    """
     from tests.helpers import EVENT_DDL
     root = tempfile.mkdtemp(prefix="wm-")
     src, out, ck = f"{root}/in", f"{root}/out", f"{root}/ck"
-    os.makedirs(src)
     seq = 0
     for k, times in enumerate(batches):
         rows = []
         for t in times:
             rows.append((seq, k, k, "a", None, "X", None, t) + (None,) * 7)
             seq += 1
-        spark.createDataFrame(rows, EVENT_DDL).coalesce(1).write.mode("append").parquet(f"{src}/b{k}")
-        q = (watermarked_windows(spark.readStream.schema(EVENT_DDL).parquet(f"{src}/b*"))
-             .writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
-             .outputMode("append").trigger(availableNow=True).start())
-        q.awaitTermination(120)
+        folder = f"{src}/b{k:03d}"
+        spark.createDataFrame(rows, EVENT_DDL).coalesce(1).write.parquet(folder)
+        for name in os.listdir(folder):
+            if name.endswith(".parquet"):
+                os.utime(os.path.join(folder, name), (1_000_000 + k, 1_000_000 + k))
+    q = (watermarked_windows(spark.readStream.schema(EVENT_DDL).option("maxFilesPerTrigger", 1)
+                             .parquet(f"{src}/b*/*.parquet"))
+         .writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
+         .outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination(300)
     try:
         return {r.window_start: r.n_events for r in spark.read.parquet(out).collect()}
     except Exception:
