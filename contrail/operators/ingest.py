@@ -71,8 +71,11 @@ def cap_states(polls: DataFrame, n: int | None = STATE_CAP) -> DataFrame:
 
 def explode_states(polls: DataFrame) -> DataFrame:
     """One row per state vector with its 0-based position; NULL or empty ``states`` give none."""
-    return polls.select("poll_id", "ingest_s",
-                        F.posexplode("states").alias("pos", "state"))
+    # The outer form plus an explicit filter keeps Spark from inferring a filter on
+    # ``states`` below the generator, which would re-evaluate the JSON parse there.
+    return (polls.select("poll_id", "ingest_s",
+                         F.posexplode_outer("states").alias("pos", "state"))
+            .where(F.col("pos").isNotNull()))
 
 
 def short_state() -> Column:
@@ -158,7 +161,8 @@ def snapshot_records(snapshots: DataFrame, n: int | None = STATE_CAP) -> DataFra
     states = F.try_variant_get(doc, "$.states", "array<variant>")
     if n is not None:
         states = F.slice(states, 1, n)
-    exploded = snapshots.select("poll_id", F.posexplode(states).alias("pos", "state"))
+    exploded = (snapshots.select("poll_id", F.posexplode_outer(states).alias("pos", "state"))
+                .where(F.col("pos").isNotNull()))
     slots = F.try_variant_get(F.col("state"), "$", "array<variant>")
     kept = exploded.where(F.coalesce(F.size(slots) >= STATE_SLOTS, F.lit(False)))
     fields = [F.get(slots, i).alias(name) for i, name in enumerate(EVENT_COLUMNS)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import decode, ingest
 from contrail.schema import EVENT_COLUMNS, RECORD_SCHEMA, SNAPSHOT_SCHEMA
+from tests.helpers import multiset
 
 # The sample state vector of the original producer's tests: 17 slots, first 12 used.
 SAMPLE_STATE = ["3c6444", "DLH123 ", "Germany", 1715000000, 1715000005, 8.5432, 50.0379,
@@ -136,3 +137,17 @@ def test_encode_then_decode_round_trip(spark, odd_dir):
     back = decode.good_events(decoded).select("seq", *EVENT_COLUMNS)
     original = events.join(nan_rows.select("seq"), "seq", "left_anti").select("seq", *EVENT_COLUMNS)
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_validation_report_adds_up_to_published_records(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    snaps = spark.read.parquet(f"{path}/snapshots.parquet")
+    report = ingest.snapshot_validation(snaps)
+    published = report.agg(F.sum("n_published")).first()[0]
+    assert published == ingest.snapshot_records(snaps).count()
+    assert published == ingest.capped_snapshot_events(snaps).count()
+    assert report.where(F.col("n_capped") > F.col("n_states")).count() == 0
+    # With the cap switched off, capping changes nothing.
+    polls = ingest.read_snapshots(snaps)
+    assert multiset(ingest.cap_states(polls, None).collect()) == multiset(polls.collect())
