@@ -1,4 +1,4 @@
-"""Climb-rate and alert rules, including the original job's unit cases."""
+"""Climb-rate and alert rules."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def rate_of(spark, prev, cur):
     ((1000.0, 5), (1150.0, 4), None),    # negative elapsed time
     ((1000.0, 1), (None, 4), None),      # current altitude missing
 ])
-def test_reference_rate_cases(spark, prev, cur, expected):
+def test_basic_rate_cases(spark, prev, cur, expected):
     assert rate_of(spark, prev, cur) == expected
 
 

@@ -9,7 +9,7 @@ from contrail.operators import decode, ingest
 from contrail.schema import EVENT_COLUMNS, RECORD_SCHEMA, SNAPSHOT_SCHEMA
 from tests.helpers import multiset
 
-# The sample state vector of the original producer's tests: 17 slots, first 12 used.
+# A sample state vector as the position API sends it: 17 slots, first 12 used.
 SAMPLE_STATE = ["3c6444", "DLH123 ", "Germany", 1715000000, 1715000005, 8.5432, 50.0379,
                 10668.0, False, 240.0, 270.5, -2.6, None, 10820.0, "1234", False, 0]
 
@@ -65,7 +65,7 @@ def test_snapshot_records_keep_json_types(spark):
 
 
 def strict_python_decode(raw: bytes):
-    """Reference decoder in plain Python: the fields, or None for a bad record."""
+    """Brute-force decoder in plain Python: the fields, or None for a bad record."""
     def no_constants(_):
         raise ValueError("non-standard token")
     if not raw:
