@@ -29,6 +29,7 @@ def test_flatten_keeps_first_twelve_slots_unchanged(spark):
 
 
 def test_unreadable_responses_give_no_states(spark):
+    # Made-up responses, deliberately cut off, non-200 or otherwise malformed.
     bodies = [(200, '{"time": 1, "states": []}'), (200, '{"time": 1}'),
               (200, '{"time": 1, "states": null}'), (200, '{"time": 1, "states": [["a"'),
               (429, "Too Many Requests"), (503, ""), (200, '{"states": [["x"]]} trailing'),
@@ -116,6 +117,7 @@ def test_decode_matches_brute_force(spark, request, folder):
 
 
 def test_strict_decode_fails_naming_offset(spark):
+    # Made-up records: one good, one with an empty value.
     rows = [(b"a", b'{"icao24": "a"}', "t", 0, 7, None, 0), (b"", b"", "t", 0, 9, None, 0)]
     records = spark.createDataFrame(rows, RECORD_SCHEMA)
     with pytest.raises(Exception, match="offset 9"):
