@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm import decontamination, language, mixing, sharding
 from contrail.llm.columns import id_remainder, saved, word_count
+from contrail.llm.near_duplicates import near_duplicate_groups
 from contrail.session import read_table
 
 
@@ -53,3 +54,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def leak_digest(report: DataFrame) -> DataFrame:
     """Item lists as a count and a hash of the comma-joined ids."""
     return report.select("doc_id", "n_hit", F.size("items").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of five-word shingles are at least 80 percent similar."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents").select("doc_id", "text"))
