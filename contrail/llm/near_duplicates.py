@@ -28,7 +28,7 @@ from contrail.llm.columns import saved
 from contrail.session import sized_broadcast
 
 SHINGLE_WORDS = 5
-_GROUPS = 64
+_GROUPS = 256
 _PAGE = 256
 _COUNTED_AT_ONCE = 4_000_000
 _BROADCAST_ROWS = 500_000
@@ -51,12 +51,30 @@ def _shingles(texts: list[bytes]) -> Iterator[np.ndarray]:
             yield np.unique(rolled[start : max(end - SHINGLE_WORDS + 1, start)])
 
 
+def _point(shingles: np.ndarray) -> bytes:
+    """Number of shingles in each group, a byte each after a common factor; never too low."""
+    counts = np.bincount((shingles & np.uint64(_GROUPS - 1)).astype(np.int64), minlength=_GROUPS)
+    factor = counts.max() // 255 + 1
+    return np.int32(factor).tobytes() + (-(-counts // factor)).astype(np.uint8).tobytes()
+
+
+def _coordinates(points: bytes) -> np.ndarray:
+    """One row for each of the joined ``points``."""
+    rows = np.frombuffer(points, dtype=np.uint8).reshape(-1, _GROUPS + 4)
+    return rows[:, 4:] * rows[:, :4].copy().view(np.int32)
+
+
+def _allowed(minima: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets that share at most ``minima`` and have ``sizes`` together can be similar."""
+    return (100 + percent) * minima >= percent * sizes
+
+
 def _column_sets(column: pa.Array) -> Iterator[np.ndarray]:
     for texts in text_groups(column):
         yield from _shingles(texts)
 
 
-def widespread_shingles(docs: DataFrame, share: float = 2e-4, at_least: int = 32) -> np.ndarray:
+def widespread_shingles(docs: DataFrame, share: float = 5e-5, at_least: int = 16) -> np.ndarray:
     """Sorted hashes of shingles that more than ``share`` of all documents and ``at_least`` documents hold.
 
     There can't be more of them than the mean document has shingles, divided by ``share``.
@@ -86,7 +104,7 @@ def widespread_shingles(docs: DataFrame, share: float = 2e-4, at_least: int = 32
 
 
 def shingle_sets(docs: DataFrame, percent: int) -> DataFrame:
-    """For each row of ``docs``: doc_id, n (size of its set), set_key, first shingles and group counts.
+    """For each row of ``docs``: doc_id, n (size of its set), set_key, first shingles and point.
 
     Two sets that are ``percent`` similar share at least that part of either, so they
     can't differ in all of the first shingles of both: one more than the rest may be missing.
@@ -104,16 +122,14 @@ def shingle_sets(docs: DataFrame, percent: int) -> DataFrame:
                     common = widespread[at] == shingles
                     order = np.concatenate([shingles[~common], shingles[common]])
                 first = order[: n - -(-n * percent // 100) + 1] if n else order
-                counts = np.bincount((shingles & np.uint64(_GROUPS - 1)).astype(np.int64), minlength=_GROUPS)
-                rows.append((n, blake2b(shingles.tobytes(), digest_size=16).digest() if n else None,
-                             first.view(np.int64), counts.astype(np.int32).tobytes()))
-            n, keys, first, counts = zip(*rows, strict=True) if rows else ((), (), (), ())
+                rows.append((n, blake2b(shingles.tobytes(), digest_size=16).digest() if n else None, first.view(np.int64), _point(shingles)))
+            n, keys, first, points = zip(*rows, strict=True) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(first, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
-                ["doc_id", "n", "set_key", "first", "counts"])
+                 pa.array(first, pa.list_(pa.int64())), pa.array(points, pa.binary())],
+                ["doc_id", "n", "set_key", "first", "point"])
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n long, set_key binary, first array<long>, counts binary")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n long, set_key binary, first array<long>, point binary")
 
 
 def _shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,6 +148,19 @@ def _shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield last
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose points allow the similarity."""
+    @F.arrow_udf("boolean")
+    def possible(left: pa.Array, right: pa.Array, sizes: pa.Array) -> pa.Array:
+        found = [_allowed(np.minimum(_coordinates(a.as_py()), _coordinates(b.as_py())).sum(), n.as_py(), percent)
+                 for a, b, n in zip(left, right, sizes, strict=True)]
+        return pa.array(found, pa.bool_())
+
+    for end in "ab":
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("point").alias(f"point_{end}")), end)
+    return pairs.where(possible("point_a", "point_b", F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts' shingle sets are at least ``percent`` similar."""
     @F.arrow_udf("boolean")
@@ -172,42 +201,40 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (shingle, component, doc_id, n, counts), sorted, as pages of one shingle each.
+    """Rows (shingle, component, doc_id, n, point), sorted, as pages of one shingle each.
 
     A page has its members, their points, and the box's upper corner; its components and
     sizes lie between the given ones.
     """
-    names = ["shingle", "page", "from_component", "to_component", "from_n", "to_n", "corner", "docs", "components", "points"]
+    names = ["shingle", "page", "from_component", "to_component", "from_n", "to_n", "corner", "docs", "components", "sizes", "points"]
     for batch in batches:
         shingle, component, doc, n = (batch.column(i).to_numpy() for i in range(4))
         if not len(shingle):
             continue
-        points = np.frombuffer(b"".join(batch.column(4).to_pylist()), dtype=np.int32).reshape(-1, _GROUPS)
+        points = batch.column(4).to_pylist()
         cuts = [0, *(np.flatnonzero(shingle[1:] != shingle[:-1]) + 1).tolist(), len(shingle)]
         rows = []
         for start, end in ((i, min(i + _PAGE, stop)) for begin, stop in zip(cuts, cuts[1:]) for i in range(begin, stop, _PAGE)):
             part = slice(start, end)
             rows.append((int(shingle[start]), int(doc[start]), int(component[part].min()), int(component[part].max()), int(n[part].min()),
-                         int(n[part].max()), points[part].max(axis=0).tobytes(), doc[part].tobytes(), component[part].tobytes(), points[part].tobytes()))
+                         int(n[part].max()), _coordinates(b"".join(points[part])).max(axis=0).astype(np.int32).tobytes(),
+                         doc[part].tobytes(), component[part].tobytes(), n[part].tobytes(), b"".join(points[part])))
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names)
 
 
 def _candidates(percent: int):
     """Pairs of documents in two pages that aren't linked yet and whose points allow the similarity."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def allowed(minima: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-            return (100 + percent) * minima >= percent * sizes
-
         for batch in batches:
             a, b = [], []
             for row in batch.to_pylist():
-                left, right = (np.frombuffer(row[f"points_{x}"], dtype=np.int32).reshape(-1, _GROUPS) for x in "ab")
+                left, right = (_coordinates(row[f"points_{x}"]) for x in "ab")
                 corner = np.frombuffer(row["corner_b"], dtype=np.int32)
                 docs, others = (np.frombuffer(row[f"docs_{x}"], dtype=np.int64) for x in "ab")
                 tied, other_tied = (np.frombuffer(row[f"components_{x}"], dtype=np.int64) for x in "ab")
-                sizes, other_sizes = left.sum(axis=1), right.sum(axis=1)
-                for i in np.flatnonzero(allowed(np.minimum(left, corner).sum(axis=1), sizes + row["from_n_b"])):
-                    near = (tied[i] != other_tied) & allowed(np.minimum(left[i], right).sum(axis=1), sizes[i] + other_sizes)
+                sizes, other_sizes = (np.frombuffer(row[f"sizes_{x}"], dtype=np.int64) for x in "ab")
+                for i in np.flatnonzero(_allowed(np.minimum(left, corner).sum(axis=1), sizes + row["from_n_b"], percent)):
+                    near = (tied[i] != other_tied) & _allowed(np.minimum(left[i], right).sum(axis=1), sizes[i] + other_sizes, percent)
                     if row["same"]:
                         near &= np.arange(len(others)) > i
                     a.extend([docs[i]] * int(near.sum()))
@@ -228,18 +255,19 @@ def _links(sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
               .groupBy("docs", "leader", "who").agg(F.min("shingle").alias("shingle")).select("shingle", "leader"))
     shared = saved(shared.join(blocks, "shingle"))
 
-    stars = shared.where("doc_id > leader").groupBy(F.col("doc_id").alias("b")).agg(F.min("leader").alias("a"))
-    links = saved(_verified(stars.select("a", "b"), docs, percent))
+    stars = (shared.where("doc_id > leader").groupBy(F.col("doc_id").alias("b"), F.col("leader").alias("a")).count()
+             .groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a")))
+    links = saved(_verified(_possible(stars, sets, percent), docs, percent))
     tied = components(links)
 
     members = shared.join(tied.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "shingle", F.coalesce("component", "doc_id").alias("component"), "doc_id")
     open_ = members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    points = members.join(open_, "shingle").join(sets.select("doc_id", "n", "counts"), "doc_id")
-    pages = saved(points.select("shingle", "component", "doc_id", "n", "counts").repartition("shingle")
+    points = members.join(open_, "shingle").join(sets.select("doc_id", "n", "point"), "doc_id")
+    pages = saved(points.select("shingle", "component", "doc_id", "n", "point").repartition("shingle")
                   .sortWithinPartitions("shingle", "component", "n", "doc_id")
                   .mapInArrow(_pages, "shingle long, page long, from_component long, to_component long, from_n long, to_n long, "
-                                      "corner binary, docs binary, components binary, points binary"))
+                                      "corner binary, docs binary, components binary, sizes binary, points binary"))
     a, b = (pages.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in pages.columns[1:])) for x in "ab")
     one = (F.col("from_component_a") == F.col("to_component_b")) & (F.col("to_component_a") == F.col("from_component_b"))
     sizes = (100 * F.col("to_n_a") >= percent * F.col("from_n_b")) & (100 * F.col("to_n_b") >= percent * F.col("from_n_a"))

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import decontamination, language, mixing, sharding
+from contrail.llm import decontamination, language, mixing, quality, secrets, sharding, suffix_tree, warc
 from contrail.llm.columns import id_remainder, saved, word_count
 from contrail.llm.near_duplicates import near_duplicate_groups
-from contrail.session import read_table
+from contrail.session import new_run_dir, read_table
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +59,40 @@ def leak_digest(report: DataFrame) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of five-word shingles are at least 80 percent similar."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under models of nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = id_remainder(F.col("doc_id"), 10) == 0
+    scores = suffix_tree.score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from those labelled good in four fifths of the labels and from unlabelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = id_remainder(F.col("doc_id"), 5) == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("quality").isNotNull())
+    prior = labels.agg(F.avg("quality")).first()[0]
+    trusted = docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    model = quality.fit_quality(trusted, docs.where(~held_out), 0.5 if prior is None else prior)
+    return (docs.select("doc_id", held_out.alias("held_out"), quality.quality_of(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials, access keys and long hexadecimal strings in every document, as counts and spans."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, rule.kind))).cast("long").alias(f"n_{rule.kind}") for rule in secrets.RULES]
+    spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, read back from the web archives that all pages are written to."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", F.col("html").cast("binary").alias("payload"))
+    records = warc.read_archives(warc.write_archives(pages, new_run_dir(spark, "archives")))
+    page = [F.substring_index(name, ":", -1).cast("long") for name in ("record_id", "refers_to")]
+    return records.select(page[0].alias("page_id"), "payload_bytes", "payload_digest", "record_type", page[1].alias("refers_to"))
