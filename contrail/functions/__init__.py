@@ -5,6 +5,7 @@ from contrail.functions.columns import (
     climb_rate,
     event_seconds,
     event_time,
+    is_one_json_object,
     labelled_line,
     storage_value,
     window_country,
@@ -17,6 +18,7 @@ __all__ = [
     "climb_rate",
     "event_seconds",
     "event_time",
+    "is_one_json_object",
     "labelled_line",
     "storage_value",
     "window_country",

@@ -16,6 +16,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_one_json_object(text: str | Column) -> Column:
+    """Whether ``text`` is one complete JSON object, white space around it allowed; false for NULL.
+
+    Spark's JSON readers stop after the first value. Inside brackets, whatever follows it is
+    a second element or an error.
+    """
+    text = _col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & alone, F.lit(False))
+
+
 def event_seconds(last_contact: str | Column = "last_contact") -> Column:
     """Event time in epoch seconds: the last contact, or 0 (the epoch) when it is missing."""
     return F.coalesce(_col(last_contact), F.lit(0).cast("bigint"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.functions import is_one_json_object
 from contrail.schema import EVENT_COLUMNS, EVENT_FIELDS, STATE_CAP, STATES_TYPE
 
 STATE_SLOTS = len(EVENT_FIELDS)  # slots 0-11 are used; later ones are dropped
@@ -25,10 +26,9 @@ _STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
                 "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
-def _one_object(text: Column) -> Column:
-    """Cheap guard for one JSON object: Spark's JSON readers ignore text after the first value."""
-    trimmed = F.trim(text)
-    return trimmed.startswith("{") & trimmed.endswith("}")
+# What comes before a number outside strings, and the number. Quoted, a number keeps its text.
+_NUMBER = (r'(\G(?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+           r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])')
 
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -36,21 +36,21 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
 
     ``states`` is NULL unless the status is 200, the body is one complete JSON object
     and its ``states`` key is present and not NULL. Each slot is the text of its JSON
-    scalar: strings unquoted and untrimmed, numbers as Spark's JSON reader renders them,
+    scalar: strings unquoted and untrimmed, numbers as written,
     booleans as ``true``/``false``, JSON null as NULL. A bad response never fails the run.
     """
-    ok = (F.col("status") == 200) & F.col("body").isNotNull() & _one_object(F.col("body"))
+    ok = (F.col("status") == 200) & is_one_json_object("body")
     # Parsed once into its own column; later expressions refer to the column, so the
     # optimizer does not copy the parse into every filter and projection.
     staged = snapshots.select("poll_id", "ingest_s", "status",
-                              F.when(ok, F.from_json("body", _BODY_SCHEMA, _STRICT_JSON))
+                              F.coalesce(ok, F.lit(False)).alias("readable"),
+                              F.when(ok, F.from_json(F.regexp_replace("body", _NUMBER, '$1"$2"'), _BODY_SCHEMA, _STRICT_JSON))
                               .alias("_parsed"))
     parsed = F.col("_parsed")
-    readable = parsed.isNotNull() & parsed["_corrupt"].isNull()
     return staged.select(
         "poll_id", "ingest_s", "status",
-        F.coalesce(readable, F.lit(False)).alias("readable"),
-        F.when(readable, parsed["states"]).alias("states"),
+        "readable",
+        F.when(parsed["_corrupt"].isNull(), parsed["states"]).alias("states"),
     )
 
 
@@ -156,7 +156,7 @@ def snapshot_records(snapshots: DataFrame, n: int | None = STATE_CAP) -> DataFra
     complete JSON object and a non-empty ``states`` array yield records; the cap counts
     states of any length; states shorter than twelve slots are dropped.
     """
-    ok = (F.col("status") == 200) & F.col("body").isNotNull() & _one_object(F.col("body"))
+    ok = (F.col("status") == 200) & is_one_json_object("body")
     doc = F.when(ok, F.try_parse_json("body"))
     states = F.try_variant_get(doc, "$.states", "array<variant>")
     if n is not None:

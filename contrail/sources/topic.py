@@ -74,9 +74,8 @@ def publish(keyed: DataFrame, topic: Topic, order: str = "seq",
     To Kafka with acks from all replicas, 5 retries and one request in flight; or
     appended to the topic's Parquet folder.
     """
-    ordered = (keyed.repartition(topic.partitions, "key")
-               .sortWithinPartitions("key", order))
     if topic.bootstrap_servers:
+        ordered = keyed.repartition(topic.partitions, "key").sortWithinPartitions("key", order)
         writer = (ordered.select("key", "value").write.format("kafka")
                   .option("kafka.bootstrap.servers", topic.bootstrap_servers)
                   .option("topic", topic.name))
@@ -84,4 +83,6 @@ def publish(keyed: DataFrame, topic: Topic, order: str = "seq",
             writer = writer.option(k, v)
         writer.save()
         return
+    # The offset carries the order here, so any number of tasks can write.
+    ordered = keyed.repartitionByRange(order).sortWithinPartitions(order)
     as_topic_records(ordered, topic, order, time_s).write.mode("append").parquet(topic.path)

@@ -3,9 +3,10 @@
 Each aircraft's previous event lives in keyed state (``applyInPandasWithState``),
 so the alert never needs more than the current micro-batch and one small state row
 per aircraft. Arrival time (``ingest_s``) is the clock: a previous event older than
-``ttl_s`` arrival seconds is not used, and an event-time timeout on arrival time
-removes idle aircraft from the state store. The watermark on arrival time trails
-by one second; arrival time never decreases along the stream, so it drops nothing.
+``ttl_s`` arrival seconds is not used. There is no watermark: topic partitions may be read
+unevenly, and an aircraft's events must not be dropped because others are further ahead.
+The state store keeps one row for every aircraft address ever seen, of which there are at
+most 2**24.
 
 Within a micro-batch a key's rows may arrive in several Arrow chunks and in any
 order after the shuffle; they are gathered and sorted by ``seq`` before the state
@@ -32,9 +33,6 @@ _STATE_SCHEMA = "prev_seq long, prev_ingest_s long, prev_t long, prev_alt double
 
 def _rate_alerts_for_key(threshold: float, ttl_s: int | None):
     def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         pdf = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
         n = len(pdf)
         t = pdf["last_contact"].fillna(0).astype("int64").to_numpy()
@@ -72,8 +70,6 @@ def _rate_alerts_for_key(threshold: float, ttl_s: int | None):
         last = n - 1
         state.update((int(pdf["seq"].iloc[last]), int(ingest[last]), int(t[last]),
                       None if not has_alt[last] else float(alt[last]), bool(has_alt[last])))
-        if ttl_s is not None:
-            state.setTimeoutTimestamp((int(ingest[last]) + ttl_s) * 1000)
         if alert.any():
             out = pdf.loc[alert, ["seq", "icao24", "callsign", "last_contact", "baro_altitude"]].copy()
             out["rate_mps"] = rate[alert]
@@ -86,10 +82,8 @@ def stream_alerts(events: DataFrame, threshold: float = ALERT_THRESHOLD_MPS,
                   ttl_s: int | None = ALERT_TTL_S) -> DataFrame:
     """Alerts from a stream of typed events carrying ``seq`` and ``ingest_s``; append mode."""
     keyed = (events.where(F.col("icao24").isNotNull())
-             .select("seq", "icao24", "ingest_s", "callsign", "last_contact", "baro_altitude")
-             .withColumn("_arrival", F.timestamp_seconds("ingest_s"))
-             .withWatermark("_arrival", "1 second"))
+             .select("seq", "icao24", "ingest_s", "callsign", "last_contact", "baro_altitude"))
     rated = keyed.groupBy("icao24").applyInPandasWithState(
         _rate_alerts_for_key(threshold, ttl_s), _OUT_SCHEMA, _STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+        GroupStateTimeout.NoTimeout)
     return alerts_from_rates(rated, threshold)

@@ -16,7 +16,7 @@ from contrail.operators import dashboard as panels
 from contrail.operators.table import converged_flights
 from contrail.schema import DASHBOARD_REFRESH_S, FLIGHTS_COLUMNS
 from contrail.sources.flights_table import scan_flights
-from contrail.streaming.runner import finish, with_trigger
+from contrail.streaming.runner import run_query
 from contrail.streaming.table import compact, read_converged, write_batch
 
 EVERY = f"{DASHBOARD_REFRESH_S} seconds"
@@ -24,7 +24,7 @@ EVERY = f"{DASHBOARD_REFRESH_S} seconds"
 
 def summary_stream(rows: DataFrame, table_dir: str, out: str, checkpoint: str,
                    trigger: str | None = EVERY, compact_every: int = 10,
-                   timeout_s: float | None = 600):
+                   wait: bool = True):
     """After each micro-batch, write the summary of every row received so far."""
     spark = rows.sparkSession
 
@@ -37,7 +37,7 @@ def summary_stream(rows: DataFrame, table_dir: str, out: str, checkpoint: str,
          .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
 
     writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    return finish(with_trigger(writer, trigger).start(), timeout_s)
+    return run_query(writer, trigger, wait)
 
 
 def latest_summary(spark: SparkSession, out: str) -> DataFrame:
@@ -72,7 +72,7 @@ def refresh_panels(spark: SparkSession, table: str, out: str, refresh_id: int) -
 
 
 def refresh_dashboard(spark: SparkSession, table: str, out: str, checkpoint: str,
-                      trigger: str | None = EVERY, timeout_s: float | None = 600):
+                      trigger: str | None = EVERY, wait: bool = True):
     """Refresh the panels whenever new stored files arrive, at most once per trigger."""
     changes = spark.readStream.schema(scan_flights(spark, table).schema).parquet(table)
 
@@ -80,7 +80,7 @@ def refresh_dashboard(spark: SparkSession, table: str, out: str, checkpoint: str
         refresh_panels(spark, table, out, batch_id)
 
     writer = changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    return finish(with_trigger(writer, trigger).start(), timeout_s)
+    return run_query(writer, trigger, wait)
 
 
 def read_refresh(spark: SparkSession, out: str, refresh_id: int) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from contrail.operators.ingest import snapshot_records, with_arrival_seq
 from contrail.sources.topic import Topic, publish
-from contrail.streaming.runner import finish, with_trigger
+from contrail.streaming.runner import run_query
 
 
 def snapshot_ingest_stream(snapshots: DataFrame, topic: Topic, checkpoint: str,
-                           trigger: str | None = None, timeout_s: float | None = 600):
+                           trigger: str | None = None, wait: bool = True):
     """Publish the capped states of each newly landed response, resuming after a stop.
 
     Unreadable or failed responses yield nothing and never stop the stream. A
@@ -21,4 +21,4 @@ def snapshot_ingest_stream(snapshots: DataFrame, topic: Topic, checkpoint: str,
         publish(with_arrival_seq(snapshot_records(batch)), topic, order="seq")
 
     writer = snapshots.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    return finish(with_trigger(writer, trigger).start(), timeout_s)
+    return run_query(writer, trigger, wait)

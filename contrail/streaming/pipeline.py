@@ -14,9 +14,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from contrail.sources.topic import Topic, read_topic
 from contrail.streaming import topic as branches
+from contrail.streaming.runner import one_shot
 
 
 @dataclass
@@ -54,22 +56,27 @@ class PipelineOutputs:
 
 
 def run_pipeline(spark: SparkSession, topic: Topic, outputs: PipelineOutputs,
-                 trigger: str | None = None, max_files_per_trigger: int | None = None,
-                 timeout_s: float | None = 900) -> None:
-    """Run the store, alert and window branches over the topic until it is drained.
+                 trigger: str | None = None, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Run the store, alert and window branches over the topic, all three at once.
 
-    With an interval ``trigger`` the three queries keep running; with the default
-    they process what has arrived and stop, and the next call resumes each branch
-    from its checkpoint.
+    With an interval ``trigger`` they keep running until their returned handles are
+    stopped. With the default they process what has arrived and stop, and the call returns
+    when all have. Either way the next call resumes each branch from its checkpoint.
     """
     def source() -> DataFrame:
         return read_topic(spark, topic, streaming=True,
                           max_files_per_trigger=max_files_per_trigger)
 
-    branches.store_stream(source(), outputs.flights, outputs.quarantine,
-                          outputs.checkpoint("store"), trigger, timeout_s)
-    branches.alert_stream(branches.topic_events(source()), outputs.alerts, outputs.alert_lines,
-                          outputs.checkpoint("alerts"), trigger, timeout_s)
-    branches.window_stream(branches.topic_events(source()), outputs.windows,
-                           outputs.window_lines, outputs.checkpoint("windows"), trigger,
-                           timeout_s)
+    queries = [
+        branches.store_stream(source(), outputs.flights, outputs.quarantine,
+                              outputs.checkpoint("store"), trigger, wait=False),
+        branches.alert_stream(branches.topic_events(source()), outputs.alerts, outputs.alert_lines,
+                              outputs.checkpoint("alerts"), trigger, wait=False),
+        branches.window_stream(branches.topic_events(source()), outputs.windows,
+                               outputs.window_lines, outputs.checkpoint("windows"), trigger,
+                               wait=False),
+    ]
+    if one_shot(trigger):
+        for query in queries:
+            query.awaitTermination()
+    return queries

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.operators.table import latest_versions, storage_rows
 from contrail.schema import FLIGHTS_COLUMNS, FLIGHTS_SCHEMA
 from contrail.sources.flights_table import conform
-from contrail.streaming.runner import finish, with_trigger
+from contrail.streaming.runner import run_query
 
 
 def _list(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the finished ``prefix=<id>`` folders; one whose writer died is left out."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,7 +29,7 @@ def _list(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     ids = []
     for st in fs.listStatus(path):
         m = re.fullmatch(rf"{prefix}=(\d+)", st.getPath().getName())
-        if m and st.isDirectory():
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             ids.append(int(m.group(1)))
     return sorted(ids)
 
@@ -67,7 +68,7 @@ def compact(spark: SparkSession, table_dir: str) -> None:
 
 def upsert_stream(events: DataFrame, table_dir: str, checkpoint: str,
                   trigger: str | None = None, compact_every: int = 10,
-                  timeout_s: float | None = 600, already_stored: bool = False):
+                  wait: bool = True, already_stored: bool = False):
     """Keep ``table_dir`` converging on the latest versions as event micro-batches arrive."""
     spark = events.sparkSession
 
@@ -79,7 +80,7 @@ def upsert_stream(events: DataFrame, table_dir: str, checkpoint: str,
 
     writer = (events.writeStream.foreachBatch(each)
               .option("checkpointLocation", checkpoint))
-    return finish(with_trigger(writer, trigger).start(), timeout_s)
+    return run_query(writer, trigger, wait)
 
 
 def converged_after(spark: SparkSession, table_dir: str) -> DataFrame:

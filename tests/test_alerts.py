@@ -18,9 +18,9 @@ def rate_of(spark, prev, cur):
 
 @pytest.mark.parametrize("prev,cur,expected", [
     ((1000.0, 1), (1150.0, 4), 50.0),    # valid rate
-    ((1000.0, 1), (1150.0, 1), None),    # zero elapsed time
-    ((1000.0, 5), (1150.0, 4), None),    # negative elapsed time
-    ((1000.0, 1), (None, 4), None),      # current altitude missing
+    ((820.0, 60), (790.0, 60), None),    # zero elapsed time
+    ((412.5, 95), (640.0, 70), None),    # negative elapsed time
+    ((2300.0, 10), (None, 25), None),      # current altitude missing
 ])
 def test_basic_rate_cases(spark, prev, cur, expected):
     assert rate_of(spark, prev, cur) == expected

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import decode, ingest
+from contrail.plans.topic import decode_split
 from contrail.schema import EVENT_COLUMNS, RECORD_SCHEMA, SNAPSHOT_SCHEMA
 from tests.helpers import multiset
 
-# A sample state vector as the position API sends it: 17 slots, first 12 used.
-SAMPLE_STATE = ["3c6444", "DLH123 ", "Germany", 1715000000, 1715000005, 8.5432, 50.0379,
-                10668.0, False, 240.0, 270.5, -2.6, None, 10820.0, "1234", False, 0]
+# A made-up state vector as the position API sends it: 17 slots, first 12 used.
+RAW_STATE = ["a1b2c3", "TST042  ", "Iceland", 1750003600, 1750003607, -21.94, 64.13,
+             3352.8, False, 131.5, 88.25, 4.55, None, 3410.0, "0421", False, 0]
 
 
 def snapshots(spark, bodies):
@@ -20,12 +21,12 @@ def snapshots(spark, bodies):
 
 
 def test_flatten_keeps_first_twelve_slots_unchanged(spark):
-    body = json.dumps({"time": 1, "states": [SAMPLE_STATE]})
+    body = json.dumps({"time": 1, "states": [RAW_STATE]})
     out = ingest.capped_snapshot_events(snapshots(spark, [(200, body)])).collect()
     assert len(out) == 1
     got = [out[0][c] for c in EVENT_COLUMNS]
-    assert got == SAMPLE_STATE[:12]
-    assert out[0].callsign == "DLH123 "
+    assert got == RAW_STATE[:12]
+    assert out[0].callsign == "TST042  "
 
 
 def test_unreadable_responses_give_no_states(spark):
@@ -43,7 +44,7 @@ def test_unreadable_responses_give_no_states(spark):
 
 
 def test_short_states_rejected_and_cap_counts_them(spark):
-    states = [SAMPLE_STATE[:11], SAMPLE_STATE, SAMPLE_STATE[:12] + [None] * 6, SAMPLE_STATE]
+    states = [RAW_STATE[:11], RAW_STATE, RAW_STATE[:12] + [None] * 6, RAW_STATE]
     snaps = snapshots(spark, [(200, json.dumps({"states": states}))])
     out = ingest.capped_snapshot_events(snaps, n=3).collect()
     assert sorted(r.pos for r in out) == [1, 2]
@@ -54,15 +55,15 @@ def test_short_states_rejected_and_cap_counts_them(spark):
 
 
 def test_snapshot_records_keep_json_types(spark):
-    state = list(SAMPLE_STATE)
-    state[4] = "1715000005"  # a number sent as text stays text
+    state = list(RAW_STATE)
+    state[4] = "1750003607"  # a number sent as text stays text
     snaps = snapshots(spark, [(200, json.dumps({"states": [state, [None] + state[1:]]}))])
     out = sorted(ingest.snapshot_records(snaps).collect(), key=lambda r: r.pos)
     value = json.loads(out[0].value)
     assert list(value) == EVENT_COLUMNS
-    assert value["last_contact"] == "1715000005" and value["time_position"] == 1715000000
-    assert value["callsign"] == "DLH123 " and value["vertical_rate"] == -2.6
-    assert bytes(out[0].key) == b"3c6444" and bytes(out[1].key) == b""
+    assert value["last_contact"] == "1750003607" and value["time_position"] == 1750003600
+    assert value["callsign"] == "TST042  " and value["vertical_rate"] == 4.55
+    assert bytes(out[0].key) == b"a1b2c3" and bytes(out[1].key) == b""
 
 
 def strict_python_decode(raw: bytes):
@@ -153,3 +154,28 @@ def test_validation_report_adds_up_to_published_records(spark, request, folder):
     # With the cap switched off, capping changes nothing.
     polls = ingest.read_snapshots(snaps)
     assert multiset(ingest.cap_states(polls, None).collect()) == multiset(polls.collect())
+
+
+def test_numbers_keep_their_text_and_white_space_is_allowed_around_a_body(spark):
+    # Made-up bodies.
+    bodies = [(200, '{"states": [["a-1 2.50\\" 3", -0.0002, 1e-05, 100000000.0, -7, null, true]]}\n'),
+              (200, '{"states": []} {"states": []}'), (200, '{"states": "none"}'), (200, '{"states": []}, {"states": []}')]
+    polls = {r.poll_id: r.states for r in ingest.read_snapshots(snapshots(spark, bodies)).collect()}
+    assert polls[0] == [['a-1 2.50" 3', "-0.0002", "1e-05", "100000000.0", "-7", None, "true"]]
+    assert polls[1] is polls[2] is polls[3] is None
+    report = {r.poll_id: r.readable for r in ingest.snapshot_validation(snapshots(spark, bodies)).collect()}
+    assert report == {0: True, 1: False, 2: True, 3: False}
+
+
+def test_only_one_whole_object_is_a_good_record(spark):
+    # Made-up records, most of them deliberately malformed.
+    values = [b' {"icao24": "a"}\r\n', b'{"icao24": "a"} {"icao24": "b"}', b'{"icao24": "a"} junk }', b'{"icao24": "a"},{}', b'[{"icao24": "a"}]']
+    records = spark.createDataFrame([(b"a", v, "t", 0, i, None, 0) for i, v in enumerate(values)], RECORD_SCHEMA)
+    good, bad = decode.decode_events_quarantine(records)
+    assert [r.seq for r in good.collect()] == [0]
+    assert sorted(r.offset for r in bad.collect()) == [1, 2, 3, 4]
+
+
+def test_an_empty_topic_decodes_to_no_events(spark):
+    good, _ = decode_split(spark, spark.createDataFrame([], RECORD_SCHEMA), "empty")
+    assert good.count() == 0

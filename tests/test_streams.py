@@ -1,13 +1,18 @@
 """Streams equal their batch forms, for any in-order split and across restarts."""
 
+import os
 import tempfile
+import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from contrail.operators import alerts, table
+from contrail.operators import alerts, decode, table
 from contrail.schema import RECORD_SCHEMA
+from contrail.sources.topic import Topic
 from contrail.streaming import table as upsert
 from contrail.streaming import topic as branches
+from contrail.streaming.pipeline import PipelineOutputs, run_pipeline
 from tests.helpers import multiset
 
 
@@ -67,3 +72,58 @@ def test_archive_lands_each_record_once_across_restarts(spark, small_dir):
         branches.archive_topic(src, f"{root}/archive", f"{root}/ck")
     landed = spark.read.schema(RECORD_SCHEMA).parquet(f"{root}/archive")
     assert multiset(landed.collect()) == multiset(records.collect())
+
+
+def test_alerts_survive_uneven_reading(spark, small_dir):
+    events = spark.read.parquet(f"{small_dir}/position_events.parquet")
+    expected = multiset(alerts.rate_alerts(events).collect())
+    root = tempfile.mkdtemp(prefix="uneven-")
+    ahead = F.hash("icao24") % 2 == 0
+    # Half of the aircraft are read to their end, hours ahead, before the others begin.
+    for part in (events.where(ahead), events.where(~ahead)):
+        part.write.mode("append").parquet(f"{root}/in")
+        branches.alert_stream(spark.readStream.schema(events.schema).parquet(f"{root}/in"), f"{root}/out", None, f"{root}/ck")
+    assert multiset(spark.read.parquet(f"{root}/out").drop("batch").collect()) == expected
+
+
+def test_an_unfinished_compaction_hides_nothing(spark, small_dir):
+    events = spark.read.parquet(f"{small_dir}/position_events.parquet")
+    root = tempfile.mkdtemp(prefix="compaction-")
+    upsert.write_batch(table.storage_rows(events), root, 0)
+    os.makedirs(f"{root}/compacted/upto=0/_temporary")
+    expected = multiset(table.events_latest_flights(events).collect())
+    assert multiset(upsert.read_converged(spark, root).collect()) == expected
+    assert multiset(upsert.converged_after(spark, root).collect()) == expected
+
+
+def test_all_branches_keep_running_until_stopped(spark, small_dir):
+    records = spark.read.parquet(f"{small_dir}/position_records.parquet")
+    root = tempfile.mkdtemp(prefix="running-")
+    outputs, topic = PipelineOutputs(f"{root}/out"), Topic(path=f"{root}/in")
+    landings = land(records, "offset", topic.path, quantiles(records, "offset", 2))
+
+    def rows(folder):
+        try:
+            return spark.read.parquet(folder).count()
+        except AnalysisException:  # nothing written yet
+            return 0
+
+    next(landings)
+    queries = run_pipeline(spark, topic, outputs, trigger="1 second")
+    seen = [0, 0, 0]
+    for landing in range(2):
+        if landing:
+            next(landings)
+        deadline = time.time() + 120
+        while time.time() < deadline:
+            now = [rows(f) for f in (outputs.flights, outputs.alerts, outputs.windows)]
+            if all(a > b for a, b in zip(now, seen)):
+                break
+            time.sleep(1)
+        assert all(a > b for a, b in zip(now, seen)) and all(q.isActive for q in queries)
+        seen = now
+    for query in queries:
+        query.processAllAvailable()
+        query.stop()
+    run_pipeline(spark, topic, outputs)
+    assert rows(outputs.flights) >= decode.good_events(decode.decode_records(records)).count()
