@@ -79,7 +79,7 @@ def leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
                   .select("doc_id", F.explode(F.array_distinct("marks")).alias("mark"))
                   .join(marks, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("shared")))
         near = F.filter(_starts(), lambda i: F.array_contains("shared", F.element_at("marks", i + 1)))
-        found.append(_with_marks(texts.join(saved(shared), "doc_id"), length)
+        found.append(_with_marks(texts.join(sized_broadcast(shared, _BROADCAST_ROWS), "doc_id"), length)
                      .select("doc_id", F.explode(_window_texts(near, length)).alias("at"))
                      .select("doc_id", "at.start", F.lit(length).alias("length"), "at.passage")
                      .join(sized_broadcast(passages.select("passage", "items"), _BROADCAST_ROWS), "passage").drop("passage"))
@@ -106,5 +106,5 @@ def word_total(text: Column) -> Column:
 
 def without_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` without the documents that share a passage with an item."""
-    leaked = leaks(docs, items, window).select("doc_id").distinct()
+    leaked = sized_broadcast(leaks(docs, items, window).select("doc_id").distinct(), _BROADCAST_ROWS)
     return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)

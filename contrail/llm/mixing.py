@@ -24,14 +24,14 @@ _CUT_LEVELS = 4
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
     """Words each source should give: (source, source_size, target).
 
-    ``sizes`` has source and source_size. Sources in code-point order, null last, take the
+    ``sizes`` has source (as ``_key`` gives it) and source_size. Sources in order take the
     weights in turn. Together the targets make up all words there are. No target is above
     ``max_repeats`` times its source's size; what is over goes to the others by weight.
     """
     everything = Window.partitionBy(F.lit(0))
-    rank = F.row_number().over(everything.orderBy(F.asc_nulls_last("source"))) - 1
+    rank = F.row_number().over(everything.orderBy("source")) - 1
     weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (rank % len(weights) + 1).cast("int"))
-    by_fill = everything.orderBy("fill", F.asc_nulls_last("source"))
+    by_fill = everything.orderBy("fill", "source")
     before = by_fill.rowsBetween(Window.unboundedPreceding, -1)
     # Sources fill up in the order of cap / weight. What the full ones leave, shared by the
     # weights of the rest, rises until no more source is full and falls from there.
@@ -49,8 +49,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int)
 def _queued(rows: DataFrame, starts: DataFrame) -> DataFrame:
     """``rows`` (row, source, size, turn, bucket) with ``sent``: words their source has sent once they are out."""
     here = Window.partitionBy("source", "bucket").orderBy("turn", "size").rowsBetween(Window.unboundedPreceding, 0)
-    same = F.col("source").eqNullSafe(F.col("from_source")) & (F.col("bucket") == F.col("from_bucket"))
-    return (rows.join(starts, same)
+    return (rows.join(starts, ["source", "bucket"])
             .withColumn("sent", F.col("sent_before") + F.sum("size").over(here)))
 
 
@@ -82,6 +81,11 @@ def _cut(queued: DataFrame, budget: int, max_repeats: int) -> float:
     return low
 
 
+def _key() -> Column:
+    """The source as a text that is never null: sources in code-point order, null after all others."""
+    return F.coalesce(F.concat(F.lit("s"), F.col("source").cast("string")), F.lit("t")).alias("source")
+
+
 def _turn() -> list[Column]:
     """Place in the shuffled queue, and the part of the queue that one task numbers."""
     turn = F.xxhash64(F.lit("turn"), "doc_id")
@@ -99,18 +103,17 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats:
     separate documents; an empty table gives an empty result.
     """
     size = (word_count(F.col("text")) if size is None else size).alias("size")
-    sizes = saved(docs.select("source", size, *_turn()))
+    sizes = saved(docs.select(_key(), size, *_turn()))
     parts = sizes.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     sources = saved(source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeats))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = parts.select(F.col("source").alias("from_source"), F.col("bucket").alias("from_bucket"),
-                          F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("sent_before"))
-    starts = saved(before.join(sources, F.col("from_source").eqNullSafe(F.col("source"))).drop("source"))
+    before = parts.select("source", "bucket", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("sent_before"))
+    starts = saved(before.join(sources, "source"))
     budget = sources.agg(F.sum("source_size")).first()[0] or 0
     cut = _cut(saved(_queued(sizes, starts)), budget, max_repeats)
     times = F.array(*(_finish(i) for i in range(max_repeats)))
     taken = F.filter(times, lambda time: (F.col("size") > 0) & (time < cut))
-    rows = docs.select(F.struct("*").alias("doc"), "source", size, *_turn())
+    rows = docs.select(F.struct("*").alias("doc"), _key(), size, *_turn())
     return _queued(rows, starts).select("doc", "size", "source_size", "target", taken.alias("times"))
 
 

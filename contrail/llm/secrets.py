@@ -43,6 +43,8 @@ def _literals(parsed: Sequence) -> list[list[str] | None]:
         name = str(kind)
         if name == "LITERAL":
             parts.append([chr(value)])
+        elif name == "IN" and all(str(kind) == "LITERAL" for kind, _ in value):
+            parts.append([chr(char) for _, char in value])
         elif name == "SUBPATTERN":
             parts.append(_texts(value[3]))
         elif name == "BRANCH":
