@@ -21,6 +21,7 @@ from contrail.llm.arrays import segment_sums, text_groups
 
 UNKNOWN = "und"
 _GRAMS = 1 << 16
+_PARTS = 64
 #: Letters in lower case, bytes of other scripts as they are, and a space for the rest.
 _SYMBOL = np.array([b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256)], dtype=np.uint32)
 
@@ -85,8 +86,11 @@ def fit_languages(labelled: DataFrame, per_language: int = 2000, smoothing: floa
     the first by a hash of the id.
     """
     labelled = labelled.where("lang is not null")
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language)
+    chosen = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("place"))
+    # The first of each part hold the first of all, so no task numbers a whole language.
+    for keys in (["lang", F.pmod("place", F.lit(_PARTS))], ["lang"]):
+        first = Window.partitionBy(*keys).orderBy("place", "doc_id")
+        chosen = chosen.withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language)
     sample = labelled.select("doc_id", "text", "lang").join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
     counts = sample.select("text", "lang").mapInArrow(_gram_counts, "lang string, gram long, n long")
     rows = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
