@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import alert_message, climb_rate, event_seconds, labelled_line
-from contrail.operators.sequence import DEFAULT_ROWS_PER_BLOCK, attach_previous
+from contrail.operators.sequence import BLOCK_WIDTH, attach_previous
 from contrail.schema import ALERT_LABEL, ALERT_THRESHOLD_MPS, ALERT_TTL_S
 
 ALERT_COLUMNS = ["seq", "icao24", "callsign", "last_contact", "direction",
@@ -20,7 +20,7 @@ ALERT_COLUMNS = ["seq", "icao24", "callsign", "last_contact", "direction",
 
 
 def paired_events(events: DataFrame, ttl_s: int | None = ALERT_TTL_S,
-                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                  block_width: int = BLOCK_WIDTH) -> DataFrame:
     """Events with the previous event their alert state would hold.
 
     Adds ``prev_seq``, ``prev_ingest_s``, ``prev_last_contact``, ``prev_baro_altitude``
@@ -32,7 +32,7 @@ def paired_events(events: DataFrame, ttl_s: int | None = ALERT_TTL_S,
     base = events.where(F.col("icao24").isNotNull()).select(*cols)
     paired = attach_previous(base, "icao24", "seq",
                              ["ingest_s", "last_contact", "baro_altitude"],
-                             rows_per_block=rows_per_block)
+                             block_width=block_width)
     if ttl_s is None:
         expired = F.lit(False)
     else:

@@ -2,64 +2,47 @@
 
 A plain ``lag`` over ``Window.partitionBy(key)`` sorts every row of a key in one task;
 one shared transponder address can carry a large share of all events. Here the
-arrival order is cut into ranges ("blocks") of roughly ``rows_per_block`` rows:
+arrival order is cut into blocks of a fixed width:
 
 1. ``lag`` runs over ``(key, block)`` groups, so a hot key is spread over many tasks;
-2. each ``(key, block)`` group's last row is aggregated map-side into a small table of
-   block tails, and ``lag`` over that table (``n_blocks`` rows per key at most) gives
-   the tail of the key's previous non-empty block;
+2. each group's last row is aggregated map-side into a small table of block tails, and
+   ``lag`` over that table gives the tail of the key's previous non-empty block;
 3. the first row of every group takes its predecessor from that tail. The join is on
-   ``(key, block)``, the partitioning the window already produced, so only the small
-   tail table is shuffled.
+   ``(key, block)``, the partitioning the window already produced.
 
-With a single block it is exactly the plain window.
+The plan is the same for every input, and nothing is read to make it.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BLOCK = 4_000_000
+BLOCK_WIDTH = 1 << 20
 
 
 def attach_previous(df: DataFrame, key: str, order: str, columns: list[str],
-                    prefix: str = "prev_",
-                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                    prefix: str = "prev_", block_width: int = BLOCK_WIDTH) -> DataFrame:
     """Add ``prefix + c`` for ``order`` and each of ``columns``, taken from the previous row.
 
     The previous row has the same ``key`` and the greatest smaller ``order``; the
-    ``order`` values must be unique and non-NULL. Rows with a NULL key are paired
-    only among themselves, so callers drop them first. The added columns are NULL
-    for a key's first row.
+    ``order`` values must be unique, whole and non-NULL. Rows with a NULL key are paired
+    only among themselves within a block, so callers drop them first. The added columns
+    are NULL for a key's first row. A task sorts at most ``block_width`` rows of a key.
     """
     carried = [order] + [c for c in columns if c != order]
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    n_blocks = max(1, math.ceil((stats["n"] or 0) / rows_per_block))
-    if n_blocks == 1:
-        w = Window.partitionBy(key).orderBy(order)
-        return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in carried])
-
-    width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / n_blocks))
-    block = ((F.col(order) - F.lit(stats["lo"])) / F.lit(width)).cast("bigint")
-    blocked = df.withColumn("_block", block)
-
-    w = Window.partitionBy(key, "_block").orderBy(order)
-    in_block = blocked.select("*", *[F.lag(c).over(w).alias("_lag_" + c) for c in carried])
-
-    tails = (blocked.groupBy(key, "_block")
-             .agg(F.max_by(F.struct(*carried), F.col(order)).alias("_tail")))
-    tw = Window.partitionBy(key).orderBy("_block")
-    prev_tails = tails.select(key, "_block", F.lag("_tail").over(tw).alias("_ptail"))
-
-    joined = in_block.join(prev_tails, on=[key, "_block"], how="left")
-    has_lag = F.col("_lag_" + order).isNotNull()
-    out = joined.select(
+    blocked = df.withColumn("_block", F.expr(f"`{order}` div {int(block_width)}"))
+    in_block = Window.partitionBy(key, "_block").orderBy(order)
+    rows = blocked.select("*", *[F.lag(c).over(in_block).alias("_lag_" + c) for c in carried])
+
+    tails = blocked.groupBy(key, "_block").agg(
+        *[F.max_by(c, order).alias("_tail_" + c) for c in carried])
+    by_block = Window.partitionBy(key).orderBy("_block")
+    before = tails.select(key, "_block", *[F.lag("_tail_" + c).over(by_block).alias("_tail_" + c)
+                                           for c in carried])
+
+    first = F.col("_lag_" + order).isNull()
+    return rows.join(before, [key, "_block"], "left").select(
         *[F.col(c) for c in df.columns],
-        *[F.when(has_lag, F.col("_lag_" + c)).otherwise(F.col("_ptail." + c)).alias(prefix + c)
-          for c in carried],
-    )
-    return out
+        *[F.when(first, F.col("_tail_" + c)).otherwise(F.col("_lag_" + c)).alias(prefix + c)
+          for c in carried])

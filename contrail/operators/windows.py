@@ -20,12 +20,11 @@ from contrail.functions import (
     window_message,
     window_start,
 )
+from contrail.operators.sequence import attach_previous
 from contrail.schema import WATERMARK_DELAY_S, WINDOW_LABEL, WINDOW_S
-from contrail.session import sized_broadcast
 
 WINDOW_COLUMNS = ["window_start", "window_end", "country", "n_events", "message"]
-# Upper bound on arrival groups broadcast to the event scan (one per arrival second).
-MAX_BROADCAST_GROUPS = 5_000_000
+DAY_S = 86_400
 
 
 def windowed_events(events: DataFrame, size_s: int = WINDOW_S) -> DataFrame:
@@ -60,24 +59,32 @@ def arrival_watermarks(events: DataFrame, delay_s: int = WATERMARK_DELAY_S,
     The watermark is the greatest event second over all earlier groups minus the
     delay; the first group has none (NULL). ``grace_groups=1`` models a micro-batch
     engine that filters with the previous batch's watermark (0 before it exists).
-    The window runs over the per-group table only: one row per distinct arrival.
+    The running maximum is taken within each day of arrivals, then across days, so a
+    task orders one day's groups, or one row per day.
     """
-    per_group = events.groupBy(group_col).agg(F.max(event_seconds("last_contact")).alias("_m"))
-    w = Window.orderBy(group_col)
-    run = per_group.withColumn(
-        "_run", F.max("_m").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    lagged = F.lag("_run", 1 + grace_groups).over(w) - F.lit(delay_s)
+    groups = events.groupBy(group_col).agg(F.max(event_seconds("last_contact")).alias("_m"))
+    for _ in range(grace_groups):
+        groups = (attach_previous(groups.withColumn("_all", F.lit(0)), "_all", group_col, ["_m"],
+                                  block_width=DAY_S)
+                  .select(group_col, F.col("prev__m").alias("_m")))
+    groups = groups.withColumn("_day", F.expr(f"`{group_col}` div {DAY_S}"))
+    earlier = (Window.unboundedPreceding, -1)
+    days = (groups.groupBy("_day").agg(F.max("_m").alias("_m"))
+            .select("_day", F.max("_m").over(Window.orderBy("_day").rowsBetween(*earlier))
+                    .alias("_before")))
+    in_day = F.max("_m").over(Window.partitionBy("_day").orderBy(group_col).rowsBetween(*earlier))
+    watermark = F.greatest("_in_day", "_before") - F.lit(delay_s)
     if grace_groups:
-        lagged = F.coalesce(lagged, F.lit(0).cast("bigint"))
-    return run.select(group_col, lagged.alias("watermark"))
+        watermark = F.coalesce(watermark, F.lit(0).cast("bigint"))
+    return (groups.withColumn("_in_day", in_day).join(days, "_day", "left")
+            .select(group_col, watermark.alias("watermark")))
 
 
 def late_flags(events: DataFrame, delay_s: int = WATERMARK_DELAY_S, size_s: int = WINDOW_S,
                group_col: str = "ingest_s", grace_groups: int = 0) -> DataFrame:
     """Windowed events with ``is_late``: their window end is at or before their watermark."""
     rows = windowed_events(events, size_s)
-    marks = sized_broadcast(arrival_watermarks(rows, delay_s, group_col, grace_groups),
-                            MAX_BROADCAST_GROUPS)
+    marks = arrival_watermarks(rows, delay_s, group_col, grace_groups)
     late = F.coalesce((F.col("window_start") + size_s) <= F.col("watermark"), F.lit(False))
     return rows.join(marks, group_col, "left").withColumn("is_late", late)
 

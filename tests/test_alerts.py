@@ -90,8 +90,8 @@ def test_blocked_previous_equals_plain_window(spark):
         key = "hot" if i % 3 else f"k{i % 7}"
         rows.append((i * 5 + (i % 4), key, float(i % 50)))
     df = spark.createDataFrame(rows, "seq bigint, icao24 string, v double")
-    blocked = attach_previous(df, "icao24", "seq", ["v"], rows_per_block=37)
-    plain = attach_previous(df, "icao24", "seq", ["v"], rows_per_block=10_000)
+    blocked = attach_previous(df, "icao24", "seq", ["v"], block_width=37)
+    plain = attach_previous(df, "icao24", "seq", ["v"], block_width=10_000)
     cols = ["seq", "icao24", "v", "prev_seq", "prev_v"]
     assert sorted(blocked.select(cols).collect()) == sorted(plain.select(cols).collect())
 
