@@ -133,7 +133,10 @@ def shingle_sets(docs: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by their first column, those whose value another row has too."""
+    """Of rows sorted by their first column, those whose value another row has too.
+
+    The first and the last row stay in any case: the next task may hold their like.
+    """
     before, last = None, None
     for batch in batches:
         if not batch.num_rows:
@@ -141,10 +144,10 @@ def _shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = batch if last is None else pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
         value = table.column(0).to_numpy()
         same = value[1:] == value[:-1]
-        keep = np.concatenate([[before is not None and before == value[0]], same]) | np.concatenate([same, [False]])
+        keep = np.concatenate([[before is None or before == value[0]], same]) | np.concatenate([same, [False]])
         before, last = (value[-2] if len(value) > 1 else before), table.slice(len(value) - 1)
         yield table.slice(0, len(value) - 1).filter(pa.array(keep[:-1]))
-    if last is not None and before is not None and before == last.column(0)[0].as_py():
+    if last is not None:
         yield last
 
 
@@ -249,7 +252,7 @@ def _links(sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between documents with different sets that tie together all that are similar."""
     classes = sets.where("n > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("first").alias("first"))
     first = classes.select(F.explode("first").alias("shingle"), "doc_id")
-    shared = saved(first.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_shared_rows, "shingle long, doc_id long"))
+    shared = saved(first.repartitionByRange("shingle", "doc_id").sortWithinPartitions("shingle").mapInArrow(_shared_rows, "shingle long, doc_id long"))
     # Copies of a document share many shingles; one of those with the same documents is enough.
     blocks = (shared.groupBy("shingle").agg(F.count("*").alias("docs"), F.min("doc_id").alias("leader"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
               .groupBy("docs", "leader", "who").agg(F.min("shingle").alias("shingle")).select("shingle", "leader"))
@@ -264,8 +267,9 @@ def _links(sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         "shingle", F.coalesce("component", "doc_id").alias("component"), "doc_id")
     open_ = members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     points = members.join(open_, "shingle").join(sets.select("doc_id", "n", "point"), "doc_id")
-    pages = saved(points.select("shingle", "component", "doc_id", "n", "point").repartition("shingle")
-                  .sortWithinPartitions("shingle", "component", "n", "doc_id")
+    order = ["shingle", "component", "n", "doc_id"]
+    pages = saved(points.select("shingle", "component", "doc_id", "n", "point").repartitionByRange(*order)
+                  .sortWithinPartitions(*order)
                   .mapInArrow(_pages, "shingle long, page long, from_component long, to_component long, from_n long, to_n long, "
                                       "corner binary, docs binary, components binary, sizes binary, points binary"))
     a, b = (pages.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in pages.columns[1:])) for x in "ab")
