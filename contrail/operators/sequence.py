@@ -15,7 +15,7 @@ The plan is the same for every input, and nothing is read to make it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_WIDTH = 1 << 20
@@ -46,3 +46,30 @@ def attach_previous(df: DataFrame, key: str, order: str, columns: list[str],
         *[F.col(c) for c in df.columns],
         *[F.when(first, F.col("_tail_" + c)).otherwise(F.col("_lag_" + c)).alias(prefix + c)
           for c in carried])
+
+
+def attach_last_known(df: DataFrame, key: str, order: str, values: dict[str, Column],
+                      block_width: int = BLOCK_WIDTH) -> DataFrame:
+    """Add each named value as it last was, other than NULL, in an earlier row of the same ``key``.
+
+    The added columns are NULL where no earlier row had a value. ``order`` and the work of a
+    task are as in ``attach_previous``.
+    """
+    blocked = df.select("*", F.expr(f"`{order}` div {int(block_width)}").alias("_block"),
+                        *[value.alias("_now_" + name) for name, value in values.items()])
+    in_block = (Window.partitionBy(key, "_block").orderBy(order)
+                .rowsBetween(Window.unboundedPreceding, -1))
+    rows = blocked.select("*", *[F.last("_now_" + name, ignorenulls=True).over(in_block)
+                                 .alias("_last_" + name) for name in values])
+
+    tails = blocked.groupBy(key, "_block").agg(
+        *[F.max_by("_now_" + name, F.when(F.col("_now_" + name).isNotNull(), F.col(order)))
+          .alias("_tail_" + name) for name in values])
+    by_block = (Window.partitionBy(key).orderBy("_block")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    before = tails.select(key, "_block", *[F.last("_tail_" + name, ignorenulls=True).over(by_block)
+                                           .alias("_tail_" + name) for name in values])
+
+    return rows.join(before, [key, "_block"], "left").select(
+        *[F.col(c) for c in df.columns],
+        *[F.coalesce("_last_" + name, "_tail_" + name).alias(name) for name in values])

@@ -40,6 +40,14 @@ def rate_alerts_no_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.rate_alerts_no_ttl(_events(spark, data_dir))
 
 
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.alert_episodes(_events(spark, data_dir))
+
+
+def reported_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.reported_rate_audit(_events(spark, data_dir))
+
+
 def alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert lines written to a text sink; returns the lines read back from it."""
     out = new_run_dir(spark, "alert-lines") + "/lines"
@@ -174,10 +182,34 @@ SELECT seq, icao24, callsign, last_contact,
               coalesce(callsign, '?'), round(rate_mps, 1), round(baro_altitude, 0)) AS message
 FROM ({rated}) WHERE rate_mps IS NOT NULL AND NOT isnan(rate_mps) AND abs(rate_mps) >= 6.0
 """
-RATE_ALERTS_SQL = _ALERTS.format(rated=_RATED.format(expiry="ingest_s - prev_ingest_s < 1800",
-                                                     paired=_PAIRED))
+_RATES = _RATED.format(expiry="ingest_s - prev_ingest_s < 1800", paired=_PAIRED)
+RATE_ALERTS_SQL = _ALERTS.format(rated=_RATES)
 RATE_ALERTS_NO_TTL_SQL = _ALERTS.format(rated=_RATED.format(expiry="true", paired=_PAIRED))
 ALERT_LINES_SQL = f"SELECT 'ALERT> ' || message AS line FROM ({RATE_ALERTS_SQL})"
+ALERT_EPISODES_SQL = f"""
+WITH signed AS (
+  SELECT *, CASE WHEN isnan(rate_mps) OR abs(rate_mps) < 6.0 THEN 0
+                 ELSE coalesce(sign(rate_mps), 0) END AS way FROM ({_RATES})),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY icao24 ORDER BY seq)
+            - row_number() OVER (PARTITION BY icao24, way ORDER BY seq) AS run FROM signed)
+SELECT icao24, min(seq) AS first_seq, max(seq) AS last_seq,
+       CASE WHEN way > 0 THEN 'CLIMBING' ELSE 'DESCENDING' END AS direction,
+       arg_min(last_contact, seq) AS start_s, arg_max(last_contact, seq) AS end_s,
+       count(*) AS n_alerts, arg_max(rate_mps, abs(rate_mps)) AS peak_rate_mps,
+       arg_max(baro_altitude, seq) - arg_min(prev_baro_altitude, seq) AS altitude_change_m
+FROM runs WHERE way <> 0 GROUP BY icao24, way, run
+"""
+REPORTED_RATE_AUDIT_SQL = f"""
+SELECT icao24, count(*) AS n_rates, count(*) FILTER (WHERE reported IS NULL) AS n_unreported,
+       avg(abs(reported - rate_mps)) AS mean_abs_diff_mps,
+       count(*) FILTER (WHERE abs(rate_mps) >= 6.0) AS n_alerts,
+       count(*) FILTER (WHERE abs(rate_mps) >= 6.0 AND coalesce(abs(reported) < 6.0, true)) AS n_missed
+FROM (SELECT r.icao24, rate_mps, CASE WHEN NOT isnan(vertical_rate) THEN vertical_rate END AS reported
+      FROM ({_RATES}) r JOIN position_events USING (seq)
+      WHERE rate_mps IS NOT NULL AND NOT isnan(rate_mps))
+GROUP BY icao24
+"""
 
 STORAGE_ROWS_SQL = """
 SELECT seq, icao24, callsign, coalesce(origin_country, '') AS origin_country,

@@ -85,6 +85,9 @@ TOP_COUNTRIES_ADHOC = 10
 ALTITUDE_SAMPLE_ROWS = 5000
 LIVE_FEED_ROWS = 50
 DASHBOARD_REFRESH_S = 10
+FLIGHT_GAP_S = 1800           # time without a position that ends a flight
+DENSITY_HOUR_S = 3600         # time step of the traffic density map
+EARTH_RADIUS_KM = 6371.0
 # Producer delivery settings and the database sink's flush policy.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5",
                     "kafka.max.in.flight.requests.per.connection": "1"}

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from contrail.plans import dashboard, events, table
+from contrail.plans import dashboard, events, table, traffic
 from tests.helpers import multiset
 
 CASES = {
@@ -38,6 +38,10 @@ CASES = {
     "altitude_sample_histogram": (dashboard.altitude_sample_histogram,
                                   dashboard.ALTITUDE_SAMPLE_HISTOGRAM_SQL),
     "live_feed": (dashboard.live_feed, dashboard.LIVE_FEED_SQL),
+    "alert_episodes": (events.alert_episodes, events.ALERT_EPISODES_SQL),
+    "reported_rate_audit": (events.reported_rate_audit, events.REPORTED_RATE_AUDIT_SQL),
+    "flight_log": (traffic.flight_log, traffic.FLIGHT_LOG_SQL),
+    "traffic_density": (traffic.traffic_density, traffic.TRAFFIC_DENSITY_SQL),
 }
 
 
