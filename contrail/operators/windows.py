@@ -53,11 +53,13 @@ def country_windows(events: DataFrame, size_s: int = WINDOW_S) -> DataFrame:
 
 
 def arrival_watermarks(events: DataFrame, delay_s: int = WATERMARK_DELAY_S,
-                       group_col: str = "ingest_s", grace_groups: int = 0) -> DataFrame:
+                       group_col: str = "ingest_s", grace_groups: int = 0,
+                       seen_s: int | None = None) -> DataFrame:
     """Per arrival group: the watermark its events are filtered with.
 
     The watermark is the greatest event second over all earlier groups minus the
-    delay; the first group has none (NULL). ``grace_groups=1`` models a micro-batch
+    delay; the first group has none (NULL). ``seen_s`` is the greatest event second that
+    arrived before these events, if any did. ``grace_groups=1`` models a micro-batch
     engine that filters with the previous batch's watermark (0 before it exists).
     The running maximum is taken within each day of arrivals, then across days, so a
     task orders one day's groups, or one row per day.
@@ -73,7 +75,7 @@ def arrival_watermarks(events: DataFrame, delay_s: int = WATERMARK_DELAY_S,
             .select("_day", F.max("_m").over(Window.orderBy("_day").rowsBetween(*earlier))
                     .alias("_before")))
     in_day = F.max("_m").over(Window.partitionBy("_day").orderBy(group_col).rowsBetween(*earlier))
-    watermark = F.greatest("_in_day", "_before") - F.lit(delay_s)
+    watermark = F.greatest("_in_day", "_before", F.lit(seen_s).cast("bigint")) - F.lit(delay_s)
     if grace_groups:
         watermark = F.coalesce(watermark, F.lit(0).cast("bigint"))
     return (groups.withColumn("_in_day", in_day).join(days, "_day", "left")
@@ -81,10 +83,11 @@ def arrival_watermarks(events: DataFrame, delay_s: int = WATERMARK_DELAY_S,
 
 
 def late_flags(events: DataFrame, delay_s: int = WATERMARK_DELAY_S, size_s: int = WINDOW_S,
-               group_col: str = "ingest_s", grace_groups: int = 0) -> DataFrame:
+               group_col: str = "ingest_s", grace_groups: int = 0,
+               seen_s: int | None = None) -> DataFrame:
     """Windowed events with ``is_late``: their window end is at or before their watermark."""
     rows = windowed_events(events, size_s)
-    marks = arrival_watermarks(rows, delay_s, group_col, grace_groups)
+    marks = arrival_watermarks(rows, delay_s, group_col, grace_groups, seen_s)
     late = F.coalesce((F.col("window_start") + size_s) <= F.col("watermark"), F.lit(False))
     return rows.join(marks, group_col, "left").withColumn("is_late", late)
 

@@ -7,9 +7,11 @@ import time
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from contrail.operators import alerts, decode, table
+from contrail.operators import alerts, decode, table, windows
 from contrail.schema import RECORD_SCHEMA
+from contrail.sources import jdbc
 from contrail.sources.topic import Topic
+from contrail.streaming import lateness
 from contrail.streaming import table as upsert
 from contrail.streaming import topic as branches
 from contrail.streaming.pipeline import PipelineOutputs, run_pipeline
@@ -49,6 +51,35 @@ def test_stream_alerts_equal_batch_for_any_split(spark, small_dir):
         assert spark.read.text(f"{root}/lines").count() == len(expected)
 
 
+def test_late_counts_equal_batch_for_any_split(spark, small_dir):
+    events = spark.read.parquet(f"{small_dir}/position_events.parquet")
+    expected = multiset(windows.late_event_counts(events).groupBy("window_start")
+                        .agg(F.sum("n_late").alias("n_late")).where("n_late > 0").collect())
+    assert expected
+    for n in (1, 4):
+        root = tempfile.mkdtemp(prefix="late-")
+        for _ in land(events, "ingest_s", f"{root}/in", quantiles(events, "ingest_s", n)):
+            src = spark.readStream.schema(events.schema).parquet(f"{root}/in")
+            lateness.late_count_stream(src, f"{root}/out", f"{root}/ck")
+        assert multiset(lateness.late_counts(spark, f"{root}/out").collect()) == expected
+
+
+def test_database_gets_every_good_record_and_keeps_its_own(spark, small_dir):
+    records = spark.read.schema(RECORD_SCHEMA).parquet(f"{small_dir}/position_records.parquet")
+    decoded = decode.decode_records(records)
+    stored = table.storage_rows(decode.good_events(decoded)).drop("seq")
+    root = tempfile.mkdtemp(prefix="database-")
+    url = f"jdbc:derby:memory:{os.path.basename(root).replace('-', '_')};create=true"
+    before = stored.limit(3).collect()
+    jdbc.append_jdbc(spark.createDataFrame(before, stored.schema), url)
+    for _ in land(records, "offset", f"{root}/in", quantiles(records, "offset", 2)):
+        src = spark.readStream.schema(RECORD_SCHEMA).parquet(f"{root}/in")
+        branches.database_stream(src, url, "flights", f"{root}/bad", f"{root}/ck", trigger=None)
+    got = jdbc.read_jdbc(spark, url).select(*stored.columns)
+    assert multiset(got.collect()) == multiset(stored.collect() + before)
+    assert spark.read.parquet(f"{root}/bad").count() == decode.bad_records(decoded).count()
+
+
 def test_upsert_converges_and_ignores_replays(spark, odd_dir):
     events = spark.read.parquet(f"{odd_dir}/position_events.parquet")
     expected = multiset(table.events_latest_flights(events).collect())
