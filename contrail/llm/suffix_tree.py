@@ -3,7 +3,8 @@
 The model predicts a text byte by byte: words in lower case with single spaces, then an
 end. It keeps contexts of up to ``DEPTH`` bytes, but a longer one only where what follows
 it differs enough from what follows its suffix. Each byte is predicted by the longest
-context kept; its distribution is smoothed with that of the next shorter one.
+context kept; its distribution is smoothed with that of the next shorter one. The tree grows
+with the training texts: its frequent contexts go to every task, the many others are joined.
 
 For comparison, texts are also scored word by word by word frequency alone. The counts of
 the most frequent words go to every task; those of the many rare ones are joined.
@@ -13,23 +14,30 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.arrays import segment_sums, text_groups, word_hashes
 from contrail.llm.columns import saved
+from contrail.session import new_run_dir
 
-DEPTH = 5
+DEPTH = 7  # with the byte that follows, a context fills 64 bits
+_SHORT = 5
+_MARKS = 67_108_859  # a prime
 _END = b"\n"
 _HELD = 4_000_000
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``longer[node, symbol]`` is the node whose context has that symbol in front, or 0; ``log10`` predicts the next one.
+    """The tree's frequent contexts.
+
+    ``longer[node, symbol]`` is the node whose context has that symbol in front, 0 if none is
+    kept, or -1 if it is a rarer one; ``log10`` predicts the next symbol.
 
     ``symbol`` numbers the bytes that occur in training; all others are one symbol, and each
     of them has the probability given for it.
@@ -66,19 +74,26 @@ def _tally(values: Iterator[np.ndarray], name: str) -> Iterator[pa.RecordBatch]:
         yield counted()
 
 
-def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of every byte with the DEPTH bytes before it, the byte itself lowest."""
+def _grams(batches: Iterator[pa.RecordBatch], length: int, kept: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Counts of every byte with the ``length`` bytes before it, the byte itself lowest.
+
+    With ``kept``, the bits of ``_marks``, grams are left out if their context of _SHORT bytes isn't marked.
+    """
     def packed() -> Iterator[np.ndarray]:
         for batch in batches:
             for texts in text_groups(batch.column(0)):
                 data, starts, stops = _stream(texts)
                 grams = np.zeros(len(data) - DEPTH, dtype=np.int64)
-                for i in range(DEPTH + 1):
+                for i in range(DEPTH - length, DEPTH + 1):
                     grams = grams << 8 | data[i : i + len(grams)]
                 predicted = np.zeros(len(data) + 1, dtype=np.int8)
                 np.add.at(predicted, starts, 1)
                 np.add.at(predicted, stops, -1)
-                yield grams[np.cumsum(predicted[:-1])[DEPTH:] > 0]
+                grams = grams[np.cumsum(predicted[:-1])[DEPTH:] > 0]
+                if kept is not None:
+                    mark = (grams >> 8 & (1 << 8 * _SHORT) - 1) % _MARKS
+                    grams = grams[kept[mark >> 6] >> (mark & 63) & 1 > 0]
+                yield grams
 
     # Grams repeat so much that a second count over a task's first ones saves most rows.
     distinct: dict[str, np.ndarray] = {}
@@ -96,77 +111,173 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(distinct)
 
 
-def fit_suffix_tree(texts: DataFrame, least_share: float = 5e-6, least_gain: float = 15.0, prior: float = 5.0) -> SuffixTree:
-    """The suffix tree of all ``texts`` (text).
+def _marks(level: DataFrame) -> np.ndarray:
+    """One bit for each remainder of the level's contexts: of a fixed size, and set for all of them and few others."""
+    rows = (level.select((F.shiftrightunsigned("gram", 8) % _MARKS).alias("mark")).select(F.shiftright("mark", 6).alias("at"), F.expr("shiftleft(1L, cast(mark % 64 as int))").alias("bit"))
+            .groupBy("at").agg(F.bit_or("bit")).toArrow())
+    bits = np.zeros(_MARKS // 64 + 1, dtype=np.int64)
+    bits[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
+    return bits
+
 
-    Contexts before at least ``least_share`` of all bytes are tried, so there are at most
-    DEPTH / least_share. One is kept if its suffix is, and if predicting by it instead gains
-    ``least_gain`` nats over the corpus. ``prior`` is the weight of the suffix's distribution.
+def fit_suffix_tree(texts: DataFrame, least_count: int = 20, least_gain: float = 15.0, prior: float = 5.0) -> DataFrame:
+    """The suffix tree of all ``texts`` (text), with a row for each byte seen after a context that is kept.
+
+    A context is kept if it is seen ``least_count`` times, its suffix is kept, and predicting
+    by it instead gains ``least_gain`` nats over the corpus; so the tree grows with the texts.
+    ``prior`` is the weight of the suffix's distribution. Returns ``depth`` (the context's
+    length), ``gram`` (context and byte), ``before`` (how often the context is seen),
+    ``above`` (the same of its suffix), ``p`` (the byte's probability) and ``unseen`` (log10
+    of the part of the suffix's probability that a byte never seen there has).
     """
-    grams = saved(texts.select("text").mapInArrow(_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram")) for k in range(DEPTH + 1))))
-    # A context has at most 256 successors, so these windows are small.
-    context = Window.partitionBy("k", F.shiftright("gram", 8))
-    rows = (grams.select(levels.alias("at"), "n").groupBy("at.k", "at.gram").agg(F.sum("n").alias("n"))
-            .withColumn("before", F.sum("n").over(context)).where(F.col("before") >= least_share * total).select("k", "gram", "n").toArrow())
-    k, gram, n = (rows.column(i).to_numpy() for i in range(3))
+    def counted(shortest: int, longest: int, kept: np.ndarray | None = None) -> list[DataFrame]:
+        counts = [_packed(texts.select("text").mapInArrow(lambda batches: _grams(batches, longest, kept), "gram long, n long")
+                              .groupBy("gram").agg(F.sum("n").alias("n")))]
+        for depth in range(longest - 1, shortest - 1, -1):
+            counts.append(saved(counts[-1].groupBy(_last(F.col("gram"), depth + 1).alias("gram")).agg(F.sum("n").alias("n"))))
+        return counts[::-1]
 
-    longer, probability, nodes = [np.zeros(256, dtype=np.int32)], [], {0: 0}
-    for depth in range(DEPTH + 1):
-        here = np.flatnonzero(k == depth)
-        here = here[np.argsort(gram[here])]
-        contexts, first = np.unique(gram[here] >> 8, return_index=True)
-        found = {}
-        for value, part in zip(contexts.tolist(), np.split(here, first[1:]), strict=True) if len(here) else ():
-            counts = np.zeros(256)
-            counts[gram[part] & 255] = n[part]
-            if not depth:
-                probability.append((counts + prior / 256) / (counts.sum() + prior))
-                continue
-            suffix = nodes.get(value & (1 << 8 * (depth - 1)) - 1)
-            if suffix is None:
-                continue
-            seen = counts > 0
-            if (counts[seen] * np.log(counts[seen] / counts.sum() / probability[suffix][seen])).sum() < least_gain:
-                continue
-            found[value] = longer[suffix][value >> 8 * (depth - 1)] = len(longer)
-            longer.append(np.zeros(256, dtype=np.int32))
-            probability.append((counts + prior * probability[suffix]) / (counts.sum() + prior))
-        nodes = found if depth else {0: 0}
-    used = np.unique(gram & 255) if len(gram) else np.zeros(0, dtype=np.int64)
+    # A context has at most 256 successors, so these windows are small.
+    context = Window.partitionBy(F.shiftrightunsigned("gram", 8))
+    n, before, shorter = F.col("n"), F.col("before"), F.col("shorter")
+    levels: list[DataFrame] = []
+
+    def grow(level: DataFrame) -> None:
+        depth = len(levels)
+        level = level.withColumn("before", F.sum("n").over(context))
+        if depth:
+            suffix = levels[-1].select(F.col("gram").alias("suffix"), F.col("p").alias("shorter"), F.col("before").alias("above"))
+            level = (level.where(before >= least_count).withColumn("suffix", _last(F.col("gram"), depth)).join(suffix, "suffix")
+                     .withColumn("gain", F.sum(n * F.log(n / before / shorter)).over(context)).where(F.col("gain") >= least_gain))
+        else:
+            level = level.withColumn("shorter", F.lit(1 / 256)).withColumn("above", before)
+        levels.append(saved(level.select(F.lit(depth).alias("depth"), "gram", "before", "above", ((n + prior * shorter) / (before + prior)).alias("p"),
+                                         F.log10(prior / (before + prior)).alias("unseen"))))
+
+    for level in counted(0, _SHORT):
+        grow(level)
+    # Most long grams are rare; only those that can lengthen a kept context are counted.
+    for level in counted(_SHORT + 1, DEPTH, _marks(levels[-1])):
+        grow(level)
+    return reduce(DataFrame.union, levels)
+
+
+def _packed(frame: DataFrame) -> DataFrame:
+    """The frame's rows, computed once and kept as Parquet, which holds many numbers in far less space than a checkpoint."""
+    path = f"{new_run_dir(frame.sparkSession, 'packed')}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _last(gram: Column, length: int) -> Column:
+    return gram.bitwiseAND((1 << 8 * length) - 1)
+
+
+def frequent_part(tree: DataFrame, share: float) -> tuple[SuffixTree, DataFrame]:
+    """The contexts before at least ``share`` of all bytes, at most DEPTH / share, and a table of the others.
+
+    The table has ``context`` (its length in the highest byte), ``unseen`` and ``seen``, the
+    log10 probability of each byte seen there.
+    """
+    least = share * (tree.where("depth = 0").agg(F.max("before")).first()[0] or 0)
+    context = F.shiftrightunsigned("gram", 8)
+    rows = tree.where(F.col("before") >= least).select("depth", "gram", F.log10("p"), "unseen").toArrow()
+    depths, grams, log10, unseen = (rows.column(i).to_numpy() for i in range(4))
+    rare = tree.where(F.col("before") < least)
+    edge = rare.where(F.col("above") >= least).select("depth", context.alias("context")).distinct().toArrow()
+    edge_depths, edges = (edge.column(i).to_numpy() for i in range(2))
+
+    used = np.unique(grams & 255)
     columns = np.append(used, np.setdiff1d(np.arange(256), used)[:1])
     symbol = np.full(256, len(columns) - 1)
     symbol[columns] = np.arange(len(columns))
-    probability = np.array([p[columns] for p in probability or [np.full(256, 1 / 256)]])
-    return SuffixTree(symbol, np.array([x[columns] for x in longer]), np.log10(probability).astype(np.float32))
-
-
-def _scores(tree: SuffixTree, texts: list[bytes]) -> np.ndarray:
-    data, starts, stops = _stream(texts)
-    data, width = tree.symbol[data], tree.longer.shape[1]
+    root = np.full((1, len(columns)), -np.log10(256))
+    longer, predicted, above, size = [], [], np.zeros(1, dtype=np.int64), 0
+    for depth in range(DEPTH + 1):
+        here = depths == depth
+        contexts, first, at = np.unique(grams[here] >> 8 & (1 << 56) - 1, return_index=True, return_inverse=True)
+        if depth:
+            def place(found: np.ndarray, depth: int = depth, above: np.ndarray = above) -> tuple[np.ndarray, np.ndarray]:
+                return np.searchsorted(above, found & (1 << 8 * (depth - 1)) - 1), symbol[found >> 8 * (depth - 1)]
+
+            suffix, front = place(contexts)
+            longer[-1][suffix, front] = size + np.arange(len(contexts))
+            longer[-1][place(edges[edge_depths == depth])] = -1
+            root = predicted[-1][suffix]
+        elif not len(contexts):
+            contexts = np.zeros(1, dtype=np.int64)
+        own = root + (unseen[here][first][:, None] if len(first) else 0)
+        own[at, symbol[grams[here] & 255]] = log10[here]
+        longer.append(np.zeros(own.shape, dtype=np.int32))
+        predicted.append(own)
+        above, size = contexts, size + len(contexts)
+    seen = F.map_from_entries(F.collect_list(F.struct(F.col("gram").bitwiseAND(255), F.log10("p"))))
+    table = rare.groupBy(_context(F.col("depth"), context).alias("context")).agg(F.first("unseen").alias("unseen"), seen.alias("seen"))
+    return SuffixTree(symbol, np.concatenate(longer), np.concatenate(predicted).astype(np.float32)), table
+
+
+def _context(depth: Column, last: Column) -> Column:
+    return F.shiftleft(depth.cast("long"), 56).bitwiseOR(last)
+
+
+def _scores(tree: SuffixTree, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Each text's score by the tree's frequent part, without the bytes that a rarer context predicts.
+
+    Those follow as grams, with the length of the first rarer context, what the frequent part
+    gives them, and the index of each text's first one.
+    """
+    raw, starts, stops = _stream(texts)
+    data, width = tree.symbol[raw], tree.longer.shape[1]
     node = np.zeros(len(data) - DEPTH, dtype=np.int32)
     alive = np.ones(len(node), dtype=bool)
+    rarer = np.zeros(len(node), dtype=np.int8)
     longer = tree.longer.ravel()
     for back in range(1, DEPTH + 1):
         further = longer[node * width + data[DEPTH - back : len(data) - back]]
+        rarer[alive & (further < 0)] = back
         alive &= further > 0
         node = np.where(alive, further, node)
-    return segment_sums(tree.log10.ravel()[node * width + data[DEPTH:]], starts - DEPTH, stops - DEPTH)
-
-
-def score_texts(docs: DataFrame, training: DataFrame, frequent_share: float = 1e-6, smoothing: float = 0.1) -> DataFrame:
+    starts, stops = starts - DEPTH, stops - DEPTH
+    inside = np.zeros(len(node) + 1, dtype=np.int8)
+    np.add.at(inside, starts, 1)
+    np.add.at(inside, stops, -1)
+    rarer *= np.cumsum(inside[:-1]) > 0
+    value = tree.log10.ravel()[node * width + data[DEPTH:]]
+    at = np.flatnonzero(rarer)
+    grams = np.zeros(len(at), dtype=np.int64)
+    for i in range(DEPTH + 1):
+        grams = grams << 8 | raw[at + i]
+    return segment_sums(np.where(rarer, 0, value), starts, stops), grams, rarer[at], value[at], np.searchsorted(at, np.append(starts, len(node)))
+
+
+def _rarer_scores(found: DataFrame, table: DataFrame) -> DataFrame:
+    """(row, rarer_score): for each row of ``found``, what the contexts in ``table`` give the grams in its ``rarer``."""
+    at = found.select("row", F.explode("rarer").alias("at")).select("row", "at.*")
+    depths = F.explode(F.sequence(F.col("depth").cast("int"), F.lit(DEPTH)))
+    distinct = at.groupBy("gram").agg(F.first("depth").alias("depth"), F.first("given").alias("given")).select("gram", "given", depths.alias("depth"))
+    context = F.shiftrightunsigned("gram", 8).bitwiseAND(F.expr("shiftleft(1L, 8 * depth) - 1"))
+    step = F.struct("depth", F.element_at("seen", F.col("gram").bitwiseAND(255)).alias("seen"), "unseen")
+    # A byte never seen after a context has a part of what the next shorter one gives it.
+    log10 = F.aggregate(F.array_sort(F.collect_list(step)), F.first("given").cast("double"), lambda shorter, s: F.coalesce(s["seen"], shorter + s["unseen"]))
+    grams = distinct.withColumn("context", _context(F.col("depth"), context)).join(table, "context").groupBy("gram").agg(log10.alias("log10"))
+    return at.select("row", "gram").join(grams, "gram").groupBy("row").agg(F.sum("log10").alias("rarer_score"))
+
+
+def score_texts(docs: DataFrame, training: DataFrame, frequent_share: float = 1e-6, smoothing: float = 0.1,
+                context_share: float = 1e-6) -> DataFrame:
     """Scores for each row of ``docs`` (doc_id, text) by models of all texts in ``training`` (text).
 
     Returns doc_id, ``n_tokens`` (words and an end), ``n_known`` (those that occur in
     training), ``train_tokens``, ``base_score`` (log10 probability by word frequency, each
     count raised by ``smoothing``) and ``score`` (log10 probability by the suffix tree). A
     null text is an empty one. Without training texts every byte is as likely as any other.
+    Words and contexts of at least ``frequent_share`` and ``context_share`` go to every task,
+    the others are joined; the scores don't depend on it.
     """
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _tally((word_hashes(texts)[0] for batch in batches for texts in text_groups(batch.column(0))), "word")
 
-    tree = fit_suffix_tree(training)
+    tree, rarer_contexts = frequent_part(fit_suffix_tree(training), context_share)
     counts = saved(training.select("text").mapInArrow(words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     ends = training.count()
     n_words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -188,19 +299,23 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_share: float = 1e
                 hit = known[at] == hashes if len(known) else np.zeros(len(hashes), dtype=bool)
                 value = np.where(hit, base[at], 0.0) if len(known) else np.zeros(len(hashes))
                 rare = np.concatenate([[0], np.cumsum(~hit)])[first]
+                score, *rarer, first_rarer = _scores(tree, texts)
+                rarer = pa.StructArray.from_arrays([pa.array(x) for x in rarer], ["gram", "depth", "given"])
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(done, len(texts)).cast(pa.int64()), pa.array(np.diff(first) + 1), pa.array(segment_sums(hit, first[:-1], first[1:]).astype(np.int64)),
-                     pa.array(segment_sums(value, first[:-1], first[1:])), pa.array(_scores(tree, texts)),
-                     pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(hashes[~hit]))],
-                    ["doc_id", "n_tokens", "n_frequent", "frequent_score", "score", "rare"])
+                     pa.array(segment_sums(value, first[:-1], first[1:])), pa.array(score),
+                     pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(hashes[~hit])),
+                     pa.ListArray.from_arrays(pa.array(first_rarer.astype(np.int32)), rarer)],
+                    ["doc_id", "n_tokens", "n_frequent", "frequent_score", "frequent_contexts", "rare", "rarer"])
                 done += len(texts)
 
-    schema = "doc_id long, n_tokens long, n_frequent long, frequent_score double, score double, rare array<long>"
-    scored = saved(docs.select("doc_id", "text").mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+    schema = "doc_id long, n_tokens long, n_frequent long, frequent_score double, frequent_contexts double, rare array<long>, rarer array<struct<gram: long, depth: tinyint, given: float>>"
+    scored = _packed(docs.select("doc_id", "text").mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
     n = F.coalesce("n", F.lit(0))
     rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
             .groupBy("row").agg(F.sum(F.log10((n + smoothing) / F.lit(float(scale)))).alias("rare_score"), F.sum((n > 0).cast("long")).alias("n_rare")))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare", "rarer").join(rare, "row", "left").join(_rarer_scores(scored, rarer_contexts), "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0)) + float(end)).alias("base_score"), "score")
+        (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0)) + float(end)).alias("base_score"),
+        (F.col("frequent_contexts") + F.coalesce("rarer_score", F.lit(0.0))).alias("score"))

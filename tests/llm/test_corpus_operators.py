@@ -1,6 +1,7 @@
 """The corpus operators against brute force, on rows made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -164,6 +165,36 @@ def test_text_scores_equal_counted_words(spark):
     assert score_texts(docs.limit(3), docs.limit(0)).count() == 3
 
 
+def test_suffix_tree_keeps_every_telling_context(spark):
+    # Each further letter before the digit tells more about it.
+    telling = " ".join("tuvwxyz"[-k:] + str(k) for k in range(1, 8))
+    texts = ["queue é quiz tuvwxyz1", "aquatic \x00 " * 3, *(prose(60) for _ in range(150)), *[telling + " é"] * 50]
+    training, prior, depth = texts[2:100] + texts[-49:], 5.0, 7
+    after = defaultdict(Counter)
+    streams = [b"\n" * depth + b" ".join(t.encode().lower().split()) + b"\n" for t in texts]
+    for s in (b"\n" * depth + b" ".join(t.encode().lower().split()) + b"\n" for t in training):
+        for i in range(depth, len(s)):
+            for k in range(depth + 1):
+                after[s[i - k:i]][s[i]] += 1
+
+    def smoothed(context, shorter):
+        n = after[context].total()
+        return [(after[context][x] + prior * shorter[x]) / (n + prior) for x in range(256)]
+
+    tree = {b"": smoothed(b"", [1 / 256] * 256)}
+    for context in sorted(after, key=len)[1:]:
+        n, shorter = after[context].total(), tree.get(context[1:])
+        if shorter and n >= 20 and sum(m * math.log(m / n / shorter[x]) for x, m in after[context].items()) >= 15:
+            tree[context] = smoothed(context, shorter)
+    assert any(len(context) == depth for context in tree)
+    expected = [sum(math.log10(next(tree[s[i - k:i]] for k in range(depth, -1, -1) if all(s[i - j:i] in tree for j in range(k + 1)))[s[i]])
+                    for i in range(depth, len(s))) for s in streams]
+    docs, learned = table(spark, texts), table(spark, training)
+    for share in (0.0, 0.002, 0.05, 1.0):
+        found = {r.doc_id: r.score for r in score_texts(docs, learned, context_share=share).collect()}
+        assert [found[i] for i in range(len(texts))] == pytest.approx(expected, rel=1e-5)
+
+
 def test_secrets_equal_a_scan_of_every_text(spark):
     # All credentials here are made up.
     key = "AKIA" + "Q7" * 9
