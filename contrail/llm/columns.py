@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.session import checkpoint_root
+from contrail.session import checkpoint_root, new_run_dir
 
 #: Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,3 +36,13 @@ def saved(frame: DataFrame) -> DataFrame:
     """
     checkpoint_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+def packed(frame: DataFrame) -> DataFrame:
+    """The frame's rows, computed once and kept as Parquet in the shared checkpoint folder.
+
+    Many narrow rows take far less space so than with ``saved``, and Spark knows their size.
+    """
+    path = f"{new_run_dir(frame.sparkSession, 'packed')}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
