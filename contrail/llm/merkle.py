@@ -28,8 +28,8 @@ def row_digest(*columns: Column) -> Column:
     return F.sha2(F.concat(*(field(c.cast("string")) for c in columns)), 256)
 
 
-def _numbered(leaves: DataFrame) -> DataFrame:
-    """``leaves`` (group, order, digest, ...) with ``at``, the place in the group, and ``n``, the group's size."""
+def _numbered(leaves: DataFrame) -> tuple[DataFrame, int]:
+    """``leaves`` (group, order, digest, ...) with ``at``, the place in the group, and ``n``, the group's size; and the largest size."""
     row = F.monotonically_increasing_id()
     order = ["group", "order", "digest"]
     rows = packed(leaves.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -40,7 +40,8 @@ def _numbered(leaves: DataFrame) -> DataFrame:
     earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("group", "part", F.sum("here").over(whole).alias("n"),
                          (F.coalesce(F.sum("here").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
-    return rows.join(parts, ["group", "part"]).withColumn("at", F.col("row") + F.col("shift")).drop("part", "row", "shift")
+    widest = rows.groupBy("group").count().agg(F.max("count")).first()[0] or 0
+    return rows.join(parts, ["group", "part"]).withColumn("at", F.col("row") + F.col("shift")).drop("part", "row", "shift"), widest
 
 
 def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
@@ -61,8 +62,8 @@ def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
 
 def _levels(leaves: DataFrame, arity: int) -> list[DataFrame]:
     """All levels of the groups' trees from the leaves up; a group's root is its only node (n = 1) of a level."""
-    levels, nodes = [], leaves
-    widest = leaves.agg(F.max("n")).first()[0]
+    levels = []
+    nodes, widest = _numbered(leaves)
     while widest:
         levels.append(packed(_with_siblings(nodes, arity)))
         widest = 0 if widest == 1 else -(-widest // arity)
@@ -98,14 +99,14 @@ def with_proofs(rows: DataFrame, group: str, key: str, digest: str, arity: int =
     """
     kept = F.struct(*(F.col(c) for c in rows.columns if c.lower() not in ("subroot", "root", "path")))
     name = F.coalesce(F.concat(F.lit(":"), F.col(group).cast("string")), F.lit(""))
-    levels = _levels(_numbered(rows.select(kept.alias("leaf"), name.alias("group"), F.col(key).alias("order"), F.col(digest).alias("digest"))), arity)
+    levels = _levels(rows.select(kept.alias("leaf"), name.alias("group"), F.col(key).alias("order"), F.col(digest).alias("digest")), arity)
     if not levels:
         return rows.limit(0).select(F.lit(None).cast("string").alias("subroot"), F.lit(None).cast("string").alias("root"),
                                     F.lit(None).cast(_STEP).alias("path"), kept.alias("leaf")).select("leaf.*", "subroot", "root", "path")
     subroots = levels[0].where("n = 1").select("group", "digest")
     for level in levels[1:]:
         subroots = subroots.union(level.where("n = 1").select("group", "digest"))
-    upper = _levels(_numbered(subroots.select(F.lit("").alias("group"), F.col("group").alias("order"), "digest")), arity)
+    upper = _levels(subroots.select(F.lit("").alias("group"), F.col("group").alias("order"), "digest"), arity)
     root = upper[-1].first()["digest"]
     top = upper[0].sparkSession.range(1).select(F.lit("").alias("group"), F.array().cast(_STEP).alias("path"))
     tops = packed(_paths(upper, top, arity).select(F.col("order").alias("group"), "path"))

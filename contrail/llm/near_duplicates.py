@@ -132,7 +132,7 @@ def shingle_sets(docs: DataFrame, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n long, set_key binary, first array<long>, point binary")
 
 
-def _shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by their first column, those whose value another row has too.
 
     The first and the last row stay in any case: the next task may hold their like.
@@ -252,7 +252,7 @@ def _links(sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between documents with different sets that tie together all that are similar."""
     classes = sets.where("n > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("first").alias("first"))
     first = classes.select(F.explode("first").alias("shingle"), "doc_id")
-    shared = saved(first.repartitionByRange("shingle", "doc_id").sortWithinPartitions("shingle").mapInArrow(_shared_rows, "shingle long, doc_id long"))
+    shared = saved(first.repartitionByRange("shingle", "doc_id").sortWithinPartitions("shingle").mapInArrow(shared_rows, "shingle long, doc_id long"))
     # Copies of a document share many shingles; one of those with the same documents is enough.
     blocks = (shared.groupBy("shingle").agg(F.count("*").alias("docs"), F.min("doc_id").alias("leader"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
               .groupBy("docs", "leader", "who").agg(F.min("shingle").alias("shingle")).select("shingle", "leader"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import decontamination, language, mixing, quality, secrets, sharding, suffix_tree, warc
+from contrail.llm.circulant_minhash import similar_groups
 from contrail.llm.columns import id_remainder, saved, word_count
 from contrail.llm.near_duplicates import near_duplicate_groups
 from contrail.session import new_run_dir, read_table
@@ -61,6 +62,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def word_pair_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of word pairs are at least 80 percent similar, and the one to keep of each."""
+    return similar_groups(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under models of nine tenths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
