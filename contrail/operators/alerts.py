@@ -98,6 +98,37 @@ def rate_alerts(events: DataFrame, threshold: float = ALERT_THRESHOLD_MPS,
     return alerts_from_rates(_rate(paired_events(events, ttl_s=ttl_s, **kw)), threshold)
 
 
+#: What a stream remembers of each aircraft's last event. ``source`` is the topic partition.
+LAST_EVENT_SCHEMA = ("seq bigint, icao24 string, ingest_s bigint, callsign string, last_contact bigint, "
+                     "baro_altitude double, source int")
+
+
+def alerts_after(events: DataFrame, last: DataFrame, threshold: float = ALERT_THRESHOLD_MPS,
+                 ttl_s: int | None = ALERT_TTL_S, **kw) -> DataFrame:
+    """Alerts that ``events`` raise when ``last`` holds the event before them of each aircraft."""
+    known = last.select(*events.columns, F.lit(False).alias("is_new"))
+    rows = events.withColumn("is_new", F.lit(True)).unionByName(known)
+    paired = paired_events(rows, ttl_s=ttl_s, keep=("is_new",), **kw)
+    return alerts_from_rates(_rate(paired).where("is_new"), threshold)
+
+
+def last_events(events: DataFrame, last: DataFrame, ttl_s: int | None = ALERT_TTL_S) -> DataFrame:
+    """``last`` brought up to date with ``events``, without aircraft whose state has expired.
+
+    A state has expired when its partition's newest event in ``events`` arrived ``ttl_s`` later.
+    Partitions have clocks of their own, as a stream may be further ahead in one than in another.
+    """
+    rows = events.where(F.col("icao24").isNotNull())
+    newest = rows.unionByName(last).groupBy("icao24").agg(
+        F.max_by(F.struct(*[c for c in last.columns if c != "icao24"]), "seq").alias("event"))
+    newest = newest.select("icao24", "event.*").select(*last.columns)
+    if ttl_s is None:
+        return newest
+    clocks = rows.groupBy("source").agg(F.max("ingest_s").alias("now"))
+    return newest.join(clocks, "source", "left").where(
+        F.col("now").isNull() | (F.col("now") - F.col("ingest_s") < ttl_s)).select(*last.columns)
+
+
 def rate_alerts_no_ttl(events: DataFrame, threshold: float = ALERT_THRESHOLD_MPS,
                        **kw) -> DataFrame:
     """Alerts with no state expiry, as a fast replay of the stream raises them."""

@@ -8,8 +8,9 @@ hot country or bucket is combined map-side before the shuffle; top-k panels plan
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.schema import (
     ALTITUDE_SAMPLE_ROWS,
@@ -146,3 +147,51 @@ def live_feed(rows: DataFrame, n: int = LIVE_FEED_ROWS) -> DataFrame:
             .orderBy(F.col("last_contact").desc(), "icao24", "time_position")
             .limit(n)
             .select(*LIVE_FEED_COLUMNS))
+
+
+# A panel's share of a part of the table: rows per country, rows per altitude bucket, newest rows.
+PANEL_PARTS_SCHEMA = T.StructType([
+    T.StructField("origin_country", T.StringType()), T.StructField("flights", T.LongType()),
+    T.StructField("n_airborne", T.LongType()), T.StructField("altitude_sum", T.DoubleType()),
+    T.StructField("n_altitudes", T.LongType()), T.StructField("bucket_lo", T.LongType()),
+    T.StructField("n", T.LongType()), T.StructField("newest", T.StructType([
+        T.StructField("icao24", T.StringType()), T.StructField("callsign", T.StringType()),
+        T.StructField("origin_country", T.StringType()), T.StructField("baro_altitude", T.DoubleType()),
+        T.StructField("velocity", T.DoubleType()), T.StructField("vertical_rate", T.DoubleType()),
+        T.StructField("on_ground", T.BooleanType()), T.StructField("last_contact", T.LongType()),
+        T.StructField("time_position", T.LongType())]))])
+
+
+def panel_parts(rows: DataFrame, part: str, bucket_m: int = HISTOGRAM_BUCKET_M,
+                n: int = LIVE_FEED_ROWS) -> DataFrame:
+    """What the panels need of each ``part`` of converged rows; parts are put together by ``panels_from_parts``."""
+    altitude = F.when(airborne(), F.col("baro_altitude"))
+    countries = rows.groupBy(part, "origin_country").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(airborne()).alias("n_airborne"),
+        F.sum(altitude).alias("altitude_sum"), F.count(altitude).alias("n_altitudes"))
+    lo = (F.floor(F.col("baro_altitude") / F.lit(float(bucket_m))) * bucket_m).cast("bigint")
+    buckets = (rows.where(airborne() & positive_altitude()).groupBy(part, lo.alias("bucket_lo"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    newest = Window.partitionBy(part).orderBy(F.col("last_contact").desc(), "icao24", "time_position")
+    feed = (rows.where(F.col("callsign").isNotNull()).withColumn("_rank", F.row_number().over(newest))
+            .where(F.col("_rank") <= n).select(part, F.struct(*LIVE_FEED_COLUMNS, "time_position").alias("newest")))
+    found = countries.unionByName(buckets, allowMissingColumns=True).unionByName(feed, allowMissingColumns=True)
+    return found.select(*PANEL_PARTS_SCHEMA.fieldNames(), part)
+
+
+def panels_from_parts(parts: DataFrame, k: int = TOP_COUNTRIES_PANEL, bucket_m: int = HISTOGRAM_BUCKET_M,
+                      n: int = LIVE_FEED_ROWS) -> dict[str, DataFrame]:
+    """The seven dashboard panels of the whole table; the four single numbers share one row."""
+    counted = parts.where(F.col("flights").isNotNull())
+    countries = counted.groupBy("origin_country").agg(F.sum("flights").alias("flights"))
+    total = [F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in (("flights", "n_flights"), ("n_airborne", "n_airborne"))]
+    return {
+        "summary": counted.agg(*total, F.count_distinct("origin_country").alias("n_countries"),
+                               F.bround(F.try_divide(F.sum("altitude_sum"), F.sum("n_altitudes")), 0).alias("avg_altitude_m")),
+        "top_countries": countries.where(F.col("origin_country") != "")
+        .orderBy(F.col("flights").desc(), "origin_country").limit(k),
+        "altitude_histogram": parts.where(F.col("bucket_lo").isNotNull()).groupBy("bucket_lo").agg(F.sum("n").alias("n"))
+        .select("bucket_lo", (F.col("bucket_lo") + bucket_m).alias("bucket_hi"), "n"),
+        "live_feed": parts.where(F.col("newest").isNotNull()).select("newest.*")
+        .orderBy(F.col("last_contact").desc(), "icao24", "time_position").limit(n).select(*LIVE_FEED_COLUMNS),
+    }

@@ -20,7 +20,6 @@ from contrail.functions import (
     window_message,
     window_start,
 )
-from contrail.operators.sequence import attach_previous
 from contrail.schema import WATERMARK_DELAY_S, WINDOW_LABEL, WINDOW_S
 
 WINDOW_COLUMNS = ["window_start", "window_end", "country", "n_events", "message"]
@@ -39,12 +38,15 @@ def windowed_events(events: DataFrame, size_s: int = WINDOW_S) -> DataFrame:
             .withColumn("country", window_country("origin_country")))
 
 
+def reported(counts: DataFrame, size_s: int = WINDOW_S) -> DataFrame:
+    """Counts (window_start, country, n_events) with the window's end and the message."""
+    return counts.select("window_start", (F.col("window_start") + size_s).alias("window_end"),
+                         "country", "n_events",
+                         window_message(F.col("country"), F.col("n_events")).alias("message"))
+
+
 def _counted(rows: DataFrame, size_s: int) -> DataFrame:
-    return (rows.groupBy("window_start", "country")
-            .agg(F.count(F.lit(1)).alias("n_events"))
-            .select("window_start", (F.col("window_start") + size_s).alias("window_end"),
-                    "country", "n_events",
-                    window_message(F.col("country"), F.col("n_events")).alias("message")))
+    return reported(rows.groupBy("window_start", "country").agg(F.count(F.lit(1)).alias("n_events")), size_s)
 
 
 def country_windows(events: DataFrame, size_s: int = WINDOW_S) -> DataFrame:
@@ -53,43 +55,33 @@ def country_windows(events: DataFrame, size_s: int = WINDOW_S) -> DataFrame:
 
 
 def arrival_watermarks(events: DataFrame, delay_s: int = WATERMARK_DELAY_S,
-                       group_col: str = "ingest_s", grace_groups: int = 0,
                        seen_s: int | None = None) -> DataFrame:
-    """Per arrival group: the watermark its events are filtered with.
-
-    The watermark is the greatest event second over all earlier groups minus the
-    delay; the first group has none (NULL). ``seen_s`` is the greatest event second that
-    arrived before these events, if any did. ``grace_groups=1`` models a micro-batch
-    engine that filters with the previous batch's watermark (0 before it exists).
-    The running maximum is taken within each day of arrivals, then across days, so a
-    task orders one day's groups, or one row per day.
+    """Per arrival second (``ingest_s``): the watermark its events are filtered with.
+
+    The watermark is the greatest event second over all earlier arrivals minus the
+    delay; the first ones have none (NULL). ``seen_s`` is the greatest event second that
+    arrived before these events, if any did. The running maximum is taken within each day
+    of arrivals, then across days, so a task orders one day's seconds, or one row per day.
     """
-    groups = events.groupBy(group_col).agg(F.max(event_seconds("last_contact")).alias("_m"))
-    for _ in range(grace_groups):
-        groups = (attach_previous(groups.withColumn("_all", F.lit(0)), "_all", group_col, ["_m"],
-                                  block_width=DAY_S)
-                  .select(group_col, F.col("prev__m").alias("_m")))
-    groups = groups.withColumn("_day", F.expr(f"`{group_col}` div {DAY_S}"))
+    groups = (events.groupBy("ingest_s").agg(F.max(event_seconds("last_contact")).alias("_m"))
+              .withColumn("_day", F.expr(f"ingest_s div {DAY_S}")))
     earlier = (Window.unboundedPreceding, -1)
     days = (groups.groupBy("_day").agg(F.max("_m").alias("_m"))
             .select("_day", F.max("_m").over(Window.orderBy("_day").rowsBetween(*earlier))
                     .alias("_before")))
-    in_day = F.max("_m").over(Window.partitionBy("_day").orderBy(group_col).rowsBetween(*earlier))
+    in_day = F.max("_m").over(Window.partitionBy("_day").orderBy("ingest_s").rowsBetween(*earlier))
     watermark = F.greatest("_in_day", "_before", F.lit(seen_s).cast("bigint")) - F.lit(delay_s)
-    if grace_groups:
-        watermark = F.coalesce(watermark, F.lit(0).cast("bigint"))
     return (groups.withColumn("_in_day", in_day).join(days, "_day", "left")
-            .select(group_col, watermark.alias("watermark")))
+            .select("ingest_s", watermark.alias("watermark")))
 
 
 def late_flags(events: DataFrame, delay_s: int = WATERMARK_DELAY_S, size_s: int = WINDOW_S,
-               group_col: str = "ingest_s", grace_groups: int = 0,
                seen_s: int | None = None) -> DataFrame:
     """Windowed events with ``is_late``: their window end is at or before their watermark."""
     rows = windowed_events(events, size_s)
-    marks = arrival_watermarks(rows, delay_s, group_col, grace_groups, seen_s)
+    marks = arrival_watermarks(rows, delay_s, seen_s)
     late = F.coalesce((F.col("window_start") + size_s) <= F.col("watermark"), F.lit(False))
-    return rows.join(marks, group_col, "left").withColumn("is_late", late)
+    return rows.join(marks, "ingest_s", "left").withColumn("is_late", late)
 
 
 def late_events(events: DataFrame, delay_s: int = WATERMARK_DELAY_S,
@@ -99,10 +91,9 @@ def late_events(events: DataFrame, delay_s: int = WATERMARK_DELAY_S,
 
 
 def country_windows_on_time(events: DataFrame, delay_s: int = WATERMARK_DELAY_S,
-                            size_s: int = WINDOW_S, group_col: str = "ingest_s",
-                            grace_groups: int = 0) -> DataFrame:
+                            size_s: int = WINDOW_S) -> DataFrame:
     """Per-country window counts as the stream reports them: late events dropped."""
-    flagged = late_flags(events, delay_s, size_s, group_col, grace_groups)
+    flagged = late_flags(events, delay_s, size_s)
     return _counted(flagged.where(~F.col("is_late")), size_s)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from contrail.schema import FLIGHTS_COLUMNS, FLIGHTS_KEY, FLIGHTS_SCHEMA
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whichever store the path names."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -22,7 +23,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def create_flights_table(spark: SparkSession, path: str) -> None:
     """Create an empty table with the fixed schema if ``path`` holds none."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         spark.createDataFrame([], FLIGHTS_SCHEMA).write.mode("ignore").parquet(path)
 
 

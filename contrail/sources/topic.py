@@ -3,7 +3,7 @@
 Both forms carry Spark's Kafka columns (``key``, ``value``, ``topic``, ``partition``,
 ``offset``, ``timestamp``, ``timestampType``), so decoding and every downstream job
 read them the same way. Publishing keeps each aircraft's records in arrival order:
-records are partitioned by key and sorted by ``seq`` within each task, and the
+records are dealt to tasks by key and sorted by ``seq`` within each task, and the
 producer allows one in-flight request so retries cannot reorder them.
 """
 
@@ -32,22 +32,32 @@ class Topic:
             raise ValueError("a topic needs bootstrap_servers or a path")
 
 
+def kafka_reader_options(topic: Topic, streaming: bool, starting: str = "earliest", ending: str | None = None,
+                         max_offsets_per_trigger: int | None = None, min_partitions: int | None = None) -> dict[str, str]:
+    """Options of Spark's Kafka reader. Offsets are ``earliest``, ``latest`` or JSON per partition.
+
+    ``ending`` bounds a batch read and ``max_offsets_per_trigger`` a micro-batch. With ``min_partitions``,
+    long offset ranges of one topic partition are read by several tasks.
+    """
+    options = {"kafka.bootstrap.servers": topic.bootstrap_servers, "subscribe": topic.name, "startingOffsets": starting,
+               "endingOffsets": None if streaming else ending,
+               "maxOffsetsPerTrigger": max_offsets_per_trigger if streaming else None, "minPartitions": min_partitions}
+    return {name: str(value) for name, value in options.items() if value is not None}
+
+
 def read_topic(spark: SparkSession, topic: Topic, streaming: bool = False,
-               starting: str = "earliest", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Records of the topic from the earliest offset, as a batch or a stream."""
+               starting: str = "earliest", max_files_per_trigger: int | None = None, **kafka: int | str) -> DataFrame:
+    """Records of the topic from the earliest offset, as a batch or a stream.
+
+    ``max_files_per_trigger`` bounds a micro-batch of a Parquet topic; for Kafka, see
+    ``kafka_reader_options``.
+    """
+    reader = spark.readStream if streaming else spark.read
     if topic.bootstrap_servers:
-        reader = spark.readStream if streaming else spark.read
-        return (reader.format("kafka")
-                .option("kafka.bootstrap.servers", topic.bootstrap_servers)
-                .option("subscribe", topic.name)
-                .option("startingOffsets", starting)
-                .load())
-    if streaming:
-        reader = spark.readStream.schema(RECORD_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(topic.path)
-    return spark.read.schema(RECORD_SCHEMA).parquet(topic.path)
+        return reader.format("kafka").options(**kafka_reader_options(topic, streaming, starting, **kafka)).load()
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.schema(RECORD_SCHEMA).parquet(topic.path)
 
 
 def as_topic_records(keyed: DataFrame, topic: Topic, order: str = "seq",
@@ -67,21 +77,26 @@ def as_topic_records(keyed: DataFrame, topic: Topic, order: str = "seq",
     )
 
 
+def in_publishing_order(keyed: DataFrame, order: str = "seq", publishers: int | None = None) -> DataFrame:
+    """Keyed records dealt to ``publishers`` tasks, all records of a key to one task and in ``order``.
+
+    There can be more tasks than topic partitions; without a number Spark chooses one.
+    """
+    dealt = keyed.repartition(publishers, "key") if publishers else keyed.repartition("key")
+    return dealt.sortWithinPartitions(order)
+
+
 def publish(keyed: DataFrame, topic: Topic, order: str = "seq",
-            time_s: str | None = None) -> None:
+            time_s: str | None = None, publishers: int | None = None) -> None:
     """Publish keyed records, each aircraft's records in ``order``.
 
     To Kafka with acks from all replicas, 5 retries and one request in flight; or
     appended to the topic's Parquet folder.
     """
     if topic.bootstrap_servers:
-        ordered = keyed.repartition(topic.partitions, "key").sortWithinPartitions("key", order)
-        writer = (ordered.select("key", "value").write.format("kafka")
-                  .option("kafka.bootstrap.servers", topic.bootstrap_servers)
-                  .option("topic", topic.name))
-        for k, v in topic.producer_options.items():
-            writer = writer.option(k, v)
-        writer.save()
+        (in_publishing_order(keyed, order, publishers).select("key", "value").write.format("kafka")
+         .option("kafka.bootstrap.servers", topic.bootstrap_servers)
+         .option("topic", topic.name).options(**topic.producer_options).save())
         return
     # The offset carries the order here, so any number of tasks can write.
     ordered = keyed.repartitionByRange(order).sortWithinPartitions(order)

@@ -1,89 +1,54 @@
 """Climb and descent alerts on an unbounded event stream.
 
-Each aircraft's previous event lives in keyed state (``applyInPandasWithState``),
-so the alert never needs more than the current micro-batch and one small state row
-per aircraft. Arrival time (``ingest_s``) is the clock: a previous event older than
-``ttl_s`` arrival seconds is not used. There is no watermark: topic partitions may be read
-unevenly, and an aircraft's events must not be dropped because others are further ahead.
-The state store keeps one row for every aircraft address ever seen, of which there are at
-most 2**24.
-
-Within a micro-batch a key's rows may arrive in several Arrow chunks and in any
-order after the shuffle; they are gathered and sorted by ``seq`` before the state
-is read. Direction and message are rendered in Spark, exactly as in batch.
+The last event of each aircraft is carried from one micro-batch to the next, and each batch is
+paired with it exactly as the batch form pairs a whole table: an aircraft with very many events
+is spread over many tasks, and no Python runs. Arrival time (``ingest_s``) is the clock. An
+aircraft that has been silent for ``ttl_s`` leaves the carried rows, so they hold those heard lately.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from contrail.operators.alerts import alerts_from_rates
-from contrail.schema import ALERT_THRESHOLD_MPS, ALERT_TTL_S
-
-_OUT_SCHEMA = ("seq long, icao24 string, callsign string, last_contact long, "
-               "rate_mps double, baro_altitude double")
-_STATE_SCHEMA = "prev_seq long, prev_ingest_s long, prev_t long, prev_alt double, has_alt boolean"
-
-
-def _rate_alerts_for_key(threshold: float, ttl_s: int | None):
-    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-        n = len(pdf)
-        t = pdf["last_contact"].fillna(0).astype("int64").to_numpy()
-        ingest = pdf["ingest_s"].astype("int64").to_numpy()
-        alt = pdf["baro_altitude"].astype("float64").to_numpy()
-        has_alt = pdf["baro_altitude"].notna().to_numpy()
-
-        # Previous event of each row: the state for the first row, the row before otherwise.
-        prev_t = np.empty(n, dtype="int64")
-        prev_ingest = np.empty(n, dtype="int64")
-        prev_alt = np.empty(n, dtype="float64")
-        prev_has_alt = np.empty(n, dtype=bool)
-        has_prev = np.ones(n, dtype=bool)
-        if state.exists:
-            _, s_ingest, s_t, s_alt, s_has_alt = state.get
-            prev_t[0], prev_ingest[0] = s_t, s_ingest
-            prev_alt[0] = np.nan if s_alt is None else s_alt
-            prev_has_alt[0] = bool(s_has_alt)
-        else:
-            has_prev[0] = False
-            prev_t[0], prev_ingest[0], prev_alt[0], prev_has_alt[0] = 0, 0, np.nan, False
-        prev_t[1:], prev_ingest[1:] = t[:-1], ingest[:-1]
-        prev_alt[1:], prev_has_alt[1:] = alt[:-1], has_alt[:-1]
-
-        seen = has_prev.copy()
-        if ttl_s is not None:
-            seen &= (ingest - prev_ingest) < ttl_s
-        dt = t - prev_t
-        ok = seen & has_alt & prev_has_alt & (dt > 0)
-        rate = np.full(n, np.nan)
-        rate[ok] = (alt[ok] - prev_alt[ok]) / dt[ok].astype("float64")
-        # NaN altitudes give NaN rates, which never alert.
-        alert = ok & ~np.isnan(rate) & (np.abs(rate) >= threshold)
-
-        last = n - 1
-        state.update((int(pdf["seq"].iloc[last]), int(ingest[last]), int(t[last]),
-                      None if not has_alt[last] else float(alt[last]), bool(has_alt[last])))
-        if alert.any():
-            out = pdf.loc[alert, ["seq", "icao24", "callsign", "last_contact", "baro_altitude"]].copy()
-            out["rate_mps"] = rate[alert]
-            yield out[["seq", "icao24", "callsign", "last_contact", "rate_mps", "baro_altitude"]]
-
-    return fn
-
 
-def stream_alerts(events: DataFrame, threshold: float = ALERT_THRESHOLD_MPS,
-                  ttl_s: int | None = ALERT_TTL_S) -> DataFrame:
-    """Alerts from a stream of typed events carrying ``seq`` and ``ingest_s``; append mode."""
-    keyed = (events.where(F.col("icao24").isNotNull())
-             .select("seq", "icao24", "ingest_s", "callsign", "last_contact", "baro_altitude"))
-    rated = keyed.groupBy("icao24").applyInPandasWithState(
-        _rate_alerts_for_key(threshold, ttl_s), _OUT_SCHEMA, _STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    return alerts_from_rates(rated, threshold)
+from contrail.functions import labelled_line
+from contrail.operators.alerts import LAST_EVENT_SCHEMA, alerts_after, last_events
+from contrail.schema import ALERT_LABEL, ALERT_THRESHOLD_MPS, ALERT_TTL_S
+from contrail.streaming.runner import run_query
+from contrail.streaming.state import CarriedRows
+
+
+def carried_events(spark, checkpoint: str) -> CarriedRows:
+    """Each aircraft's last event as of every micro-batch of the alert stream with this checkpoint."""
+    return CarriedRows(spark, f"{checkpoint}/carried/alerts", LAST_EVENT_SCHEMA)
+
+
+def alert_stream(events: DataFrame, out: str, lines_out: str | None, checkpoint: str,
+                 threshold: float = ALERT_THRESHOLD_MPS, ttl_s: int | None = ALERT_TTL_S,
+                 trigger: str | None = None, wait: bool = True):
+    """Alerts of typed events (with ``seq`` and ``ingest_s``) as rows and, if asked, ``ALERT>`` text lines.
+
+    An aircraft's events must come in order of ``seq``; others may be further ahead. Where topic
+    partitions are read unevenly, ``partition`` has to be among the columns. Each
+    micro-batch has its own ``batch=<id>`` folder, which a replay replaces.
+    """
+    last = carried_events(events.sparkSession, checkpoint)
+    source = F.col("partition") if "partition" in events.columns else F.lit(0)
+    events = events.where(F.col("icao24").isNotNull()).select(
+        "seq", "icao24", "ingest_s", "callsign", "last_contact", "baro_altitude", source.cast("int").alias("source"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            before = last.read(batch_id - 1)
+            alerts_after(batch, before, threshold, ttl_s).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+            if lines_out:
+                written = batch.sparkSession.read.parquet(f"{out}/batch={batch_id}")
+                (written.select(labelled_line(ALERT_LABEL, F.col("message")).alias("line"))
+                 .write.mode("overwrite").text(f"{lines_out}/batch={batch_id}"))
+            last.save(last_events(batch, before, ttl_s), batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return run_query(writer, trigger, wait)

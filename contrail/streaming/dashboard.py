@@ -1,116 +1,59 @@
 """Dashboard panels kept current while stored rows stream in.
 
-``summary_stream`` folds each micro-batch of stored rows into a converging table
-(see ``contrail.streaming.table``) and writes the four single-number panels for the
-table as of that batch. ``refresh_dashboard`` recomputes all seven panels over the
-current stored table on a processing-time trigger (every 10 seconds by default):
-the converged table is cached once per refresh and each panel reads the cache.
+Each micro-batch is merged into the converging table, which recomputes the panels' shares of the
+hours it touches. The seven panels are then put together from all hours' shares, so a refresh
+reads a few hundred short rows for each hour instead of the table.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import dashboard as panels
-from contrail.operators.table import converged_flights
-from contrail.schema import DASHBOARD_REFRESH_S, FLIGHTS_COLUMNS
-from contrail.sources.flights_table import scan_flights
+from contrail.operators.dashboard import panels_from_parts
+from contrail.schema import DASHBOARD_REFRESH_S
 from contrail.streaming.runner import run_query
-from contrail.streaming.table import compact, read_converged, write_batch
+from contrail.streaming.table import merge_batch, merging, read_panel_parts
 
 EVERY = f"{DASHBOARD_REFRESH_S} seconds"
+SUMMARY = {"total_flights": "n_flights", "airborne_flights": "n_airborne", "distinct_countries": "n_countries", "avg_altitude": "avg_altitude_m"}
+
 
+def refresh_dashboard(rows: DataFrame, table_dir: str, out: str, checkpoint: str,
+                      trigger: str | None = EVERY, wait: bool = True):
+    """Merge stored rows into ``table_dir`` and refresh the panels, at most once per trigger.
 
-def summary_stream(rows: DataFrame, table_dir: str, out: str, checkpoint: str,
-                   trigger: str | None = EVERY, compact_every: int = 10,
-                   wait: bool = True):
-    """After each micro-batch, write the summary of every row received so far."""
+    Refresh ``id`` is in ``out/refresh=<id>``, a folder each for the four numbers
+    (``summary``), ``top_countries``, ``altitude_histogram`` and ``live_feed``.
+    """
     spark = rows.sparkSession
+    merged = merging(spark, checkpoint)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*FLIGHTS_COLUMNS), table_dir, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact(spark, table_dir)
-        (panels.dashboard_summary(read_converged(spark, table_dir))
-         .withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
+        merge_batch(batch, table_dir, merged, batch_id)
+        for name, panel in panels_from_parts(read_panel_parts(spark, table_dir)).items():
+            panel.coalesce(1).write.mode("overwrite").parquet(f"{out}/refresh={batch_id}/{name}")
 
     writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return run_query(writer, trigger, wait)
 
 
-def latest_summary(spark: SparkSession, out: str) -> DataFrame:
-    """The summary written by the newest micro-batch."""
-    written = spark.read.parquet(out)
-    newest = written.agg(F.max("batch")).first()[0]
-    return written.where(F.col("batch") == newest).select(
-        "n_flights", "n_airborne", "n_countries", "avg_altitude_m")
-
-
-def panel_results(rows: DataFrame) -> dict[str, DataFrame]:
-    """The seven dashboard panels over converged rows."""
-    return {
-        "total_flights": panels.total_flights(rows),
-        "airborne_flights": panels.airborne_flights(rows),
-        "distinct_countries": panels.distinct_countries(rows),
-        "avg_altitude": panels.avg_altitude(rows),
-        "top_countries": panels.top_countries_panel(rows),
-        "altitude_histogram": panels.altitude_histogram(rows),
-        "live_feed": panels.live_feed(rows),
-    }
-
-
-def refresh_panels(spark: SparkSession, table: str, out: str, refresh_id: int) -> None:
-    """Recompute every panel on the current stored table into ``out/refresh=<id>/<panel>``."""
-    converged = converged_flights(scan_flights(spark, table)).persist()
-    try:
-        for name, df in panel_results(converged).items():
-            df.coalesce(1).write.mode("overwrite").parquet(f"{out}/refresh={refresh_id}/{name}")
-    finally:
-        converged.unpersist()
-
-
-def refresh_dashboard(spark: SparkSession, table: str, out: str, checkpoint: str,
-                      trigger: str | None = EVERY, wait: bool = True):
-    """Refresh the panels whenever new stored files arrive, at most once per trigger."""
-    changes = spark.readStream.schema(scan_flights(spark, table).schema).parquet(table)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        refresh_panels(spark, table, out, batch_id)
-
-    writer = changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    return run_query(writer, trigger, wait)
+def read_summary(spark: SparkSession, out: str, refresh_id: int) -> DataFrame:
+    """One refresh's four numbers in one row."""
+    return spark.read.parquet(f"{out}/refresh={refresh_id}/summary")
 
 
 def read_refresh(spark: SparkSession, out: str, refresh_id: int) -> DataFrame:
     """One refresh's panels in long form: ``panel``, ``label``, ``value``."""
-    base = f"{out}/refresh={refresh_id}"
-    parts = [
-        spark.read.parquet(f"{base}/total_flights").select(
-            F.lit("total_flights").alias("panel"), F.lit("").alias("label"),
-            F.col("n_flights").cast("double").alias("value")),
-        spark.read.parquet(f"{base}/airborne_flights").select(
-            F.lit("airborne_flights").alias("panel"), F.lit("").alias("label"),
-            F.col("n_airborne").cast("double").alias("value")),
-        spark.read.parquet(f"{base}/distinct_countries").select(
-            F.lit("distinct_countries").alias("panel"), F.lit("").alias("label"),
-            F.col("n_countries").cast("double").alias("value")),
-        spark.read.parquet(f"{base}/avg_altitude").select(
-            F.lit("avg_altitude").alias("panel"), F.lit("").alias("label"),
-            F.col("avg_altitude_m").alias("value")),
-        spark.read.parquet(f"{base}/top_countries").select(
-            F.lit("top_countries").alias("panel"), F.col("origin_country").alias("label"),
-            F.col("flights").cast("double").alias("value")),
-        spark.read.parquet(f"{base}/altitude_histogram").select(
-            F.lit("altitude_histogram").alias("panel"), F.col("bucket_lo").cast("string").alias("label"),
-            F.col("n").cast("double").alias("value")),
-        spark.read.parquet(f"{base}/live_feed").select(
-            F.lit("live_feed").alias("panel"),
-            F.concat_ws("|", "icao24", "callsign", F.col("last_contact").cast("string")).alias("label"),
-            F.col("baro_altitude").alias("value")),
-    ]
-    out_df = parts[0]
-    for p in parts[1:]:
-        out_df = out_df.unionByName(p)
-    return out_df
+    def panel(name: str, folder: str, label, value) -> DataFrame:
+        return spark.read.parquet(f"{out}/refresh={refresh_id}/{folder}").select(
+            F.lit(name).alias("panel"), label.cast("string").alias("label"), value.cast("double").alias("value"))
+
+    parts = [panel(name, "summary", F.lit(""), F.col(column)) for name, column in SUMMARY.items()]
+    parts.append(panel("top_countries", "top_countries", F.col("origin_country"), F.col("flights")))
+    parts.append(panel("altitude_histogram", "altitude_histogram", F.col("bucket_lo"), F.col("n")))
+    feed = F.concat_ws("|", "icao24", "callsign", F.col("last_contact").cast("string"))
+    parts.append(panel("live_feed", "live_feed", feed, F.col("baro_altitude")))
+    return reduce(DataFrame.unionByName, parts)

@@ -1,12 +1,10 @@
-"""The whole stream application: one topic, three branches, independent checkpoints.
-
-The decoded topic stream feeds (1) the store branch, appending every good event with
-storage defaults to the flights table and quarantining bad records; (2) the alert
-branch, with one previous event per aircraft in state; (3) the window branch,
-counting events per country in watermarked 60-second windows. Each branch is its own
-streaming query with its own checkpoint, so each resumes after a restart on its
-own; the watermark lives only on the window branch, so late events still reach the
-alert state.
+"""The whole stream application: one topic, one decoded log, three branches.
+
+The topic is decoded once into a lasting event log, which also sets bad records aside. Three
+streams read the log: (1) the store branch keeps the converging flights table and the panels'
+shares; (2) the alert branch pairs each aircraft's events; (3) the window branch counts events
+per country. Each has its own checkpoint and resumes on its own after a restart. Only the window
+branch drops late events.
 """
 
 from __future__ import annotations
@@ -16,14 +14,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from contrail.sources.flights_table import path_exists
 from contrail.sources.topic import Topic, read_topic
-from contrail.streaming import topic as branches
+from contrail.streaming.alerts import alert_stream
+from contrail.streaming.event_log import log_stream, logged_events
 from contrail.streaming.runner import one_shot
+from contrail.streaming.table import upsert_stream
+from contrail.streaming.windows import window_stream
 
 
 @dataclass
 class PipelineOutputs:
-    """Where the three branches write; every folder is created on first use."""
+    """Where the log and the three branches write; every folder is created on first use."""
 
     root: str
 
@@ -32,8 +34,8 @@ class PipelineOutputs:
         return f"{self.root}/flights"
 
     @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    def log(self) -> str:
+        return f"{self.root}/log"
 
     @property
     def alerts(self) -> str:
@@ -56,27 +58,30 @@ class PipelineOutputs:
 
 
 def run_pipeline(spark: SparkSession, topic: Topic, outputs: PipelineOutputs,
-                 trigger: str | None = None, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Run the store, alert and window branches over the topic, all three at once.
+                 trigger: str | None = None, **limits: int) -> list[StreamingQuery]:
+    """Run the log and the three branches that read it.
 
-    With an interval ``trigger`` they keep running until their returned handles are
-    stopped. With the default they process what has arrived and stop, and the call returns
-    when all have. Either way the next call resumes each branch from its checkpoint.
+    With an interval ``trigger`` all four keep running until their returned handles are
+    stopped. With the default, what has arrived is logged, then the branches work it off at
+    once, and the call returns when all have. Either way the next call resumes each of them from
+    its checkpoint. ``limits`` bound a micro-batch of the topic, as in ``read_topic``.
     """
-    def source() -> DataFrame:
-        return read_topic(spark, topic, streaming=True,
-                          max_files_per_trigger=max_files_per_trigger)
+    log = log_stream(read_topic(spark, topic, streaming=True, **limits), outputs.log,
+                     outputs.checkpoint("log"), trigger)
+    if not path_exists(spark, outputs.log):  # it appears with the first micro-batch
+        log.processAllAvailable()
+
+    def events() -> DataFrame:
+        return logged_events(spark, outputs.log, streaming=True)
 
     queries = [
-        branches.store_stream(source(), outputs.flights, outputs.quarantine,
-                              outputs.checkpoint("store"), trigger, wait=False),
-        branches.alert_stream(branches.topic_events(source()), outputs.alerts, outputs.alert_lines,
-                              outputs.checkpoint("alerts"), trigger, wait=False),
-        branches.window_stream(branches.topic_events(source()), outputs.windows,
-                               outputs.window_lines, outputs.checkpoint("windows"), trigger,
-                               wait=False),
+        upsert_stream(events(), outputs.flights, outputs.checkpoint("store"), trigger, wait=False),
+        alert_stream(events(), outputs.alerts, outputs.alert_lines, outputs.checkpoint("alerts"),
+                     trigger=trigger, wait=False),
+        window_stream(events(), outputs.windows, outputs.window_lines, outputs.checkpoint("windows"),
+                      trigger=trigger, wait=False),
     ]
     if one_shot(trigger):
         for query in queries:
             query.awaitTermination()
-    return queries
+    return [log, *queries]

@@ -8,22 +8,16 @@ from contrail.operators.sequence import attach_previous
 from tests.helpers import events_df
 
 
-def rate_of(spark, prev, cur):
-    """Rate of the second of two events of one aircraft; (altitude m, last_contact s) pairs."""
-    rows = [dict(icao24="abc123", callsign="CALL1", baro_altitude=prev[0], last_contact=prev[1]),
-            dict(icao24="abc123", callsign="CALL1", baro_altitude=cur[0], last_contact=cur[1])]
-    out = alerts.vertical_rates(events_df(spark, rows)).orderBy("seq").collect()
-    return out[1]["rate_mps"]
-
-
-@pytest.mark.parametrize("prev,cur,expected", [
-    ((1000.0, 1), (1150.0, 4), 50.0),    # valid rate
-    ((820.0, 60), (790.0, 60), None),    # zero elapsed time
-    ((412.5, 95), (640.0, 70), None),    # negative elapsed time
-    ((2300.0, 10), (None, 25), None),      # current altitude missing
-])
-def test_basic_rate_cases(spark, prev, cur, expected):
-    assert rate_of(spark, prev, cur) == expected
+def test_a_rate_needs_two_altitudes_and_time_that_moved_on(spark):
+    nan = float("nan")
+    flight = [(500.0, 100), (530.0, 110), (None, 120), (560.0, 130), (nan, 140), (590.0, 150), (620.0, 145), (632.0, 149),
+              (640.0, None), (700.0, 160), (690.0, 160)]
+    rows = [dict(icao24="77aa01", baro_altitude=altitude, last_contact=t) for altitude, t in flight]
+    rates = [r.rate_mps for r in alerts.vertical_rates(events_df(spark, rows)).orderBy("seq").collect()]
+    # First event; climb; altitude missing now, then before; NaN now, then before; a stale event, then
+    # the one after it; no time, so the epoch; since the epoch; no time passed.
+    assert [r if r is None or r == r else "NaN" for r in rates] == [
+        None, 3.0, None, None, "NaN", "NaN", None, 3.0, None, 60.0 / 160, None]
 
 
 def alerts_for(spark, pairs, callsign="CALL1", ingest=None):

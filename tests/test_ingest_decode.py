@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from contrail.operators import decode, ingest
 from contrail.plans.topic import decode_split
 from contrail.schema import EVENT_COLUMNS, RECORD_SCHEMA, SNAPSHOT_SCHEMA
-from tests.helpers import multiset
+from tests.helpers import multiset, strict_python_decode
 
 # A made-up state vector as the position API sends it: 17 slots, first 12 used.
 RAW_STATE = ["a1b2c3", "TST042  ", "Iceland", 1750003600, 1750003607, -21.94, 64.13,
@@ -66,38 +66,6 @@ def test_snapshot_records_keep_json_types(spark):
     assert bytes(out[0].key) == b"a1b2c3" and bytes(out[1].key) == b""
 
 
-def strict_python_decode(raw: bytes):
-    """Brute-force decoder in plain Python: the fields, or None for a bad record."""
-    def no_constants(_):
-        raise ValueError("non-standard token")
-    if not raw:
-        return None
-    try:
-        obj = json.loads(raw.decode("utf-8"), parse_constant=no_constants)
-    except ValueError:
-        return None
-    if not isinstance(obj, dict) or obj.get("icao24") is None:
-        return None
-    out = []
-    for name in EVENT_COLUMNS:
-        v = obj.get(name)
-        if name in ("time_position", "last_contact"):
-            if v is not None and (isinstance(v, bool) or not isinstance(v, int)):
-                return None
-        elif name == "on_ground":
-            if v is not None and not isinstance(v, bool):
-                return None
-        elif name in ("icao24", "callsign", "origin_country"):
-            if v is not None and not isinstance(v, str):
-                v = json.dumps(v)
-        elif v is not None:
-            if isinstance(v, bool) or not isinstance(v, (int, float)):
-                return None
-            v = float(v)
-        out.append(v)
-    return tuple(out)
-
-
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_decode_matches_brute_force(spark, request, folder):
     path = request.getfixturevalue(folder)

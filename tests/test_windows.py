@@ -1,12 +1,11 @@
 """Window counts, lateness and the watermarked stream."""
 
-import os
 import tempfile
 
-from pyspark.sql import functions as F
+import pytest
 
 from contrail.operators import windows
-from contrail.streaming.windows import watermarked_windows
+from contrail.streaming.windows import window_stream
 from tests.helpers import events_df
 
 
@@ -30,55 +29,19 @@ def test_late_only_when_window_closed_before_arrival(spark):
     assert flags == {0: False, 1: True, 2: False, 3: True}
 
 
-def run_stream(spark, batches):
-    """Feed one micro-batch per list of event times, in one run; return {window_start: count}.
-
-    Each batch is one file; file times increase with the batch number and the source
-    reads one file per trigger, so every list is exactly one micro-batch.
-    """
-    from tests.helpers import EVENT_DDL
-    root = tempfile.mkdtemp(prefix="wm-")
-    src, out, ck = f"{root}/in", f"{root}/out", f"{root}/ck"
+@pytest.mark.parametrize("arrivals,expected", [
+    ([[600, 664]], {}),                            # still open
+    ([[600, 665]], {600: 1}),                      # closes at its end and five seconds
+    ([[650], [601], [900]], {600: 2}),             # an old event counts while its window is open
+    ([[600, 665], [620], [900]], {600: 1, 660: 1}),  # and not afterwards
+    ([[None, 610], [None], [900]], {0: 1, 600: 1}),  # without a time it belongs to the epoch's window
+])
+def test_windows_close_by_the_time_seen_so_far(spark, arrivals, expected):
+    root = tempfile.mkdtemp(prefix="closing-")
     seq = 0
-    for k, times in enumerate(batches):
-        rows = []
-        for t in times:
-            rows.append((seq, k, k, "a", None, "X", None, t) + (None,) * 7)
-            seq += 1
-        folder = f"{src}/b{k:03d}"
-        spark.createDataFrame(rows, EVENT_DDL).coalesce(1).write.parquet(folder)
-        for name in os.listdir(folder):
-            if name.endswith(".parquet"):
-                os.utime(os.path.join(folder, name), (1_000_000 + k, 1_000_000 + k))
-    q = (watermarked_windows(spark.readStream.schema(EVENT_DDL).option("maxFilesPerTrigger", 1)
-                             .parquet(f"{src}/b*/*.parquet"))
-         .writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
-         .outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination(300)
-    try:
-        return {r.window_start: r.n_events for r in spark.read.parquet(out).collect()}
-    except Exception:
-        return {}
-
-
-def test_watermark_cases(spark):
-    assert run_stream(spark, [[610, 664]]) == {}
-    assert run_stream(spark, [[610, 665]]) == {600: 1}
-    assert run_stream(spark, [[650], [651], [601], [900]]) == {600: 3}
-    assert run_stream(spark, [[610, 665], [620], [900]]) == {600: 2, 660: 1}
-    assert run_stream(spark, [[610, 665], [666], [620], [900]]) == {600: 1, 660: 2}
-    assert run_stream(spark, [[0, 610], [611], [0], [900]]) == {0: 1, 600: 2}
-
-
-def test_stream_model_matches_stream(spark):
-    batches = [[610, 665], [666], [620, 300], [700, 601], [900], [5, 899]]
-    got = run_stream(spark, batches)
-    rows, seq = [], 0
-    for k, times in enumerate(batches):
-        for t in times:
-            rows.append(dict(icao24="a", origin_country="X", last_contact=t, ingest_s=k, seq=seq))
-            seq += 1
-    ev = events_df(spark, rows)
-    final_wm = max(t for b in batches for t in b) - 5
-    model = windows.country_windows_on_time(ev, grace_groups=1).where(F.col("window_end") <= final_wm)
-    assert {r.window_start: r.n_events for r in model.collect()} == got
+    for second, times in enumerate(arrivals):
+        rows = events_df(spark, [dict(seq=seq + i, icao24="a", ingest_s=second, last_contact=t) for i, t in enumerate(times)])
+        seq += len(times)
+        rows.write.mode("append").parquet(f"{root}/in")
+        window_stream(spark.readStream.schema(rows.schema).parquet(f"{root}/in"), f"{root}/out", None, f"{root}/ck")
+    assert {r.window_start: r.n_events for r in spark.read.parquet(f"{root}/out").collect()} == expected
