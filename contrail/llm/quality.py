@@ -8,7 +8,7 @@ below zero; where the model has fitted so well that it is, the step goes back in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.arrays import text_groups, word_hashes
+from contrail.llm.columns import packed
 
 _CLASSES = 8
 
@@ -63,47 +64,75 @@ def features(texts: list[bytes]) -> np.ndarray:
     return rows
 
 
-def _sample(texts: DataFrame, size: int) -> np.ndarray:
-    """Features of at most ``size`` rows of ``texts`` (doc_id, text), the first by a hash of the id."""
+def _described(texts: DataFrame) -> DataFrame:
+    """(x): the features of each row of ``texts`` (text), as packed half-precision numbers."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in text_groups(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(list(features(group).astype(np.float32)), pa.list_(pa.float32()))], ["x"])
+                yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in features(group).astype(np.float16)], pa.binary())], ["x"])
 
-    chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    rows = texts.join(chosen.distinct(), "doc_id", "left_semi").select("text").mapInArrow(describe, "x array<float>").toArrow().column(0)
-    return np.array(rows.to_pylist(), dtype=np.float32).reshape(-1, _CLASSES**3 + 4)
+    return texts.select("text").mapInArrow(describe, "x binary")
 
 
-def fit_quality(trusted: DataFrame, unlabelled: DataFrame, prior: float, sample: int = 5000, steps: int = 400, decay: float = 1e-4) -> QualityModel:
-    """A model from ``trusted`` and ``unlabelled`` texts (doc_id, text).
+def _rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float16).reshape(-1, _CLASSES**3 + 4).astype(np.float32)
 
-    ``prior`` is the estimated share of good texts among the unlabelled ones. The model
-    learns from at most ``sample`` whole texts of each kind.
+
+def _totals(described: DataFrame, terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum over all rows of ``terms``, which turns feature rows into a vector of their sums; added up in Spark."""
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((terms(_rows(batch.column(0))) for batch in batches if batch.num_rows), 0)
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total.astype(np.float64))], ["i", "v"])
+
+    found = described.mapInArrow(part, "i long, v double").groupBy("i").agg(F.sum("v").alias("v")).orderBy("i").toArrow()
+    return found.column("v").to_numpy()
+
+
+def _chance(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
+
+
+def _losses(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Sums over the rows: their loss as bad texts, then its slope by each weight."""
+    p = _chance(x, weights)
+    return np.concatenate([[-np.log(1 - p + 1e-12).sum()], p @ x, [p.sum()]])
+
+
+def fit_quality(docs: DataFrame, trusted: DataFrame, prior: float, sample: int = 5000, passes: int = 4, steps: int = 400, decay: float = 1e-4) -> QualityModel:
+    """A model from all ``docs`` (doc_id, text), unlabelled, and the ids of those that are ``trusted`` (doc_id).
+
+    ``prior`` is the estimated share of good texts in ``docs``. At most ``sample`` trusted texts are
+    used, the first by a hash of the id. The features' mean and scale and the risk of the unlabelled
+    texts cover all documents. In each of the ``passes``, one Spark job takes that risk and its
+    slope; the ``steps`` that follow look at ``sample`` texts only, with what these lack against all
+    added. Without trusted texts, or without any, every score is the prior.
     """
-    good, mixed = _sample(trusted, sample), _sample(unlabelled, sample)
-    if not len(good) or not len(mixed):
-        width = _CLASSES**3 + 4
+    described = packed(_described(docs))
+    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    good = _rows(_described(docs.join(F.broadcast(chosen), "doc_id", "left_semi")).toArrow().column(0))
+    width = _CLASSES**3 + 4
+    sums = _totals(described, lambda x: np.concatenate([[len(x)], x.sum(axis=0, dtype=np.float64), np.square(x, dtype=np.float64).sum(axis=0)]))
+    if not len(good) or not len(sums):
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), float(np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))))
-    mean, scale = mixed.mean(axis=0), mixed.std(axis=0) + 1e-3
-    good, mixed = (good - mean) / scale, (mixed - mean) / scale
-    weights = np.zeros(good.shape[1] + 1)
-    speed, size = np.zeros_like(weights), np.zeros_like(weights)
-
-    def chance(x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
-
-    def slope(x: np.ndarray, error: np.ndarray) -> np.ndarray:
-        return np.append(error @ x, error.sum()) / len(x)
-
-    for step in range(1, steps + 1):
-        p_good, p_mixed = chance(good), chance(mixed)
-        bad_risk = -np.log(1 - p_mixed + 1e-12).mean() + prior * np.log(1 - p_good + 1e-12).mean()
-        bad_slope = slope(mixed, p_mixed) - prior * slope(good, p_good)
-        gradient = prior * slope(good, p_good - 1) + bad_slope if bad_risk >= 0 else -bad_slope
-        gradient = gradient + decay * weights
-        speed, size = 0.9 * speed + 0.1 * gradient, 0.999 * size + 0.001 * gradient**2
-        weights = weights - 0.02 * (speed / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.999**step)) + 1e-8)
+    n, mean = sums[0], sums[1 : width + 1] / sums[0]
+    scale = np.sqrt(np.maximum(sums[width + 1 :] / n - mean**2, 0)) + 1e-3
+    some = _rows(described.orderBy(F.xxhash64("x")).limit(sample).toArrow().column(0))
+    good, some = (good - mean) / scale, (some - mean) / scale
+
+    weights = np.zeros(width + 1)
+    for _ in range(passes):
+        start = weights
+        lacking = _totals(described, lambda x, start=start: _losses((x - mean) / scale, start)) / n - _losses(some, start) / len(some)
+        speed, size = np.zeros_like(weights), np.zeros_like(weights)
+        for step in range(1, steps + 1):
+            mixed, own = _losses(some, weights) / len(some), _losses(good, weights) / len(good)
+            bad_risk = mixed[0] + lacking[0] + lacking[1:] @ (weights - start) - prior * own[0]
+            bad_slope = mixed[1:] + lacking[1:] - prior * own[1:]
+            as_good = own[1:] - np.append(good.mean(axis=0), 1)
+            gradient = (prior * as_good + bad_slope if bad_risk >= 0 else -bad_slope) + decay * weights
+            speed, size = 0.9 * speed + 0.1 * gradient, 0.999 * size + 0.001 * gradient**2
+            weights = weights - 0.02 * (speed / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.999**step)) + 1e-8)
     return QualityModel(mean, scale, weights[:-1], float(weights[-1]))
 
 

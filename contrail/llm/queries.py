@@ -81,8 +81,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = id_remainder(F.col("doc_id"), 5) == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("quality").isNotNull())
     prior = labels.agg(F.avg("quality")).first()[0]
-    trusted = docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    model = quality.fit_quality(trusted, docs.where(~held_out), 0.5 if prior is None else prior)
+    model = quality.fit_quality(docs.where(~held_out), labels.where("quality = 1"), 0.5 if prior is None else prior)
     return (docs.select("doc_id", held_out.alias("held_out"), quality.quality_of(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
 

@@ -15,7 +15,7 @@ from contrail.llm.language import UNKNOWN, codewords, fit_languages, language_of
 from contrail.llm.mixing import mix_documents, mix_plan
 from contrail.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from contrail.llm.order_minhash import likeness, with_signature
-from contrail.llm.quality import fit_quality, quality_of
+from contrail.llm.quality import features, fit_quality, quality_of
 from contrail.llm.sharding import shard_by_bytes, text_bytes
 from contrail.llm.suffix_tree import score_texts
 from contrail.llm.warc import parse_record, read_archives, write_archives
@@ -144,10 +144,16 @@ def test_languages_are_told_apart(spark):
 def test_quality_is_learned_from_good_and_unlabelled_texts(spark):
     texts = [prose(30) + "." if i % 3 else prose(30).upper().replace(" ", "!! ") for i in range(600)]
     docs = table(spark, [*texts, *ODD[:3]])
-    model = fit_quality(docs.where("doc_id % 3 > 0 and doc_id < 200"), docs.where("doc_id < 400"), 2 / 3)
+    trusted = docs.where("doc_id % 3 > 0 and doc_id < 200")
+    model = fit_quality(docs.where("doc_id < 400"), trusted, 2 / 3, sample=150)
     rows = docs.select("doc_id", quality_of(F.col("text"), model).alias("score")).collect()
     assert all(0 <= r.score <= 1 for r in rows) and len(rows) == len(texts) + 3
     assert sum((r.score >= 0.5) == (r.doc_id % 3 > 0) for r in rows if 400 <= r.doc_id < 600) > 190
+    # The features' mean covers all texts, not only those sampled.
+    every = features([r.text.encode() for r in docs.where("doc_id < 400").collect()])
+    assert model.mean == pytest.approx(every.mean(axis=0), abs=2e-3)
+    for nothing in (fit_quality(docs.limit(0), trusted, 0.7), fit_quality(docs, trusted.limit(0), 0.7)):
+        assert docs.limit(5).select(quality_of(F.col("text"), nothing)).first()[0] == pytest.approx(0.7)
 
 
 def test_text_scores_equal_counted_words(spark):
