@@ -9,9 +9,9 @@ similarity.
 Coordinates are cut into bands, and documents that agree in a whole band meet. Sets that are
 80 percent similar miss each other in all of the 40 bands once in five million times. Each document of a
 bucket is first compared with its least one, which ties most groups of copies together. Only
-buckets whose documents aren't all tied are looked at again, page by page, and there whole
-signatures are compared before any text. Links are confirmed on the full sets. Documents with
-equal sets count once.
+buckets whose documents aren't all tied are looked at again, page by page: there, pairs whose
+signatures agree well are compared at once, and only links leave the task. All links are
+confirmed on the full sets. Documents with equal sets count once.
 """
 
 from __future__ import annotations
@@ -27,12 +27,15 @@ from pyspark.sql import functions as F
 from contrail.llm.arrays import mixed, text_groups, word_hashes
 from contrail.llm.columns import packed
 from contrail.llm.near_duplicates import components, shared_rows
+from contrail.session import sized_broadcast
 
 SHINGLE_WORDS = 2
 BANDS = 40
 BAND_ROWS = 5
 _COORDINATES = BANDS * BAND_ROWS
-_PAGE = 64
+_PAGE_DOCS = 512
+_BROADCAST_ROWS = 500_000  # of one or two ids each
+_PAGE_SHINGLES = 500_000
 _ORDER = mixed(np.arange(1, 9, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -110,6 +113,24 @@ def _comparable(sizes: np.ndarray, others: np.ndarray, percent: int) -> np.ndarr
     return 100 * np.minimum(sizes, others) >= percent * np.maximum(sizes, others)
 
 
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
+def _with_ends(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
+    """The pairs (a, b) with ``columns`` of both documents, from a table by doc_id.
+
+    Few pairs go to the table, so that only the rows they need are dealt out; many are dealt out with it.
+    """
+    def end(x: str) -> DataFrame:
+        return table.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns))
+
+    pairs = sized_broadcast(pairs, _BROADCAST_ROWS)
+    ends = sized_broadcast(pairs.select("b").distinct(), _BROADCAST_ROWS)
+    return end("a").join(pairs, "a").join(end("b").join(ends, "b", "left_semi"), "b")
+
+
 def _agreeing(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sizes and signatures allow the similarity."""
     least = _least_agreement(percent)
@@ -119,59 +140,57 @@ def _agreeing(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         same = (_coordinates(left) == _coordinates(right)).sum(axis=1)
         return pa.array((same >= least) & _comparable(n_left.to_numpy(), n_right.to_numpy(), percent))
 
-    for end in "ab":
-        pairs = pairs.join(classes.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("signature").alias(f"signature_{end}")), end)
-    return pairs.where(agree("signature_a", "signature_b", "n_a", "n_b")).select("a", "b")
+    return _with_ends(pairs, classes, ["n", "signature"]).where(agree("signature_a", "signature_b", "n_a", "n_b")).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts' full shingle sets are at least ``percent`` similar."""
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = []
-        for a, b in zip(*((s for texts in text_groups(side) for s in _shingles(texts)) for side in (left, right)), strict=True):
-            union = len(np.union1d(a, b))
-            found.append(100 * (len(a) + len(b) - union) >= percent * union)
-        return pa.array(found, pa.bool_())
+        sets = ((s for texts in text_groups(side) for s in _shingles(texts)) for side in (left, right))
+        return pa.array([_similar(a, b, percent) for a, b in zip(*sets, strict=True)], pa.bool_())
 
-    pairs = packed(pairs)
-    left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).join(pairs, "a")
-    right = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).join(pairs.select("b").distinct(), "b", "left_semi")
-    return packed(left.join(right, "b").where(similar("text_a", "text_b")).select("a", "b").distinct())
+    return packed(_with_ends(pairs, docs, ["text"]).where(similar("text_a", "text_b")).select("a", "b").distinct())
 
 
 def _paged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (bucket, component, n, doc_id, signature), sorted, as pages of one bucket each."""
+    """Rows (bucket, component, n, doc_id, signature, text), sorted, as pages of one bucket and bounded size each."""
     for batch in batches:
         bucket, component, n, doc = (batch.column(i).to_numpy() for i in range(4))
-        if not len(bucket):
-            continue
-        signature = batch.column(4).to_pylist()
-        cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
-        rows = [(int(bucket[i]), int(doc[i]), int(component[i:j].min()), int(component[i:j].max()), int(n[i:j].min()), int(n[i:j].max()),
-                 component[i:j].tobytes(), n[i:j].tobytes(), doc[i:j].tobytes(), b"".join(signature[i:j]))
-                for begin, stop in zip(cuts, cuts[1:]) for i in range(begin, stop, _PAGE) for j in (min(i + _PAGE, stop),)]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)],
-                                         ["bucket", "page", "from_component", "to_component", "from_n", "to_n", "components", "sizes", "docs", "signatures"])
-
-
-def _met(percent: int):
-    """Pairs of documents in two pages that aren't tied yet and whose sizes and signatures allow the similarity."""
+        signature, text = batch.column(4).to_pylist(), batch.column(5)
+        start = 0
+        for i in range(1, len(bucket) + 1):
+            if i < len(bucket) and bucket[i] == bucket[start] and i - start < _PAGE_DOCS and n[start : i + 1].sum() <= _PAGE_SHINGLES:
+                continue
+            part = slice(start, i)
+            row = (int(bucket[start]), int(doc[start]), int(component[part].min()), int(component[part].max()), int(n[part].min()), int(n[part].max()),
+                   component[part].tolist(), n[part].tolist(), doc[part].tolist(), b"".join(signature[part]), text.slice(start, i - start).to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], [
+                "bucket", "page", "from_component", "to_component", "from_n", "to_n", "components", "sizes", "docs", "signatures", "texts"])
+            start = i
+
+
+def _tied(percent: int):
+    """Links between documents of two pages that aren't tied yet; texts are compared only where sizes and signatures allow it."""
     least = _least_agreement(percent)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 (tied, sizes, docs), (other_tied, other_sizes, others) = (
-                    [np.frombuffer(row[f"{c}_{x}"], dtype=np.int64) for c in ("components", "sizes", "docs")] for x in "ab")
+                    [np.array(row[f"{c}_{x}"]) for c in ("components", "sizes", "docs")] for x in "ab")
                 left, right = (np.frombuffer(row[f"signatures_{x}"], dtype=np.uint16).reshape(-1, _COORDINATES) for x in "ab")
-                near = (tied[:, None] != other_tied) & _comparable(sizes[:, None], other_sizes, percent)
-                if row["page_a"] == row["page_b"]:
-                    near = np.triu(near)
-                i, j = np.nonzero(near)
-                keep = (left[i] == right[j]).sum(axis=1) >= least
-                a, b = docs[i[keep]], others[j[keep]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                sets, other_sets = (list(_shingles([t.encode() for t in row[f"texts_{x}"]])) for x in "ab")
+                found = []
+                for i, doc in enumerate(docs):
+                    near = (tied[i] != other_tied) & _comparable(sizes[i], other_sizes, percent)
+                    if row["page_a"] == row["page_b"]:
+                        near[: i + 1] = False
+                    at = np.flatnonzero(near)
+                    for j in at[(left[i] == right[at]).sum(axis=1) >= least]:
+                        if _similar(sets[i], other_sets[j], percent):
+                            found.append((min(doc, others[j]), max(doc, others[j])))
+                yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in range(2)], ["a", "b"])
 
     return search
 
@@ -184,18 +203,21 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     blocks = (shared.groupBy("bucket").agg(F.count("*").alias("docs"), F.min("doc_id").alias("leader"), F.bit_xor(F.xxhash64("doc_id")).alias("who")).where("docs > 1")
               .groupBy("docs", "leader", "who").agg(F.min("bucket").alias("bucket")).select("bucket", "leader"))
     shared = packed(shared.join(blocks, "bucket"))
-    stars = packed(shared.where("doc_id > leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct())
+    stars = (shared.where("doc_id > leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct())
     links = _confirmed(_agreeing(stars, classes, percent), docs, percent)
 
     members = shared.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", F.coalesce("component", "doc_id").alias("component"), "doc_id")
     # A bucket of two has been compared already.
     open_ = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("docs")).where("low < high and docs > 2")
-    rows = members.join(open_.select("bucket"), "bucket").join(classes.select("doc_id", "n", "signature"), "doc_id")
+    rows = packed(members.join(open_.select("bucket"), "bucket"))
+    ids = sized_broadcast(rows.select("doc_id").distinct(), _BROADCAST_ROWS)
+    texts = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = rows.join(classes.select("doc_id", "n", "signature").join(ids, "doc_id", "left_semi").join(texts, "doc_id"), "doc_id")
     order = ["bucket", "component", "n", "doc_id"]
-    pages = packed(rows.select(*order, "signature").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+    pages = packed(rows.select(*order, "signature", "text").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         _paged, "bucket long, page long, from_component long, to_component long, from_n long, to_n long, "
-                "components binary, sizes binary, docs binary, signatures binary"))
+                "components array<long>, sizes array<long>, docs array<long>, signatures binary, texts array<string>"))
     bounds = ["page", "from_component", "to_component", "from_n", "to_n"]
     a, b = (pages.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in bounds)) for x in "ab")
     one = (F.col("from_component_a") == F.col("to_component_b")) & (F.col("to_component_a") == F.col("from_component_b"))
@@ -203,10 +225,9 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     meetings = a.join(b, "bucket").where((F.col("page_a") <= F.col("page_b")) & ~one & sizes).select("bucket", "page_a", "page_b")
     # Pages are fetched by their own key, so the meetings of one bucket are dealt out.
     for x in "ab":
-        body = pages.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in ("page", "components", "sizes", "docs", "signatures")))
+        body = pages.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in ("page", "components", "sizes", "docs", "signatures", "texts")))
         meetings = meetings.join(body, ["bucket", f"page_{x}"])
-    pairs = meetings.mapInArrow(_met(percent), "a long, b long").distinct()
-    return links.union(_confirmed(pairs, docs, percent))
+    return links.union(packed(meetings.mapInArrow(_tied(percent), "a long, b long").distinct()))
 
 
 def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
