@@ -47,3 +47,12 @@ def converged_flights(rows: DataFrame) -> DataFrame:
 def events_latest_flights(events: DataFrame) -> DataFrame:
     """Backfill of the converged table straight from typed events: defaults, then latest versions."""
     return latest_versions(storage_rows(events))
+
+
+def missing_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored rows whose position and version the table lacks, one for each: that with the greatest ``seq``.
+
+    ``seq`` itself isn't compared, since an event that was published again has a new one.
+    """
+    version = [*FLIGHTS_KEY, FLIGHTS_VERSION]
+    return latest_versions(rows, key=version, version="seq").join(stored.select(*version), version, "left_anti").select(*FLIGHTS_COLUMNS)

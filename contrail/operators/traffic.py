@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import window_start
 from contrail.operators.sequence import BLOCK_WIDTH, attach_last_known, attach_previous
-from contrail.schema import DENSITY_HOUR_S, EARTH_RADIUS_KM, FLIGHT_GAP_S
+from contrail.schema import DENSITY_HOUR_S, EARTH_RADIUS_KM, FLIGHT_GAP_S, TRACK_STEP_S
 from contrail.session import materialize
 
 
@@ -73,3 +73,39 @@ def traffic_density(rows: DataFrame) -> DataFrame:
             .agg(F.count_distinct("icao24").alias("n_aircraft"),
                  F.count(F.lit(1)).alias("n_positions"),
                  F.avg(altitude).alias("mean_altitude_m")))
+
+
+def resampled_tracks(rows: DataFrame, step_s: int = TRACK_STEP_S, gap_s: int = FLIGHT_GAP_S,
+                     block_width: int = BLOCK_WIDTH) -> DataFrame:
+    """Each aircraft's position at every full minute, between positions less than ``gap_s`` apart.
+
+    At a position's own time its values apply; in between, latitude, longitude and altitude run
+    linearly, longitude the shorter way round, and ``gap_s`` is the time between the two positions.
+    """
+    time, earlier = F.col("time_position"), F.col("prev_time_position")
+    altitude = F.when(~F.isnan("baro_altitude"), F.col("baro_altitude"))
+    known = rows.where((time != 0) & on_the_map()).select("icao24", "time_position", "longitude", "latitude", altitude.alias("baro_altitude"))
+    paired = attach_previous(known, "icao24", "time_position", ["longitude", "latitude", "baro_altitude"], block_width=block_width)
+
+    joined = F.coalesce(time - earlier < gap_s, F.lit(False))
+    first = F.when(joined, earlier + 1).otherwise(time)
+    first = F.ceil(first / step_s) * step_s
+    last = time - F.pmod(time, F.lit(step_s))
+    steps = F.when(first <= last, F.sequence(first, last, F.lit(step_s).cast("bigint")))
+    at = paired.withColumn("minute_s", F.explode(steps))
+
+    own = F.col("minute_s") == time
+    part = (F.col("minute_s") - earlier) / (time - earlier)
+
+    def between(column: str) -> Column:
+        return F.col("prev_" + column) + (F.col(column) - F.col("prev_" + column)) * part
+
+    turn = F.col("longitude") - F.col("prev_longitude")
+    turn = F.when(turn > 180, turn - 360).when(turn <= -180, turn + 360).otherwise(turn)
+    east = F.col("prev_longitude") + turn * part
+    east = F.when(east > 180, east - 360).when(east < -180, east + 360).otherwise(east)
+    return at.select("icao24", "minute_s",
+                     F.when(own, F.col("longitude")).otherwise(east).alias("longitude"),
+                     F.when(own, F.col("latitude")).otherwise(between("latitude")).alias("latitude"),
+                     F.when(own, F.col("baro_altitude")).otherwise(between("baro_altitude")).alias("baro_altitude"),
+                     F.when(own, F.lit(0)).otherwise(time - earlier).cast("bigint").alias("gap_s"))

@@ -1,4 +1,4 @@
-"""Jobs that turn the stored flights table into a flight log and a traffic density map.
+"""Jobs that turn the stored flights table into a flight log, a traffic density map and even tracks.
 
 ``*_SQL`` constants state the same results in plain SQL over a table named ``flights``, as a
 cross-check.
@@ -22,6 +22,10 @@ def traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.traffic_density(converged_flights(read_table(spark, data_dir, "flights")))
 
 
+def resampled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.resampled_tracks(converged_flights(read_table(spark, data_dir, "flights")))
+
+
 _ON_THE_MAP = "longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90"
 FLIGHT_LOG_SQL = f"""
 WITH marked AS (
@@ -57,3 +61,20 @@ SELECT CAST(floor(time_position / 3600) * 3600 AS BIGINT) AS hour_start,
 FROM ({LATEST_FLIGHTS_SQL}) WHERE NOT on_ground AND time_position <> 0 AND {_ON_THE_MAP}
 GROUP BY ALL
 """
+RESAMPLED_TRACKS_SQL = f"""
+WITH known AS (
+  SELECT icao24, time_position AS t, longitude AS lon, latitude AS lat,
+         CASE WHEN NOT isnan(baro_altitude) THEN baro_altitude END AS alt
+  FROM ({LATEST_FLIGHTS_SQL}) WHERE time_position <> 0 AND {_ON_THE_MAP}),
+spans AS (
+  SELECT *, lead(t) OVER w AS t2, lead(lon) OVER w AS lon2, lead(lat) OVER w AS lat2, lead(alt) OVER w AS alt2
+  FROM known WINDOW w AS (PARTITION BY icao24 ORDER BY t)),
+inner_minutes AS (
+  SELECT *, (m - t) / (t2 - t) AS f, lon2 - lon AS turn
+  FROM (SELECT *, unnest(range((t // 60 + 1) * 60, t2, 60)) AS m FROM spans WHERE t2 - t < 1800)),
+turned AS (SELECT *, lon + CASE WHEN turn > 180 THEN turn - 360 WHEN turn <= -180 THEN turn + 360 ELSE turn END * f AS x FROM inner_minutes)
+SELECT icao24, t AS minute_s, lon AS longitude, lat AS latitude, alt AS baro_altitude, 0 AS gap_s FROM known WHERE t % 60 = 0
+UNION ALL
+SELECT icao24, m, CASE WHEN x > 180 THEN x - 360 WHEN x < -180 THEN x + 360 ELSE x END,
+       lat + (lat2 - lat) * f, alt + (alt2 - alt) * f, t2 - t FROM turned
+"""

@@ -87,6 +87,8 @@ LIVE_FEED_ROWS = 50
 DASHBOARD_REFRESH_S = 10
 FLIGHT_GAP_S = 1800           # time without a position that ends a flight
 DENSITY_HOUR_S = 3600         # time step of the traffic density map
+SILENCE_S = 1800              # silence after which a contact has ended
+TRACK_STEP_S = 60             # time step of resampled tracks
 EARTH_RADIUS_KM = 6371.0
 # Producer delivery settings and the database sink's flush policy.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5",

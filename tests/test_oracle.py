@@ -41,6 +41,7 @@ CASES = {
     "alert_episodes": (events.alert_episodes, events.ALERT_EPISODES_SQL),
     "reported_rate_audit": (events.reported_rate_audit, events.REPORTED_RATE_AUDIT_SQL),
     "flight_log": (traffic.flight_log, traffic.FLIGHT_LOG_SQL),
+    "resampled_tracks": (traffic.resampled_tracks, traffic.RESAMPLED_TRACKS_SQL),
     "traffic_density": (traffic.traffic_density, traffic.TRAFFIC_DENSITY_SQL),
 }
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import alerts, decode, table, windows
 from contrail.operators import dashboard as panels
+from contrail.operators.contacts import LOST_CONTACTS_SQL
 from contrail.schema import RECORD_SCHEMA
 from contrail.sources import jdbc
 from contrail.sources.topic import Topic
@@ -18,11 +19,13 @@ from contrail.streaming import lateness
 from contrail.streaming import table as upsert
 from contrail.streaming import topic as branches
 from contrail.streaming.alerts import alert_stream, carried_events
+from contrail.streaming.contacts import lost_contact_stream
 from contrail.streaming.dashboard import refresh_dashboard
 from contrail.streaming.event_log import logged_events, quarantined_records
 from contrail.streaming.pipeline import PipelineOutputs, run_pipeline
 from contrail.streaming.windows import window_stream
 from tests.helpers import events_df, multiset, python_events
+from tests.test_oracle import duck
 
 
 def land(df, order_col, folder, cuts):
@@ -102,6 +105,19 @@ def test_windows_are_emitted_once_and_alike_for_any_split(spark, small_dir):
         assert sorted(r[0] for r in spark.read.text(f"{root}/lines").collect()) == sorted(f"COUNTRY-WINDOW> {r[4][1]}" for r in expected)
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_each_lost_contact_raises_one_alarm(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    events = spark.read.parquet(f"{path}/position_events.parquet")
+    expected = multiset(duck(path).sql(LOST_CONTACTS_SQL).fetchall())
+    assert expected
+    for n in (1, 5):
+        root = tempfile.mkdtemp(prefix="contacts-")
+        for _ in land(events, "ingest_s", f"{root}/in", quantiles(events, "ingest_s", n)):
+            lost_contact_stream(stream_of(spark, f"{root}/in", events.schema), f"{root}/out", f"{root}/ck")
+        assert multiset(spark.read.parquet(f"{root}/out").drop("batch").collect()) == expected
+
+
 def test_late_counts_equal_batch_for_any_split(spark, small_dir):
     events = spark.read.parquet(f"{small_dir}/position_events.parquet")
     expected = multiset(windows.late_event_counts(events).groupBy("window_start")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import dashboard as panels
 from contrail.operators.table import latest_versions, storage_rows
+from contrail.operators.traffic import resampled_tracks
 from contrail.schema import FLIGHTS_SCHEMA
 from tests.helpers import events_df
 
@@ -91,3 +92,11 @@ def test_approx_distinct_within_five_percent(spark, small_dir, odd_dir):
         est = dashboard.approx_distinct_countries(spark, folder).first()[0]
         exact = dashboard.distinct_countries(spark, folder).first()[0]
         assert abs(est - exact) <= 0.05 * exact
+
+
+def test_tracks_cross_the_date_line_the_shorter_way(spark):
+    rows = stored(spark, [dict(time_position=60, longitude=179.0, latitude=10.0), dict(time_position=180, longitude=-179.0, latitude=12.0),
+                          dict(time_position=190, longitude=float("nan"), latitude=12.0), dict(time_position=1980, longitude=5.0, latitude=5.0)])
+    found = resampled_tracks(rows).orderBy("minute_s").collect()
+    assert [(r.minute_s, r.longitude, r.latitude, r.gap_s) for r in found] == [
+        (60, 179.0, 10.0, 0), (120, 180.0, 11.0, 120), (180, -179.0, 12.0, 0), (1980, 5.0, 5.0, 0)]

@@ -30,6 +30,20 @@ def test_quarantine_keeps_offset_and_raw_value(spark, small_dir):
     assert {(r.offset, r.value) for r in topic.read_quarantine(spark, folder).collect()} == bad and bad
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_a_gap_in_the_store_is_repaired_once(spark, request, tmp_path, folder):
+    path = request.getfixturevalue(folder)
+    version = ["icao24", "time_position", "last_contact"]
+    stored = {tuple(r) for r in spark.read.parquet(f"{path}/flights.parquet").select(*version).collect()}
+    expected = {}
+    for r in table.storage_rows(python_events(spark, path)).orderBy("seq").collect():
+        if tuple(r[c] for c in version) not in stored:
+            expected[tuple(r[c] for c in version)] = r
+    repaired = topic.store_gap_repair(spark, path, str(tmp_path / "flights"))
+    assert multiset(repaired.collect()) == multiset(expected.values()) != []
+    assert topic.store_gap_repair(spark, path, str(tmp_path / "flights")).count() == 0
+
+
 def test_database_holds_the_appended_events(spark, small_dir):
     # The embedded database has no NaN and keeps NULL instead.
     expected = [tuple(None if v != v else v for v in row) for row in duck(small_dir).sql(events.FLIGHTS_DATABASE_APPEND_SQL).fetchall()]
