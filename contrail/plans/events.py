@@ -134,7 +134,8 @@ def flights_database_append(spark: SparkSession, data_dir: str, url: str | None
         url = f"jdbc:derby:memory:{name};create=true"
     rows = table.storage_rows(_events(spark, data_dir))
     jdbc.append_jdbc(rows, url, dbtable)
-    read = jdbc.read_jdbc(spark, url, dbtable)
+    times = rows.where("last_contact > 0").agg(F.min("last_contact"), F.max("last_contact")).first()
+    read = jdbc.read_jdbc(spark, url, dbtable, ranges=spark.sparkContext.defaultParallelism, between=tuple(times))
     return read.select(*[F.col(c.upper()).alias(c) if c.upper() in read.columns else F.col(c)
                          for c in rows.columns if c != "seq"])
 

@@ -47,7 +47,10 @@ def test_a_gap_in_the_store_is_repaired_once(spark, request, tmp_path, folder):
 def test_database_holds_the_appended_events(spark, small_dir):
     # The embedded database has no NaN and keeps NULL instead.
     expected = [tuple(None if v != v else v for v in row) for row in duck(small_dir).sql(events.FLIGHTS_DATABASE_APPEND_SQL).fetchall()]
-    assert multiset(events.flights_database_append(spark, small_dir).collect()) == multiset(expected)
+    rows = events.flights_database_append(spark, small_dir)
+    assert multiset(rows.collect()) == multiset(expected)
+    tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1  # ranges of time are read side by side
 
 
 def test_snapshots_are_published_by_poll_and_place(spark, small_dir):
