@@ -1,321 +1,251 @@
-"""Language-model scores from a probabilistic suffix tree.
+"""Language-model scores from a probabilistic suffix tree of words.
 
-The model predicts a text byte by byte: words in lower case with single spaces, then an
-end. It keeps contexts of up to ``DEPTH`` bytes, but a longer one only where what follows
-it differs enough from what follows its suffix. Each byte is predicted by the longest
-context kept; its distribution is smoothed with that of the next shorter one. The tree grows
-with the training texts: its frequent contexts go to every task, the many others are joined.
+The model predicts a text word by word, then its end. What it knows without context is how
+often each word occurs. A context of one or more words is kept only where what follows it
+differs enough from what follows its suffix. Each word is predicted by the longest context
+kept; the distribution of a context is smoothed with that of the next shorter one. The tree
+grows with the training texts: any sequence seen a few times can become part of it.
 
-For comparison, texts are also scored word by word by word frequency alone. The counts of
-the most frequent words go to every task; those of the many rare ones are joined.
+A text's score is a sum with one term for each word sequence in it, so scoring is a join of
+sequences with the tree. The most frequent ones go to every task instead.
+
+Words are runs of anything but ASCII white space, with A-Z in lower case. Sequences are known
+by 63-bit hashes. A null text is an empty one; repeated rows count, and are scored, each time.
+A task holds at most one whole text beyond its fixed buffers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.arrays import segment_sums, text_groups, word_hashes
-from contrail.llm.columns import saved
-from contrail.session import new_run_dir
+from contrail.llm.arrays import mixed, segment_sums, text_groups, word_hashes
+from contrail.llm.columns import packed
+
+CONTEXT_WORDS = 3
+_END = 1  # the key of a text's end
+_HELD = 2_000_000
+_PART = 1_000_000
+_MARKS = 1 << 26
+_HEAVY = 1e-4
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-DEPTH = 7  # with the byte that follows, a context fills 64 bits
-_SHORT = 5
-_MARKS = 67_108_859  # a prime
-_END = b"\n"
-_HELD = 4_000_000
 
+def _joined(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Key of the sequence that begins with one sequence and ends with another, each a word shorter."""
+    return (mixed(prefix.view(np.uint64) * _FACTOR + suffix.view(np.uint64)) >> np.uint64(1)).view(np.int64)
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """The tree's frequent contexts.
 
-    ``longer[node, symbol]`` is the node whose context has that symbol in front, 0 if none is
-    kept, or -1 if it is a rarer one; ``log10`` predicts the next symbol.
+def _sequences(texts: list[bytes], longest: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Keys of the sequences of 1 to ``longest`` words that end at each word, and where each text's words start.
 
-    ``symbol`` numbers the bytes that occur in training; all others are one symbol, and each
-    of them has the probability given for it.
+    Each text follows an end and is followed by one, which is the next text's start. The key
+    is 0 where a sequence would reach beyond its text.
     """
+    hashes, first = word_hashes(texts)
+    words = np.concatenate([[_END], np.insert((hashes >> np.uint64(1)).view(np.int64), first[1:], _END)])
+    keys = [words]
+    for length in range(2, longest + 1):
+        prefix, suffix = keys[-1][:-1], keys[-1][1:]
+        whole = (prefix != 0) & (suffix != 0)
+        if length == 3:
+            whole &= words[:-1] != _END
+        keys.append(np.concatenate([[0], np.where(whole, _joined(prefix, suffix), 0)]))
+    return keys, first + np.arange(len(first)) + 1
 
-    symbol: np.ndarray
-    longer: np.ndarray
-    log10: np.ndarray
 
+def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys & _MARKS - 1
+    return marks[at >> 6] >> (at & 63) & 1 > 0
 
-def _stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts as the model reads them, each after DEPTH ends, and where each one's predicted bytes start and end."""
-    texts = [b" ".join(t.lower().split()) for t in texts]
-    stops = np.cumsum([len(t) + DEPTH + 1 for t in texts])
-    starts = np.concatenate([[0], stops[:-1]]) + DEPTH
-    return np.frombuffer(b"".join(_END * DEPTH + t + _END for t in texts), dtype=np.uint8), starts, stops
 
+def _marks(keys: DataFrame) -> np.ndarray:
+    """Bits of a fixed number, set for all ``keys`` (key) and, by chance, for some others.
 
-def _tally(values: Iterator[np.ndarray], name: str) -> Iterator[pa.RecordBatch]:
-    """Distinct values with their counts, for some millions of values at a time."""
-    held, size = [], 0
+    They spare tasks most of the sequences that a table doesn't have; results don't depend on them.
+    """
+    at = F.col("key").bitwiseAND(_MARKS - 1)
+    rows = (keys.select(F.shiftright(at, 6).alias("at"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit"))
+            .groupBy("at").agg(F.bit_or("bit")).toArrow())
+    bits = np.zeros(_MARKS // 64, dtype=np.int64)
+    bits[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
+    return bits
 
-    def counted() -> pa.RecordBatch:
-        distinct, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], [name, "n"])
 
-    for some in values:
-        held.append(some)
-        size += len(some)
-        if size > _HELD:
-            yield counted()
-            held, size = [], 0
-    if held:
-        yield counted()
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """(key, n) for each distinct word and the end."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for group in text_groups(batch.column(0)):
+                held.append(_sequences(group, 1)[0][0][1:])
+                size += len(held[-1])
+                if size > _HELD:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(held), return_counts=True)], ["key", "n"])
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(held), return_counts=True)], ["key", "n"])
 
+    return packed(texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
 
-def _grams(batches: Iterator[pa.RecordBatch], length: int, kept: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Counts of every byte with the ``length`` bytes before it, the byte itself lowest.
 
-    With ``kept``, the bits of ``_marks``, grams are left out if their context of _SHORT bytes isn't marked.
-    """
-    def packed() -> Iterator[np.ndarray]:
-        for batch in batches:
-            for texts in text_groups(batch.column(0)):
-                data, starts, stops = _stream(texts)
-                grams = np.zeros(len(data) - DEPTH, dtype=np.int64)
-                for i in range(DEPTH - length, DEPTH + 1):
-                    grams = grams << 8 | data[i : i + len(grams)]
-                predicted = np.zeros(len(data) + 1, dtype=np.int8)
-                np.add.at(predicted, starts, 1)
-                np.add.at(predicted, stops, -1)
-                grams = grams[np.cumsum(predicted[:-1])[DEPTH:] > 0]
-                if kept is not None:
-                    mark = (grams >> 8 & (1 << 8 * _SHORT) - 1) % _MARKS
-                    grams = grams[kept[mark >> 6] >> (mark & 63) & 1 > 0]
-                yield grams
-
-    # Grams repeat so much that a second count over a task's first ones saves most rows.
-    distinct: dict[str, np.ndarray] = {}
-    for part in _tally(packed(), "gram"):
-        gram, n = part.column(0).to_numpy(), part.column(1).to_numpy()
-        if distinct:
-            gram, n = np.concatenate([distinct["gram"], gram]), np.concatenate([distinct["n"], n])
-            gram, at = np.unique(gram, return_inverse=True)
-            n = np.bincount(at, weights=n).astype(np.int64)
-        distinct = {"gram": gram, "n": n}
-        if len(gram) > _HELD:
-            yield pa.RecordBatch.from_pydict(distinct)
-            distinct = {}
-    if distinct:
-        yield pa.RecordBatch.from_pydict(distinct)
-
-
-def _marks(level: DataFrame) -> np.ndarray:
-    """One bit for each remainder of the level's contexts: of a fixed size, and set for all of them and few others."""
-    rows = (level.select((F.shiftrightunsigned("gram", 8) % _MARKS).alias("mark")).select(F.shiftright("mark", 6).alias("at"), F.expr("shiftleft(1L, cast(mark % 64 as int))").alias("bit"))
-            .groupBy("at").agg(F.bit_or("bit")).toArrow())
-    bits = np.zeros(_MARKS // 64 + 1, dtype=np.int64)
-    bits[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
-    return bits
+def _summed(prefix: np.ndarray, suffix: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs with their keys and the sum of their counts."""
+    key, at, where = np.unique(_joined(prefix, suffix), return_index=True, return_inverse=True)
+    return key, prefix[at], suffix[at], np.bincount(where, weights=n, minlength=len(key)).astype(np.int64)
 
 
-def fit_suffix_tree(texts: DataFrame, least_count: int = 20, least_gain: float = 15.0, prior: float = 5.0) -> DataFrame:
-    """The suffix tree of all ``texts`` (text), with a row for each byte seen after a context that is kept.
+def _longer(texts: DataFrame, shorter: DataFrame, length: int, least_count: int, total: int) -> DataFrame:
+    """(key, prefix, suffix, n) for each sequence of ``length`` words seen ``least_count`` times.
 
-    A context is kept if it is seen ``least_count`` times, its suffix is kept, and predicting
-    by it instead gains ``least_gain`` nats over the corpus; so the tree grows with the texts.
-    ``prior`` is the weight of the suffix's distribution. Returns ``depth`` (the context's
-    length), ``gram`` (context and byte), ``before`` (how often the context is seen),
-    ``above`` (the same of its suffix), ``p`` (the byte's probability) and ``unseen`` (log10
-    of the part of the suffix's probability that a byte never seen there has).
+    ``shorter`` has those of one word less: a sequence can't be seen more often than its parts.
+    Sequences travel in arrays, sorted by prefix, to parts of bounded size; those with a very
+    frequent prefix are spread over all parts.
     """
-    def counted(shortest: int, longest: int, kept: np.ndarray | None = None) -> list[DataFrame]:
-        counts = [_packed(texts.select("text").mapInArrow(lambda batches: _grams(batches, longest, kept), "gram long, n long")
-                              .groupBy("gram").agg(F.sum("n").alias("n")))]
-        for depth in range(longest - 1, shortest - 1, -1):
-            counts.append(saved(counts[-1].groupBy(_last(F.col("gram"), depth + 1).alias("gram")).agg(F.sum("n").alias("n"))))
-        return counts[::-1]
-
-    # A context has at most 256 successors, so these windows are small.
-    context = Window.partitionBy(F.shiftrightunsigned("gram", 8))
-    n, before, shorter = F.col("n"), F.col("before"), F.col("shorter")
-    levels: list[DataFrame] = []
-
-    def grow(level: DataFrame) -> None:
-        depth = len(levels)
-        level = level.withColumn("before", F.sum("n").over(context))
-        if depth:
-            suffix = levels[-1].select(F.col("gram").alias("suffix"), F.col("p").alias("shorter"), F.col("before").alias("above"))
-            level = (level.where(before >= least_count).withColumn("suffix", _last(F.col("gram"), depth)).join(suffix, "suffix")
-                     .withColumn("gain", F.sum(n * F.log(n / before / shorter)).over(context)).where(F.col("gain") >= least_gain))
-        else:
-            level = level.withColumn("shorter", F.lit(1 / 256)).withColumn("above", before)
-        levels.append(saved(level.select(F.lit(depth).alias("depth"), "gram", "before", "above", ((n + prior * shorter) / (before + prior)).alias("p"),
-                                         F.log10(prior / (before + prior)).alias("unseen"))))
-
-    for level in counted(0, _SHORT):
-        grow(level)
-    # Most long grams are rare; only those that can lengthen a kept context are counted.
-    for level in counted(_SHORT + 1, DEPTH, _marks(levels[-1])):
-        grow(level)
-    return reduce(DataFrame.union, levels)
-
-
-def _packed(frame: DataFrame) -> DataFrame:
-    """The frame's rows, computed once and kept as Parquet, which holds many numbers in far less space than a checkpoint."""
-    path = f"{new_run_dir(frame.sparkSession, 'packed')}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def _last(gram: Column, length: int) -> Column:
-    return gram.bitwiseAND((1 << 8 * length) - 1)
-
-
-def frequent_part(tree: DataFrame, share: float) -> tuple[SuffixTree, DataFrame]:
-    """The contexts before at least ``share`` of all bytes, at most DEPTH / share, and a table of the others.
-
-    The table has ``context`` (its length in the highest byte), ``unseen`` and ``seen``, the
-    log10 probability of each byte seen there.
-    """
-    least = share * (tree.where("depth = 0").agg(F.max("before")).first()[0] or 0)
-    context = F.shiftrightunsigned("gram", 8)
-    rows = tree.where(F.col("before") >= least).select("depth", "gram", F.log10("p"), "unseen").toArrow()
-    depths, grams, log10, unseen = (rows.column(i).to_numpy() for i in range(4))
-    rare = tree.where(F.col("before") < least)
-    edge = rare.where(F.col("above") >= least).select("depth", context.alias("context")).distinct().toArrow()
-    edge_depths, edges = (edge.column(i).to_numpy() for i in range(2))
-
-    used = np.unique(grams & 255)
-    columns = np.append(used, np.setdiff1d(np.arange(256), used)[:1])
-    symbol = np.full(256, len(columns) - 1)
-    symbol[columns] = np.arange(len(columns))
-    root = np.full((1, len(columns)), -np.log10(256))
-    longer, predicted, above, size = [], [], np.zeros(1, dtype=np.int64), 0
-    for depth in range(DEPTH + 1):
-        here = depths == depth
-        contexts, first, at = np.unique(grams[here] >> 8 & (1 << 56) - 1, return_index=True, return_inverse=True)
-        if depth:
-            def place(found: np.ndarray, depth: int = depth, above: np.ndarray = above) -> tuple[np.ndarray, np.ndarray]:
-                return np.searchsorted(above, found & (1 << 8 * (depth - 1)) - 1), symbol[found >> 8 * (depth - 1)]
-
-            suffix, front = place(contexts)
-            longer[-1][suffix, front] = size + np.arange(len(contexts))
-            longer[-1][place(edges[edge_depths == depth])] = -1
-            root = predicted[-1][suffix]
-        elif not len(contexts):
-            contexts = np.zeros(1, dtype=np.int64)
-        own = root + (unseen[here][first][:, None] if len(first) else 0)
-        own[at, symbol[grams[here] & 255]] = log10[here]
-        longer.append(np.zeros(own.shape, dtype=np.int32))
-        predicted.append(own)
-        above, size = contexts, size + len(contexts)
-    seen = F.map_from_entries(F.collect_list(F.struct(F.col("gram").bitwiseAND(255), F.log10("p"))))
-    table = rare.groupBy(_context(F.col("depth"), context).alias("context")).agg(F.first("unseen").alias("unseen"), seen.alias("seen"))
-    return SuffixTree(symbol, np.concatenate(longer), np.concatenate(predicted).astype(np.float32)), table
-
-
-def _context(depth: Column, last: Column) -> Column:
-    return F.shiftleft(depth.cast("long"), 56).bitwiseOR(last)
-
-
-def _scores(tree: SuffixTree, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Each text's score by the tree's frequent part, without the bytes that a rarer context predicts.
-
-    Those follow as grams, with the length of the first rarer context, what the frequent part
-    gives them, and the index of each text's first one.
+    marks = _marks(shorter)
+    heavy = np.sort(shorter.where(F.col("n") >= _HEAVY * total).select("key").toArrow().column(0).to_numpy())  # at most 1 / _HEAVY
+    parts = total // _PART + 1
+
+    def dealt(pairs: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        _, prefix, suffix, n = _summed(*(np.concatenate(x) for x in zip(*pairs)))
+        part = np.where(np.isin(prefix, heavy), prefix ^ suffix, prefix) % parts
+        order = np.lexsort((prefix, part))
+        number, start = np.unique(part[order], return_index=True)
+        ends = pa.array(np.append(start, len(order)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (prefix, suffix, n.astype(np.int32))]
+        whole = pa.RecordBatch.from_arrays([pa.array(number), *lists], ["part", "prefix", "suffix", "n"])
+        for at in range(0, len(number), 64):
+            yield whole.slice(at, 64)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for group in text_groups(batch.column(0)):
+                keys = _sequences(group, length)[0]
+                may = _marked(marks, keys[-2])
+                at = np.flatnonzero((keys[-1][1:] != 0) & may[:-1] & may[1:])
+                held.append((keys[-2][at], keys[-2][at + 1]))
+                size += len(at)
+                if size > _HELD:
+                    yield from dealt(held)
+                    held, size = [], 0
+        if size:
+            yield from dealt(held)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[batch.column(i).flatten().to_numpy() for i in (1, 2, 3)] for batch in batches if batch.num_rows]
+        if held:
+            key, prefix, suffix, n = _summed(*(np.concatenate(x) for x in zip(*held)))
+            often = n >= least_count
+            yield pa.RecordBatch.from_arrays([pa.array(x[often]) for x in (key, prefix, suffix, n)], ["key", "prefix", "suffix", "n"])
+
+    found = texts.select("text").mapInArrow(pairs, "part long, prefix array<long>, suffix array<long>, n array<int>")
+    return found.repartition(parts, "part").mapInArrow(add, "key long, prefix long, suffix long, n long")
+
+
+def fit_suffix_tree(texts: DataFrame, least_count: int = 5, least_gain: float = 5.0, smoothing: float = 0.1,
+                    discount: float = 0.75) -> tuple[DataFrame, int, float]:
+    """The suffix tree of all ``texts`` (text), their number of words and ends, and an unknown word's log10 probability.
+
+    Without context, a word's count is raised by ``smoothing``. A context is kept if
+    predicting by it instead of its suffix gains ``least_gain`` nats over the texts. It predicts
+    words seen ``least_count`` times after it by their counts, less ``discount``; all that
+    is left goes to its suffix's distribution.
+
+    The tree has a row for each word sequence that matters: ``key``, ``n`` (times seen),
+    ``known`` (1 for a single word), ``base`` (by how much its log10 probability exceeds an unknown
+    word's) and ``tree``: what a text's log10 probability gains wherever the sequence occurs, as a
+    context's last word predicted or as the context of what follows.
     """
-    raw, starts, stops = _stream(texts)
-    data, width = tree.symbol[raw], tree.longer.shape[1]
-    node = np.zeros(len(data) - DEPTH, dtype=np.int32)
-    alive = np.ones(len(node), dtype=bool)
-    rarer = np.zeros(len(node), dtype=np.int8)
-    longer = tree.longer.ravel()
-    for back in range(1, DEPTH + 1):
-        further = longer[node * width + data[DEPTH - back : len(data) - back]]
-        rarer[alive & (further < 0)] = back
-        alive &= further > 0
-        node = np.where(alive, further, node)
-    starts, stops = starts - DEPTH, stops - DEPTH
-    inside = np.zeros(len(node) + 1, dtype=np.int8)
-    np.add.at(inside, starts, 1)
-    np.add.at(inside, stops, -1)
-    rarer *= np.cumsum(inside[:-1]) > 0
-    value = tree.log10.ravel()[node * width + data[DEPTH:]]
-    at = np.flatnonzero(rarer)
-    grams = np.zeros(len(at), dtype=np.int64)
-    for i in range(DEPTH + 1):
-        grams = grams << 8 | raw[at + i]
-    return segment_sums(np.where(rarer, 0, value), starts, stops), grams, rarer[at], value[at], np.searchsorted(at, np.append(starts, len(node)))
-
-
-def _rarer_scores(found: DataFrame, table: DataFrame) -> DataFrame:
-    """(row, rarer_score): for each row of ``found``, what the contexts in ``table`` give the grams in its ``rarer``."""
-    at = found.select("row", F.explode("rarer").alias("at")).select("row", "at.*")
-    depths = F.explode(F.sequence(F.col("depth").cast("int"), F.lit(DEPTH)))
-    distinct = at.groupBy("gram").agg(F.first("depth").alias("depth"), F.first("given").alias("given")).select("gram", "given", depths.alias("depth"))
-    context = F.shiftrightunsigned("gram", 8).bitwiseAND(F.expr("shiftleft(1L, 8 * depth) - 1"))
-    step = F.struct("depth", F.element_at("seen", F.col("gram").bitwiseAND(255)).alias("seen"), "unseen")
-    # A byte never seen after a context has a part of what the next shorter one gives it.
-    log10 = F.aggregate(F.array_sort(F.collect_list(step)), F.first("given").cast("double"), lambda shorter, s: F.coalesce(s["seen"], shorter + s["unseen"]))
-    grams = distinct.withColumn("context", _context(F.col("depth"), context)).join(table, "context").groupBy("gram").agg(log10.alias("log10"))
-    return at.select("row", "gram").join(grams, "gram").groupBy("row").agg(F.sum("log10").alias("rarer_score"))
-
-
-def score_texts(docs: DataFrame, training: DataFrame, frequent_share: float = 1e-6, smoothing: float = 0.1,
-                context_share: float = 1e-6) -> DataFrame:
+    words = _word_counts(texts)
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    scale = total + smoothing * (distinct + 1)
+    unknown = float(np.log10(smoothing / scale))
+    n, p, q, before, left = (F.col(name) for name in ("n", "p", "q", "before", "left"))
+    level = words.where(n >= least_count).withColumn("p", (n + smoothing) / scale)
+    rows = [words.select("key", "n", F.lit(1).alias("known"), (F.log10((n + smoothing) / scale) - unknown).alias("base"), F.lit(0.0).alias("tree"))]
+
+    def part(frame: DataFrame, tree: Column) -> DataFrame:
+        return frame.select("key", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), tree.alias("tree"))
+
+    own = (n - discount) / before + left * q
+    for length in range(2, CONTEXT_WORDS + 2):
+        seen = packed(_longer(texts, level, length, least_count, total)
+                      .join(level.select(F.col("key").alias("suffix"), p.alias("q")), "suffix").select("key", "prefix", "n", "q"))
+        contexts = (seen.groupBy("prefix").agg(F.sum("n").alias("followed"), F.sum(n - discount).alias("sure"))
+                    .join(level.select(F.col("key").alias("prefix"), n.alias("before")), "prefix")
+                    .select("prefix", "before", (before - F.col("followed")).alias("others"), (1 - F.col("sure") / before).alias("left")))
+        gain = F.sum(n * F.log(own / q)) + F.first("others") * F.log(F.first("left"))
+        contexts = packed(seen.join(contexts, "prefix").groupBy("prefix").agg(F.first("before").alias("before"), F.first("left").alias("left"), gain.alias("gain"))
+                          .where(F.col("gain") >= least_gain).drop("gain"))
+        level = packed(seen.join(contexts, "prefix", "left").select(
+            "key", "n", F.coalesce(own, q).alias("p"), F.log10(own / q / left).alias("more")))
+        rows += [part(level.where("more is not null"), F.col("more")),
+                 part(contexts.select(F.col("prefix").alias("key"), before.alias("n"), "left"), F.log10("left"))]
+    tree = reduce(DataFrame.union, rows).groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "tree")))
+    return packed(tree), total, unknown
+
+
+def score_texts(docs: DataFrame, training: DataFrame, frequent_share: float = 1e-6, **model: float) -> DataFrame:
     """Scores for each row of ``docs`` (doc_id, text) by models of all texts in ``training`` (text).
 
     Returns doc_id, ``n_tokens`` (words and an end), ``n_known`` (those that occur in
-    training), ``train_tokens``, ``base_score`` (log10 probability by word frequency, each
-    count raised by ``smoothing``) and ``score`` (log10 probability by the suffix tree). A
-    null text is an empty one. Without training texts every byte is as likely as any other.
-    Words and contexts of at least ``frequent_share`` and ``context_share`` go to every task,
-    the others are joined; the scores don't depend on it.
+    training), ``train_tokens``, ``base_score`` (log10 probability by word frequency alone)
+    and ``score`` (log10 probability by the suffix tree). Without training texts every word is
+    unknown, with probability 1. Sequences of at least ``frequent_share`` of all words go to
+    every task, the others are joined; the scores don't depend on it. ``model`` is passed to
+    ``fit_suffix_tree``.
     """
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _tally((word_hashes(texts)[0] for batch in batches for texts in text_groups(batch.column(0))), "word")
-
-    tree, rarer_contexts = frequent_part(fit_suffix_tree(training), context_share)
-    counts = saved(training.select("text").mapInArrow(words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    ends = training.count()
-    n_words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total = n_words + ends
-    scale = total + smoothing * (distinct + (ends > 0) + 1)
-    frequent = counts.where(F.col("n") >= frequent_share * total).orderBy("word").toArrow()  # at most 1 / frequent_share
-    known, known_n = (frequent.column(i).to_numpy() for i in range(2))
-    base = np.log10((known_n + smoothing) / scale)
-    end = np.log10((ends + smoothing) / scale)
+    tree, total, unknown = fit_suffix_tree(training, **model)
+    frequent = F.col("n") >= frequent_share * total
+    rows = tree.where(frequent).orderBy("key").toArrow()  # at most 1 / frequent_share of each length
+    known = rows.column("key").to_numpy()
+    values = np.zeros((len(known) + 1, 3))
+    for i, name in enumerate(("known", "base", "tree")):
+        values[:-1, i] = rows.column(name).to_numpy()
+    rarer = tree.where(~frequent)
+    marks = _marks(rarer.where("known = 0 or tree != 0"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id")
             done = 0
             for texts in text_groups(batch.column("text")):
-                hashes, first = word_hashes(texts)
-                hashes = hashes.view(np.int64)
-                at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-                hit = known[at] == hashes if len(known) else np.zeros(len(hashes), dtype=bool)
-                value = np.where(hit, base[at], 0.0) if len(known) else np.zeros(len(hashes))
-                rare = np.concatenate([[0], np.cumsum(~hit)])[first]
-                score, *rarer, first_rarer = _scores(tree, texts)
-                rarer = pa.StructArray.from_arrays([pa.array(x) for x in rarer], ["gram", "depth", "given"])
-                yield pa.RecordBatch.from_arrays(
-                    [ids.slice(done, len(texts)).cast(pa.int64()), pa.array(np.diff(first) + 1), pa.array(segment_sums(hit, first[:-1], first[1:]).astype(np.int64)),
-                     pa.array(segment_sums(value, first[:-1], first[1:])), pa.array(score),
-                     pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(hashes[~hit])),
-                     pa.ListArray.from_arrays(pa.array(first_rarer.astype(np.int32)), rarer)],
-                    ["doc_id", "n_tokens", "n_frequent", "frequent_score", "frequent_contexts", "rare", "rarer"])
+                row, doc_id = (batch.column(name).slice(done, len(texts)).cast(pa.int64()) for name in ("row", "doc_id"))
                 done += len(texts)
-
-    schema = "doc_id long, n_tokens long, n_frequent long, frequent_score double, frequent_contexts double, rare array<long>, rarer array<struct<gram: long, depth: tinyint, given: float>>"
-    scored = _packed(docs.select("doc_id", "text").mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
-    n = F.coalesce("n", F.lit(0))
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.sum(F.log10((n + smoothing) / F.lit(float(scale)))).alias("rare_score"), F.sum((n > 0).cast("long")).alias("n_rare")))
-    return scored.drop("rare", "rarer").join(rare, "row", "left").join(_rarer_scores(scored, rarer_contexts), "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0)) + float(end)).alias("base_score"),
-        (F.col("frequent_contexts") + F.coalesce("rarer_score", F.lit(0.0))).alias("score"))
+                keys, starts = _sequences(texts, CONTEXT_WORDS + 1)
+                sums = np.zeros((len(texts), 3))
+                wanted, of = [], []
+                for length, key in enumerate(keys, 1):
+                    at = np.searchsorted(known, key)
+                    at[at == len(known)] = 0
+                    hit = known[at] == key if len(known) else np.zeros(len(key), dtype=bool)
+                    sums += segment_sums(values[np.where(hit, at, -1)], starts[:-1], starts[1:])
+                    open_ = ~hit & (key != 0)
+                    open_[0] = False
+                    if length > 1:
+                        open_ &= _marked(marks, key)
+                    open_ = np.flatnonzero(open_)
+                    wanted.append(key[open_])
+                    of.append(np.searchsorted(starts, open_, side="right") - 1)
+                row = row.to_numpy()
+                tokens = np.diff(starts)
+                yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(-1 - row), doc_id, pa.array(tokens), *(pa.array(x) for x in sums.T)], names)
+                wanted, of = np.concatenate(wanted), np.concatenate(of)
+                yield pa.RecordBatch.from_arrays([pa.array(row[of]), pa.array(wanted), *(pa.nulls(len(of), t) for t in types[2:])], names)
+
+    names = ["row", "key", "doc_id", "n_tokens", "n_known", "base_score", "tree_score"]
+    types = [pa.int64()] * 4 + [pa.float64()] * 3
+    # Each text's own row has a key that no sequence has, so one shuffle carries both.
+    scored = (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+              .mapInArrow(score, "row long, key long, doc_id long, n_tokens long, n_known double, base_score double, tree_score double"))
+    found = scored.join(rarer.drop("n"), "key", "left")
+    sums = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), *(
+        F.sum(F.coalesce(own, joined, F.lit(0.0))).alias(own) for own, joined in (("n_known", "known"), ("base_score", "base"), ("tree_score", "tree"))))
+    base = F.col("base_score") + F.col("n_tokens") * unknown
+    return sums.select("doc_id", "n_tokens", F.round("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                       base.alias("base_score"), (base + F.col("tree_score")).alias("score"))

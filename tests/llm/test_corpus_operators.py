@@ -172,33 +172,41 @@ def test_text_scores_equal_counted_words(spark):
 
 
 def test_suffix_tree_keeps_every_telling_context(spark):
-    # Each further letter before the digit tells more about it.
-    telling = " ".join("tuvwxyz"[-k:] + str(k) for k in range(1, 8))
-    texts = ["queue é quiz tuvwxyz1", "aquatic \x00 " * 3, *(prose(60) for _ in range(150)), *[telling + " é"] * 50]
-    training, prior, depth = texts[2:100] + texts[-49:], 5.0, 7
+    telling = "one two three four, two three five, six three seven "
+    texts = [None, "", "two three", "unheard three four, É", *(prose(60) for _ in range(150)), *[telling * 3 + prose(4)] * 20, *[telling.upper()] * 20]
+    training, least, gain, discount, smoothing = texts[1:2] * 6 + texts[3:100] + texts[-30:], 5, 5.0, 0.75, 0.1
+    streams = [[None, *(t or "").lower().split(), None] for t in texts]
     after = defaultdict(Counter)
-    streams = [b"\n" * depth + b" ".join(t.encode().lower().split()) + b"\n" for t in texts]
-    for s in (b"\n" * depth + b" ".join(t.encode().lower().split()) + b"\n" for t in training):
-        for i in range(depth, len(s)):
-            for k in range(depth + 1):
-                after[s[i - k:i]][s[i]] += 1
+    for t in training:
+        s = [None, *t.lower().split(), None]
+        for i in range(1, len(s)):
+            for k in range(min(i, 3) + 1):
+                after[tuple(s[i - k:i])][s[i]] += 1
+    total, distinct = after[()].total(), len(after[()])
+    kept = {}
+
+    def p(word, context):
+        if not context:
+            return (after[()][word] + smoothing) / (total + smoothing * (distinct + 1))
+        shorter = p(word, context[1:])
+        if context not in kept:
+            return shorter
+        seen, left = kept[context]
+        return (seen[word] - discount) / after[context].total() + left * shorter if word in seen else left * shorter
 
-    def smoothed(context, shorter):
-        n = after[context].total()
-        return [(after[context][x] + prior * shorter[x]) / (n + prior) for x in range(256)]
-
-    tree = {b"": smoothed(b"", [1 / 256] * 256)}
     for context in sorted(after, key=len)[1:]:
-        n, shorter = after[context].total(), tree.get(context[1:])
-        if shorter and n >= 20 and sum(m * math.log(m / n / shorter[x]) for x, m in after[context].items()) >= 15:
-            tree[context] = smoothed(context, shorter)
-    assert any(len(context) == depth for context in tree)
-    expected = [sum(math.log10(next(tree[s[i - k:i]] for k in range(depth, -1, -1) if all(s[i - j:i] in tree for j in range(k + 1)))[s[i]])
-                    for i in range(depth, len(s))) for s in streams]
+        n, seen = after[context].total(), {w: m for w, m in after[context].items() if m >= least}
+        if seen:
+            left = 1 - sum(m - discount for m in seen.values()) / n
+            gained = sum(m * math.log((m - discount) / n / p(w, context[1:]) + left) for w, m in seen.items())
+            if gained + (n - sum(seen.values())) * math.log(left) >= gain:
+                kept[context] = seen, left
+    assert {len(c) for c in kept} == {1, 2, 3}
+    expected = [sum(math.log10(p(s[i], tuple(s[max(i - 3, 0):i]))) for i in range(1, len(s))) for s in streams]
     docs, learned = table(spark, texts), table(spark, training)
-    for share in (0.0, 0.002, 0.05, 1.0):
-        found = {r.doc_id: r.score for r in score_texts(docs, learned, context_share=share).collect()}
-        assert [found[i] for i in range(len(texts))] == pytest.approx(expected, rel=1e-5)
+    for share in (0.0, 0.01, 2.0):
+        found = {r.doc_id: r.score for r in score_texts(docs, learned, frequent_share=share).collect()}
+        assert [found[i] for i in range(len(texts))] == pytest.approx(expected, rel=1e-9)
 
 
 def test_secrets_equal_a_scan_of_every_text(spark):
