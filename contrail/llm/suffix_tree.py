@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.arrays import mixed, segment_sums, text_groups, word_hashes
+from contrail.llm.arrays import mixed, text_groups, word_hashes
 from contrail.llm.columns import packed
 
 CONTEXT_WORDS = 3
@@ -104,10 +104,11 @@ def _longer(texts: DataFrame, shorter: DataFrame, length: int, least_count: int,
     """(key, prefix, suffix, n) for each sequence of ``length`` words seen ``least_count`` times.
 
     ``shorter`` has those of one word less: a sequence can't be seen more often than its parts.
+    Its context's suffix must be kept, which shows by ``more`` in the sequence's own suffix.
     Sequences travel in arrays, sorted by prefix, to parts of bounded size; those with a very
     frequent prefix are spread over all parts.
     """
-    marks = _marks(shorter)
+    begins, ends_with = _marks(shorter), _marks(shorter.where("more is not null"))
     heavy = np.sort(shorter.where(F.col("n") >= _HEAVY * total).select("key").toArrow().column(0).to_numpy())  # at most 1 / _HEAVY
     parts = total // _PART + 1
 
@@ -127,8 +128,9 @@ def _longer(texts: DataFrame, shorter: DataFrame, length: int, least_count: int,
         for batch in batches:
             for group in text_groups(batch.column(0)):
                 keys = _sequences(group, length)[0]
-                may = _marked(marks, keys[-2])
-                at = np.flatnonzero((keys[-1][1:] != 0) & may[:-1] & may[1:])
+                at = np.flatnonzero(keys[-1][1:])
+                at = at[_marked(ends_with, keys[-2][at + 1])]
+                at = at[_marked(begins, keys[-2][at])]
                 held.append((keys[-2][at], keys[-2][at + 1]))
                 size += len(at)
                 if size > _HELD:
@@ -152,8 +154,8 @@ def fit_suffix_tree(texts: DataFrame, least_count: int = 5, least_gain: float =
                     discount: float = 0.75) -> tuple[DataFrame, int, float]:
     """The suffix tree of all ``texts`` (text), their number of words and ends, and an unknown word's log10 probability.
 
-    Without context, a word's count is raised by ``smoothing``. A context is kept if
-    predicting by it instead of its suffix gains ``least_gain`` nats over the texts. It predicts
+    Without context, a word's count is raised by ``smoothing``. A context is kept if its
+    suffix is and predicting by it instead gains ``least_gain`` nats over the texts. It predicts
     words seen ``least_count`` times after it by their counts, less ``discount``; all that
     is left goes to its suffix's distribution.
 
@@ -167,7 +169,7 @@ def fit_suffix_tree(texts: DataFrame, least_count: int = 5, least_gain: float =
     scale = total + smoothing * (distinct + 1)
     unknown = float(np.log10(smoothing / scale))
     n, p, q, before, left = (F.col(name) for name in ("n", "p", "q", "before", "left"))
-    level = words.where(n >= least_count).withColumn("p", (n + smoothing) / scale)
+    level = words.where(n >= least_count).select("key", "n", ((n + smoothing) / scale).alias("p"), F.lit(0.0).alias("more"))
     rows = [words.select("key", "n", F.lit(1).alias("known"), (F.log10((n + smoothing) / scale) - unknown).alias("base"), F.lit(0.0).alias("tree"))]
 
     def part(frame: DataFrame, tree: Column) -> DataFrame:
@@ -176,7 +178,7 @@ def fit_suffix_tree(texts: DataFrame, least_count: int = 5, least_gain: float =
     own = (n - discount) / before + left * q
     for length in range(2, CONTEXT_WORDS + 2):
         seen = packed(_longer(texts, level, length, least_count, total)
-                      .join(level.select(F.col("key").alias("suffix"), p.alias("q")), "suffix").select("key", "prefix", "n", "q"))
+                      .join(level.where("more is not null").select(F.col("key").alias("suffix"), p.alias("q")), "suffix").select("key", "prefix", "n", "q"))
         contexts = (seen.groupBy("prefix").agg(F.sum("n").alias("followed"), F.sum(n - discount).alias("sure"))
                     .join(level.select(F.col("key").alias("prefix"), n.alias("before")), "prefix")
                     .select("prefix", "before", (before - F.col("followed")).alias("others"), (1 - F.col("sure") / before).alias("left")))
@@ -204,8 +206,8 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_share: float = 1e
     tree, total, unknown = fit_suffix_tree(training, **model)
     frequent = F.col("n") >= frequent_share * total
     rows = tree.where(frequent).orderBy("key").toArrow()  # at most 1 / frequent_share of each length
-    known = rows.column("key").to_numpy()
-    values = np.zeros((len(known) + 1, 3))
+    known = np.append(rows.column("key").to_numpy(), -1)
+    values = np.zeros((len(known), 3))
     for i, name in enumerate(("known", "base", "tree")):
         values[:-1, i] = rows.column(name).to_numpy()
     rarer = tree.where(~frequent)
@@ -220,18 +222,19 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_share: float = 1e
                 keys, starts = _sequences(texts, CONTEXT_WORDS + 1)
                 sums = np.zeros((len(texts), 3))
                 wanted, of = [], []
+                place = np.arange(1, len(keys[0]))
                 for length, key in enumerate(keys, 1):
-                    at = np.searchsorted(known, key)
-                    at[at == len(known)] = 0
-                    hit = known[at] == key if len(known) else np.zeros(len(key), dtype=bool)
-                    sums += segment_sums(values[np.where(hit, at, -1)], starts[:-1], starts[1:])
-                    open_ = ~hit & (key != 0)
-                    open_[0] = False
-                    if length > 1:
-                        open_ &= _marked(marks, key)
-                    open_ = np.flatnonzero(open_)
-                    wanted.append(key[open_])
-                    of.append(np.searchsorted(starts, open_, side="right") - 1)
+                    # The tree has no sequence without its suffix.
+                    place = place[key[place] != 0]
+                    at = np.searchsorted(known[:-1], key[place])
+                    hit = known[at] == key[place]
+                    text = np.searchsorted(starts, place, side="right") - 1
+                    for i in range(3):
+                        sums[:, i] += np.bincount(text[hit], weights=values[at[hit], i], minlength=len(texts))
+                    rare = ~hit if length == 1 else ~hit & _marked(marks, key[place])
+                    wanted.append(key[place[rare]])
+                    of.append(text[rare])
+                    place = place[hit | rare]
                 row = row.to_numpy()
                 tokens = np.diff(starts)
                 yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(-1 - row), doc_id, pa.array(tokens), *(pa.array(x) for x in sums.T)], names)

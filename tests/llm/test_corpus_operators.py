@@ -196,7 +196,7 @@ def test_suffix_tree_keeps_every_telling_context(spark):
 
     for context in sorted(after, key=len)[1:]:
         n, seen = after[context].total(), {w: m for w, m in after[context].items() if m >= least}
-        if seen:
+        if seen and (len(context) == 1 or context[1:] in kept):
             left = 1 - sum(m - discount for m in seen.values()) / n
             gained = sum(m * math.log((m - discount) / n / p(w, context[1:]) + left) for w, m in seen.items())
             if gained + (n - sum(seen.values())) * math.log(left) >= gain:
