@@ -92,15 +92,15 @@ def _typed_slot(state: Column, i: int, dtype: T.DataType) -> Column:
     return slot.try_cast(dtype)
 
 
-def flatten_states(states: DataFrame) -> DataFrame:
+def flatten_states(states: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Name and type slots 0-11 of each state vector; shorter vectors are left out.
 
     A JSON null or a slot whose text is not a value of its type gives NULL; text is
-    never trimmed. ``rejected_states`` returns the vectors left out.
+    never trimmed. ``rejected_states`` returns the vectors left out. Columns named in ``keep`` stay.
     """
     typed = [_typed_slot(F.col("state"), i, t).alias(n) for i, (n, t) in enumerate(EVENT_FIELDS)]
     return (states.where(~short_state())
-            .select("poll_id", "ingest_s", "pos", *typed))
+            .select("poll_id", "ingest_s", "pos", *keep, *typed))
 
 
 def rejected_states(states: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that turn the stored flights table into a flight log, a traffic density map and even tracks.
+"""Jobs that turn the stored flights table into a flight log, a traffic density map, even tracks and a separation report.
 
 ``*_SQL`` constants state the same results in plain SQL over a table named ``flights``, as a
 cross-check.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import traffic
+from contrail.operators import separation, traffic
 from contrail.operators.table import converged_flights
 from contrail.plans.dashboard import LATEST_FLIGHTS_SQL
 from contrail.session import read_table
@@ -26,6 +26,10 @@ def resampled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.resampled_tracks(converged_flights(read_table(spark, data_dir, "flights")))
 
 
+def closest_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return separation.closest_approaches(converged_flights(read_table(spark, data_dir, "flights")))
+
+
 _ON_THE_MAP = "longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90"
 FLIGHT_LOG_SQL = f"""
 WITH marked AS (
@@ -78,3 +82,17 @@ UNION ALL
 SELECT icao24, m, CASE WHEN x > 180 THEN x - 360 WHEN x < -180 THEN x + 360 ELSE x END,
        lat + (lat2 - lat) * f, alt + (alt2 - alt) * f, t2 - t FROM turned
 """
+CLOSEST_APPROACHES_SQL = f"""
+WITH airborne AS (
+  SELECT icao24, time_position AS t, baro_altitude AS alt, radians(longitude) AS lon, radians(latitude) AS lat
+  FROM ({LATEST_FLIGHTS_SQL})
+  WHERE NOT on_ground AND time_position <> 0 AND {_ON_THE_MAP} AND NOT isnan(baro_altitude)),
+meetings AS (
+  SELECT a.icao24, b.icao24 AS other_icao24, a.t AS at_s,
+         2 * 6371 * asin(sqrt(least(1, pow(sin((b.lat - a.lat) / 2), 2)
+             + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)))) AS distance_km
+  FROM airborne a JOIN airborne b
+    ON a.icao24 <> b.icao24 AND b.t BETWEEN a.t - 5 AND a.t + 5 AND abs(a.alt - b.alt) < 300)
+SELECT * FROM meetings
+QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY distance_km, at_s, other_icao24) = 1
+"""

@@ -88,6 +88,10 @@ DASHBOARD_REFRESH_S = 10
 FLIGHT_GAP_S = 1800           # time without a position that ends a flight
 DENSITY_HOUR_S = 3600         # time step of the traffic density map
 SILENCE_S = 1800              # silence after which a contact has ended
+EMERGENCY_CODES = ("7500", "7600", "7700")  # hijacking, radio failure, general emergency
+EMERGENCY_QUIET_S = 1800      # time without a code after which it is a new emergency
+MEETING_S = 5                 # greatest time between two positions that count as simultaneous
+MEETING_LEVEL_M = 300.0       # altitude difference from which aircraft are on different levels
 TRACK_STEP_S = 60             # time step of resampled tracks
 EARTH_RADIUS_KM = 6371.0
 # Producer delivery settings and the database sink's flush policy.

@@ -42,6 +42,7 @@ CASES = {
     "reported_rate_audit": (events.reported_rate_audit, events.REPORTED_RATE_AUDIT_SQL),
     "flight_log": (traffic.flight_log, traffic.FLIGHT_LOG_SQL),
     "resampled_tracks": (traffic.resampled_tracks, traffic.RESAMPLED_TRACKS_SQL),
+    "closest_approaches": (traffic.closest_approaches, traffic.CLOSEST_APPROACHES_SQL),
     "traffic_density": (traffic.traffic_density, traffic.TRAFFIC_DENSITY_SQL),
 }
 

@@ -3,6 +3,7 @@
 Each landing starts its stream anew, so every split is also a series of restarts.
 """
 
+import json
 import os
 import tempfile
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from contrail.operators import alerts, decode, table, windows
 from contrail.operators import dashboard as panels
 from contrail.operators.contacts import LOST_CONTACTS_SQL
-from contrail.schema import RECORD_SCHEMA
+from contrail.schema import RECORD_SCHEMA, SNAPSHOT_SCHEMA
 from contrail.sources import jdbc
 from contrail.sources.topic import Topic
 from contrail.streaming import lateness
@@ -23,6 +24,7 @@ from contrail.streaming.contacts import lost_contact_stream
 from contrail.streaming.dashboard import refresh_dashboard
 from contrail.streaming.event_log import logged_events, quarantined_records
 from contrail.streaming.pipeline import PipelineOutputs, run_pipeline
+from contrail.streaming.squawks import emergency_stream
 from contrail.streaming.windows import window_stream
 from tests.helpers import events_df, multiset, python_events
 from tests.test_oracle import duck
@@ -142,11 +144,47 @@ def test_database_gets_every_good_record_and_keeps_its_own(spark, small_dir):
     for _ in land(records, "offset", f"{root}/in", quantiles(records, "offset", 2)):
         src = spark.readStream.schema(RECORD_SCHEMA).parquet(f"{root}/in")
         branches.database_stream(src, url, "flights", f"{root}/bad", f"{root}/ck", trigger=None)
+    # As after a crash between the last write and Spark's note of it.
+    last = max(int(n) for n in os.listdir(f"{root}/ck/commits") if n.isdigit())
+    for note in (f"{last}", f".{last}.crc"):
+        os.remove(f"{root}/ck/commits/{note}")
+    branches.database_stream(stream_of(spark, f"{root}/in", RECORD_SCHEMA), url, "flights", f"{root}/bad", f"{root}/ck", trigger=None)
     got = jdbc.read_jdbc(spark, url).select(*stored.columns)
     assert multiset(got.collect()) == multiset(stored.collect() + before)
     assert spark.read.parquet(f"{root}/bad").count() == decode.bad_records(decoded).count()
 
 
+def test_a_failed_part_leaves_no_row_and_a_repeated_one_adds_none(spark):
+    url = f"jdbc:derby:memory:{os.path.basename(tempfile.mkdtemp(prefix='parts')).replace('-', '_')};create=true"
+    rows = table.storage_rows(events_df(spark, [{"icao24": str(i)} for i in range(40)])).repartition(4)
+    broken = rows.withColumn("icao24", F.when(F.col("icao24") == "39", F.raise_error(F.lit("lost"))).otherwise(F.col("icao24")))
+    with pytest.raises(RuntimeError):
+        jdbc.append_part(broken, url, "first", retries=1, backoff_s=0)
+    assert jdbc.read_jdbc(spark, url).count() == 0
+    for part in ("first", "first", "second"):
+        jdbc.append_part(rows, url, part)
+    assert {r["count"] for r in jdbc.read_jdbc(spark, url).withColumn("icao24", F.col("icao24").cast("string")).groupBy("icao24").count().collect()} == {2}
+
+
+def test_each_emergency_raises_one_alarm_for_any_split(spark):
+    # Made-up responses: aircraft a and b transmit emergency codes on and off.
+    def state(icao24, squawk, n=17):
+        return ([icao24, "CALL ", "Nowhere", 1, 1, 2.5, 3.5, 100, False, 1, 1, 1, None, None, squawk, False, 0])[:n]
+
+    landed = [[state("a", "7700"), state("b", "1200")], None, [state("a", "7700"), state("a", "7700"), state(None, "7500")],
+              [state("a", "7600"), state("b", "7500", 14)], [state("b", "7500")], [], [state("a", "7700"), state("b", "7500")]]
+    times = [1000, 1010, 2799, 2800, 2801, 4000, 4599]
+    bodies = ["{broken" if s is None else json.dumps({"time": t, "states": s}) for t, s in zip(times, landed)]
+    snapshots = spark.createDataFrame([(i, t, 200, b) for i, (t, b) in enumerate(zip(times, bodies))], SNAPSHOT_SCHEMA)
+    expected = [(0, 1000, "a", "7700"), (3, 2800, "a", "7600"), (4, 2801, "b", "7500"), (6, 4599, "a", "7700")]
+    for cuts in ([], [1005, 2800, 4500]):
+        root = tempfile.mkdtemp(prefix="emergencies-")
+        for _ in land(snapshots, "ingest_s", f"{root}/in", cuts):
+            emergency_stream(stream_of(spark, f"{root}/in", SNAPSHOT_SCHEMA), f"{root}/out", f"{root}/ck")
+        got = spark.read.parquet(f"{root}/out").drop("batch")
+        assert multiset(got.collect()) == multiset([(*e, "CALL ", 2.5, 3.5, 100.0) for e in expected])
+
+
 def test_upsert_converges_and_ignores_replays(spark, odd_dir):
     events = spark.read.parquet(f"{odd_dir}/position_events.parquet")
     expected = multiset(table.events_latest_flights(events).collect())

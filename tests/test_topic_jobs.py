@@ -5,10 +5,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators import alerts, table, windows
+from contrail.operators import alerts, decode, table, windows
 from contrail.plans import events, snapshots, topic
 from contrail.sources.topic import Topic, in_publishing_order, kafka_reader_options
-from tests.helpers import multiset, python_events
+from tests.helpers import multiset, python_events, strict_python_decode
 from tests.test_oracle import duck
 
 
@@ -44,6 +44,56 @@ def test_a_gap_in_the_store_is_repaired_once(spark, request, tmp_path, folder):
     assert topic.store_gap_repair(spark, path, str(tmp_path / "flights")).count() == 0
 
 
+def plainly_mended(raw: bytes) -> bytes:
+    """The record with numbers for numeric text and null for NaN and infinities, by Python's parser."""
+    numeric = {"time_position", "last_contact", "longitude", "latitude", "baro_altitude", "velocity", "true_track", "vertical_rate"}
+    try:
+        found = json.loads(raw, parse_constant=lambda _: None)
+    except ValueError:
+        return raw
+    for name in numeric & set(found if isinstance(found, dict) else ()):
+        if isinstance(found[name], str) and found[name] == found[name].strip():
+            try:
+                found[name] = json.loads(found[name], parse_constant=lambda _: found[name])
+            except ValueError:
+                pass
+    return json.dumps(found).encode()
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_quarantined_records_are_repaired_or_kept(spark, request, tmp_path, folder):
+    path = request.getfixturevalue(folder)
+    defaults = {"origin_country": "", "time_position": 0, "last_contact": 0, "on_ground": False}
+    expected = []
+    for r in spark.read.parquet(f"{path}/position_records.parquet").collect():
+        if strict_python_decode(bytes(r.value or b"")) is None:
+            fields = strict_python_decode(plainly_mended(bytes(r.value or b"")))
+            stored = [defaults.get(c) if v is None else v for c, v in zip(table.EVENT_COLUMNS, fields or [])]
+            expected.append((r.offset, fields is not None, *(stored or [None] * 12)))
+    got = topic.quarantine_replay(spark, path, str(tmp_path / "flights"))
+    assert multiset(got.collect()) == multiset(expected)
+    assert spark.read.parquet(str(tmp_path / "flights")).count() == sum(r[1] for r in expected) > 0
+
+
+def test_only_what_has_one_meaning_is_repaired(spark):
+    # Made-up records, damaged on purpose.
+    cases = {
+        '{"icao24":"a","velocity":NaN,"latitude":-Infinity}': (None, None),
+        '{"icao24":"a","velocity":"1.5e1","latitude":"-0.5"}': (15.0, -0.5),
+        '{"icao24":"a","callsign":"x \\"velocity\\":\\"1\\", NaN","velocity":NaN}': (None, None),
+        '{"icao24":"a","velocity":" 1"}': "bad",
+        '{"icao24":"a","velocity":"01"}': "bad",
+        '{"icao24":"a","velocity":-NaN}': "bad",
+        '{"icao24":"a","last_contact":"1.5","velocity":NaN}': "bad",
+        '{"velocity":NaN}': "bad",
+        '{"icao24":"a","velocity":NaN': "bad",
+        "": "bad",
+    }
+    bad = spark.createDataFrame([(0, i, text) for i, text in enumerate(cases)], "partition int, offset bigint, value string")
+    got = {r.raw_value: "bad" if r.error else (r.velocity, r.latitude) for r in decode.retry_bad_records(bad).collect()}
+    assert got == cases
+
+
 def test_database_holds_the_appended_events(spark, small_dir):
     # The embedded database has no NaN and keeps NULL instead.
     expected = [tuple(None if v != v else v for v in row) for row in duck(small_dir).sql(events.FLIGHTS_DATABASE_APPEND_SQL).fetchall()]
