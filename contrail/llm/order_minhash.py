@@ -4,7 +4,7 @@ A document's k-mers are runs of two words, each numbered by its occurrence in th
 repetition counts. The k-mers with the least hashes are chosen and put back in text order;
 hashes of neighbours make up the signature. Moving text around changes which chosen k-mers
 are neighbours, so unlike plain MinHash the signature tells texts with the same words in
-another order apart.
+another order apart. Scripts that write no spaces between words count each character as one.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 _PLACE_BITS = 30
 _PLACE = (1 << _PLACE_BITS) - 1
 _SHORT_BITS = 63 - _PLACE_BITS
+# Chinese, Japanese, Thai, Lao, Burmese and Khmer.
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}])"
 
 
 def _packed(kmer: Column, place: Column) -> Column:
@@ -26,10 +28,13 @@ def with_signature(frame: DataFrame, text: str, signature: str, chosen: int = 64
     """``frame`` with ``signature`` (array<int>) for the string column ``text``.
 
     At most ``chosen`` k-mers are chosen. The last word of a text is a k-mer by itself. A
-    null text, or one without words, has an empty signature.
+    null text, or one without words, has an empty signature. A column that is already named
+    ``signature`` is replaced; all others stay.
     """
-    col, runs = F.col(signature), f"{signature}_runs"
-    words = F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    col, runs = F.col(signature), max([signature, *frame.columns], key=len) + "_runs"
+    whole = F.coalesce(F.col(text), F.lit(""))
+    spaced = F.when(F.octet_length(whole) == F.char_length(whole), whole).otherwise(F.regexp_replace(whole, _UNSPACED, " $1 "))
+    words = F.array_remove(F.split(spaced, r"[\x20\x09-\x0D]+"), "")
     frame = frame.withColumn(signature, F.transform(words, lambda word: F.xxhash64(word)))
     kmers = F.zip_with(col, F.slice(col, 2, F.size(col)), lambda a, b: F.xxhash64(a, b))
     frame = frame.withColumn(signature, F.sort_array(F.transform(kmers, lambda kmer, i: _packed(kmer, i.cast("long")))))

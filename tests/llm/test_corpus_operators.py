@@ -234,6 +234,19 @@ def test_fingerprints_follow_the_order_of_a_text(spark):
     assert same == empty == 1 and 0.3 < edited < 1 and shuffled < 0.1 and repeated < 1
 
 
+def test_fingerprints_of_text_without_spaces_follow_its_characters(spark):
+    # Made-up text: random characters of each script.
+    for first, last in ((0x4E00, 0x4FFF), (0x0E01, 0x0E2E), (0x3041, 0x3090)):
+        text = [chr(rng.randint(first, last)) for _ in range(300)]
+        end = [chr(rng.randint(first, last)) for _ in range(60)]
+        rows = [("".join(text), "".join(text[:240] + end), "kept"), ("".join(text), "".join(rng.sample(text, 300)), "kept")]
+        frame = spark.createDataFrame(rows, "a string, b string, x_runs string")
+        signed = with_signature(with_signature(frame, "a", "x"), "b", "y")
+        assert signed.columns == ["a", "b", "x_runs", "x", "y"]
+        edited, shuffled = signed.select(likeness(F.col("x"), F.col("y")), "x_runs").collect()
+        assert 0.3 < edited[0] < 1 and shuffled[0] < 0.1 and edited[1] == "kept"
+
+
 def test_archives_come_back_whole(spark, tmp_path):
     texts = [None, "", "short", "short", "long é " * 300, "long é " * 300, *(f"<p>{prose(80)}</p>" for _ in range(60))]
     pages = spark.createDataFrame([(i, f"http://example.com/{i}", t) for i, t in enumerate(texts)], "page_id long, url string, html string")
