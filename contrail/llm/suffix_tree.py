@@ -29,7 +29,8 @@ from contrail.llm.columns import packed
 
 CONTEXT_WORDS = 3
 _END = 1  # the key of a text's end
-_HELD = 2_000_000
+_HELD = 1_000_000
+_FREQUENT = 1_500_000
 _PART = 1_000_000
 _MARKS = 1 << 26
 _HEAVY = 1e-4
@@ -96,8 +97,37 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 def _summed(prefix: np.ndarray, suffix: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs with their keys and the sum of their counts."""
-    key, at, where = np.unique(_joined(prefix, suffix), return_index=True, return_inverse=True)
-    return key, prefix[at], suffix[at], np.bincount(where, weights=n, minlength=len(key)).astype(np.int64)
+    key = _joined(prefix, suffix)
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    at = order[first]
+    return key[first], prefix[at], suffix[at], np.diff(first, append=len(key)) if n is None else np.add.reduceat(n[order], first)
+
+
+def _joined_up(held: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    """The arrays of all entries end to end; ``held`` is emptied, so that no row stays in memory twice."""
+    columns = [np.concatenate(x) for x in zip(*held)]
+    held.clear()
+    return columns
+
+
+def _small(prefix: np.ndarray, suffix: np.ndarray, n: np.ndarray) -> tuple[int, int, bytes]:
+    """Pairs sorted by prefix, their number and that of all numbers written, in few bytes.
+
+    Prefixes are written as steps, suffixes as places in a sorted list. Bytes of the same rank
+    stand together, so the many that are zero take no space.
+    """
+    words, place = np.unique(suffix, return_inverse=True)
+    numbers = np.concatenate([np.diff(prefix, prepend=0), place, n, np.diff(words, prepend=0)])
+    return len(n), len(numbers), pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _restored(pairs: int, numbers: int, packed_pairs: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``_small`` was given."""
+    ranks = np.frombuffer(pa.decompress(packed_pairs, decompressed_size=numbers * 8, codec="zstd"), dtype=np.uint8)
+    steps, place, n, words = np.split(ranks.reshape(8, -1).T.copy().view(np.int64)[:, 0], [pairs, 2 * pairs, 3 * pairs])
+    return np.cumsum(steps), np.cumsum(words)[place], n
 
 
 def _longer(texts: DataFrame, shorter: DataFrame, length: int, least_count: int, total: int) -> DataFrame:
@@ -105,23 +135,21 @@ def _longer(texts: DataFrame, shorter: DataFrame, length: int, least_count: int,
 
     ``shorter`` has those of one word less: a sequence can't be seen more often than its parts.
     Its context's suffix must be kept, which shows by ``more`` in the sequence's own suffix.
-    Sequences travel in arrays, sorted by prefix, to parts of bounded size; those with a very
-    frequent prefix are spread over all parts.
+    Sequences travel packed together, sorted by prefix, to parts of bounded size; those with a
+    very frequent prefix are spread over all parts.
     """
     begins, ends_with = _marks(shorter), _marks(shorter.where("more is not null"))
     heavy = np.sort(shorter.where(F.col("n") >= _HEAVY * total).select("key").toArrow().column(0).to_numpy())  # at most 1 / _HEAVY
     parts = total // _PART + 1
 
     def dealt(pairs: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        _, prefix, suffix, n = _summed(*(np.concatenate(x) for x in zip(*pairs)))
+        _, prefix, suffix, n = _summed(*_joined_up(pairs))
         part = np.where(np.isin(prefix, heavy), prefix ^ suffix, prefix) % parts
         order = np.lexsort((prefix, part))
         number, start = np.unique(part[order], return_index=True)
-        ends = pa.array(np.append(start, len(order)).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (prefix, suffix, n.astype(np.int32))]
-        whole = pa.RecordBatch.from_arrays([pa.array(number), *lists], ["part", "prefix", "suffix", "n"])
         for at in range(0, len(number), 64):
-            yield whole.slice(at, 64)
+            rows = [_small(prefix[i], suffix[i], n[i]) for i in np.split(order, start[1:])[at:at + 64]]
+            yield pa.RecordBatch.from_arrays([pa.array(number[at:at + 64]), *(pa.array(x) for x in zip(*rows))], ["part", "pairs", "numbers", "packed"])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -135,18 +163,18 @@ def _longer(texts: DataFrame, shorter: DataFrame, length: int, least_count: int,
                 size += len(at)
                 if size > _HELD:
                     yield from dealt(held)
-                    held, size = [], 0
+                    size = 0
         if size:
             yield from dealt(held)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [[batch.column(i).flatten().to_numpy() for i in (1, 2, 3)] for batch in batches if batch.num_rows]
+        held = [_restored(*row) for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)))]
         if held:
-            key, prefix, suffix, n = _summed(*(np.concatenate(x) for x in zip(*held)))
+            key, prefix, suffix, n = _summed(*_joined_up(held))
             often = n >= least_count
             yield pa.RecordBatch.from_arrays([pa.array(x[often]) for x in (key, prefix, suffix, n)], ["key", "prefix", "suffix", "n"])
 
-    found = texts.select("text").mapInArrow(pairs, "part long, prefix array<long>, suffix array<long>, n array<int>")
+    found = texts.select("text").mapInArrow(pairs, "part long, pairs long, numbers long, packed binary")
     return found.repartition(parts, "part").mapInArrow(add, "key long, prefix long, suffix long, n long")
 
 
@@ -160,9 +188,9 @@ def fit_suffix_tree(texts: DataFrame, least_count: int = 5, least_gain: float =
     is left goes to its suffix's distribution.
 
     The tree has a row for each word sequence that matters: ``key``, ``n`` (times seen),
-    ``known`` (1 for a single word), ``base`` (by how much its log10 probability exceeds an unknown
-    word's) and ``tree``: what a text's log10 probability gains wherever the sequence occurs, as a
-    context's last word predicted or as the context of what follows.
+    ``base`` (by how much a single word's log10 probability exceeds an unknown word's; 0 for
+    longer sequences) and ``tree``: what a text's log10 probability gains wherever the sequence
+    occurs, as a context's last word predicted or as the context of what follows.
     """
     words = _word_counts(texts)
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -170,10 +198,10 @@ def fit_suffix_tree(texts: DataFrame, least_count: int = 5, least_gain: float =
     unknown = float(np.log10(smoothing / scale))
     n, p, q, before, left = (F.col(name) for name in ("n", "p", "q", "before", "left"))
     level = words.where(n >= least_count).select("key", "n", ((n + smoothing) / scale).alias("p"), F.lit(0.0).alias("more"))
-    rows = [words.select("key", "n", F.lit(1).alias("known"), (F.log10((n + smoothing) / scale) - unknown).alias("base"), F.lit(0.0).alias("tree"))]
+    rows = [words.select("key", "n", F.lit(True).alias("word"), F.lit(0.0).alias("tree"))]
 
     def part(frame: DataFrame, tree: Column) -> DataFrame:
-        return frame.select("key", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), tree.alias("tree"))
+        return frame.select("key", "n", F.lit(False).alias("word"), tree.alias("tree"))
 
     own = (n - discount) / before + left * q
     for length in range(2, CONTEXT_WORDS + 2):
@@ -189,29 +217,40 @@ def fit_suffix_tree(texts: DataFrame, least_count: int = 5, least_gain: float =
             "key", "n", F.coalesce(own, q).alias("p"), F.log10(own / q / left).alias("more")))
         rows += [part(level.where("more is not null"), F.col("more")),
                  part(contexts.select(F.col("prefix").alias("key"), before.alias("n"), "left"), F.log10("left"))]
-    tree = reduce(DataFrame.union, rows).groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "tree")))
-    return packed(tree), total, unknown
+    tree = reduce(DataFrame.union, rows).groupBy("key").agg(F.max("n").alias("n"), F.max("word").alias("word"), F.sum("tree").alias("tree"))
+    base = F.when(F.col("word"), F.log10((n + smoothing) / scale) - unknown).otherwise(0.0)
+    return packed(tree.select("key", "n", base.alias("base"), "tree")), total, unknown
+
+
+def _least_frequent(tree: DataFrame, least: float) -> float:
+    """How often a sequence must be seen, ``least`` times or more, for at most ``_FREQUENT`` to be seen so often."""
+    held = 0
+    for digits, count in tree.where(F.col("n") >= least).groupBy(F.length(F.bin("n")).alias("digits")).count().orderBy(F.desc("digits")).collect():
+        held += count
+        if held > _FREQUENT:
+            return max(least, 2.0 ** digits)
+    return least
 
 
-def score_texts(docs: DataFrame, training: DataFrame, frequent_share: float = 1e-6, **model: float) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, frequent_share: float = 1e-7, **model: float) -> DataFrame:
     """Scores for each row of ``docs`` (doc_id, text) by models of all texts in ``training`` (text).
 
     Returns doc_id, ``n_tokens`` (words and an end), ``n_known`` (those that occur in
     training), ``train_tokens``, ``base_score`` (log10 probability by word frequency alone)
     and ``score`` (log10 probability by the suffix tree). Without training texts every word is
     unknown, with probability 1. Sequences of at least ``frequent_share`` of all words go to
-    every task, the others are joined; the scores don't depend on it. ``model`` is passed to
-    ``fit_suffix_tree``.
+    every task, or the most frequent of them if they are too many; the others are joined. The
+    scores don't depend on it. ``model`` is passed to ``fit_suffix_tree``.
     """
     tree, total, unknown = fit_suffix_tree(training, **model)
-    frequent = F.col("n") >= frequent_share * total
-    rows = tree.where(frequent).orderBy("key").toArrow()  # at most 1 / frequent_share of each length
-    known = np.append(rows.column("key").to_numpy(), -1)
-    values = np.zeros((len(known), 3))
-    for i, name in enumerate(("known", "base", "tree")):
-        values[:-1, i] = rows.column(name).to_numpy()
+    frequent = F.col("n") >= _least_frequent(tree, frequent_share * total)
+    rows = tree.where(frequent).select("key", "base", "tree").toArrow()
+    order = np.argsort(rows.column("key").to_numpy())
+    known = np.append(rows.column("key").to_numpy()[order], -1)
+    values = [np.append(rows.column(name).to_numpy()[order], 0.0) for name in ("base", "tree")]
+    del rows, order
     rarer = tree.where(~frequent)
-    marks = _marks(rarer.where("known = 0 or tree != 0"))
+    marks = _marks(tree.where("base = 0"))  # of more than one word
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,15 +265,17 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_share: float = 1e
                 for length, key in enumerate(keys, 1):
                     # The tree has no sequence without its suffix.
                     place = place[key[place] != 0]
+                    if length > 1:
+                        place = place[_marked(marks, key[place])]
                     at = np.searchsorted(known[:-1], key[place])
                     hit = known[at] == key[place]
                     text = np.searchsorted(starts, place, side="right") - 1
-                    for i in range(3):
-                        sums[:, i] += np.bincount(text[hit], weights=values[at[hit], i], minlength=len(texts))
-                    rare = ~hit if length == 1 else ~hit & _marked(marks, key[place])
-                    wanted.append(key[place[rare]])
-                    of.append(text[rare])
-                    place = place[hit | rare]
+                    if length == 1:
+                        sums[:, 0] = np.bincount(text[hit], minlength=len(texts))
+                    for i, value in enumerate(values, 1):
+                        sums[:, i] += np.bincount(text[hit], weights=value[at[hit]], minlength=len(texts))
+                    wanted.append(key[place[~hit]])
+                    of.append(text[~hit])
                 row = row.to_numpy()
                 tokens = np.diff(starts)
                 yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(-1 - row), doc_id, pa.array(tokens), *(pa.array(x) for x in sums.T)], names)
@@ -246,7 +287,7 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_share: float = 1e
     # Each text's own row has a key that no sequence has, so one shuffle carries both.
     scored = (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
               .mapInArrow(score, "row long, key long, doc_id long, n_tokens long, n_known double, base_score double, tree_score double"))
-    found = scored.join(rarer.drop("n"), "key", "left")
+    found = scored.join(rarer.select("key", (F.col("base") > 0).cast("double").alias("known"), "base", "tree"), "key", "left")
     sums = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), *(
         F.sum(F.coalesce(own, joined, F.lit(0.0))).alias(own) for own, joined in (("n_known", "known"), ("base_score", "base"), ("tree_score", "tree"))))
     base = F.col("base_score") + F.col("n_tokens") * unknown
