@@ -7,7 +7,8 @@ kept; the distribution of a context is smoothed with that of the next shorter on
 grows with the training texts: any sequence seen a few times can become part of it.
 
 A text's score is a sum with one term for each word sequence in it, so scoring is a join of
-sequences with the tree. The most frequent ones go to every task instead.
+sequences with the tree. The most frequent ones go to every task instead. The others travel
+packed: from a group of texts to the parts of the tree, and what they add up to back to the group.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case. Sequences are known
 by 63-bit hashes. A null text is an empty one; repeated rows count, and are scored, each time.
@@ -16,7 +17,7 @@ A task holds at most one whole text beyond its fixed buffers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -32,6 +33,8 @@ _END = 1  # the key of a text's end
 _HELD = 1_000_000
 _FREQUENT = 1_500_000
 _PART = 1_000_000
+_TREE_PART = 500_000
+_NAMED = 1_000_000
 _MARKS = 1 << 26
 _HEAVY = 1e-4
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -60,6 +63,30 @@ def _sequences(texts: list[bytes], longest: int) -> tuple[list[np.ndarray], np.n
     return keys, first + np.arange(len(first)) + 1
 
 
+class _Keys:
+    """Distinct keys in ascending order, in which many others are looked up.
+
+    Keys are hashes, so their first bits tell nearly where they stand.
+    """
+
+    def __init__(self, keys: np.ndarray) -> None:
+        bits = len(keys).bit_length()
+        self.shift = 63 - bits
+        self.first = np.searchsorted(keys, np.arange(1 << bits) << self.shift).astype(np.int32)
+        self.keys = np.append(keys, np.iinfo(np.int64).max)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each of ``keys`` stands, or would stand, and whether it is there."""
+        at = self.first[keys >> self.shift]
+        found = self.keys[at]
+        late = np.flatnonzero(found < keys)
+        while len(late):
+            at[late] += 1
+            found[late] = self.keys[at[late]]
+            late = late[found[late] < keys[late]]
+        return at, found == keys
+
+
 def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     at = keys & _MARKS - 1
     return marks[at >> 6] >> (at & 63) & 1 > 0
@@ -112,39 +139,93 @@ def _joined_up(held: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
     return columns
 
 
+def _compressed(numbers: np.ndarray) -> bytes:
+    """Numbers of 8 bytes. Bytes of the same rank stand together, so the many that are zero take no space."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _expanded(count: int, compressed: bytes) -> np.ndarray:
+    """The ``count`` numbers that ``_compressed`` was given, as integers."""
+    ranks = np.frombuffer(pa.decompress(compressed, decompressed_size=count * 8, codec="zstd"), dtype=np.uint8)
+    return ranks.reshape(8, -1).T.copy().view(np.int64)[:, 0]
+
+
 def _small(prefix: np.ndarray, suffix: np.ndarray, n: np.ndarray) -> tuple[int, int, bytes]:
     """Pairs sorted by prefix, their number and that of all numbers written, in few bytes.
 
-    Prefixes are written as steps, suffixes as places in a sorted list. Bytes of the same rank
-    stand together, so the many that are zero take no space.
+    Prefixes are written as steps, suffixes as places in a sorted list.
     """
     words, place = np.unique(suffix, return_inverse=True)
     numbers = np.concatenate([np.diff(prefix, prepend=0), place, n, np.diff(words, prepend=0)])
-    return len(n), len(numbers), pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+    return len(n), len(numbers), _compressed(numbers)
 
 
 def _restored(pairs: int, numbers: int, packed_pairs: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What ``_small`` was given."""
-    ranks = np.frombuffer(pa.decompress(packed_pairs, decompressed_size=numbers * 8, codec="zstd"), dtype=np.uint8)
-    steps, place, n, words = np.split(ranks.reshape(8, -1).T.copy().view(np.int64)[:, 0], [pairs, 2 * pairs, 3 * pairs])
+    steps, place, n, words = np.split(_expanded(numbers, packed_pairs), [pairs, 2 * pairs, 3 * pairs])
     return np.cumsum(steps), np.cumsum(words)[place], n
 
 
+def _least_frequent(tree: DataFrame, least: float, most: int | None = None) -> float:
+    """How often a sequence must be seen, ``least`` times or more, for at most ``most`` (``_FREQUENT``) to be seen so often."""
+    held = 0
+    for digits, count in tree.where(F.col("n") >= least).groupBy(F.length(F.bin("n")).alias("digits")).count().orderBy(F.desc("digits")).collect():
+        held += count
+        if held > (_FREQUENT if most is None else most):
+            return max(least, 2.0 ** digits)
+    return least
+
+
+def _most_frequent(sequences: DataFrame, least: float, most: int) -> Column:
+    """Condition for those of ``sequences`` (n) seen ``least`` times or more, or if they are more than ``most``, the most frequent of them."""
+    n = F.col("n")
+    bound = _least_frequent(sequences, least, most)
+    if bound > least:
+        held = sequences.where(n >= bound).count()
+        for times, count in sequences.where((n >= max(least, bound / 2)) & (n < bound)).groupBy("n").count().orderBy(F.desc("n")).collect():
+            held += count
+            if held > most:
+                break
+            bound = times
+    return n >= bound
+
+
+def _names(sequences: DataFrame) -> np.ndarray:
+    """Keys of the most frequent of ``sequences`` (key, n), in ascending order: each one's place is its short name."""
+    return np.sort(sequences.where(_most_frequent(sequences, 0, _NAMED)).select("key").toArrow().column(0).to_numpy())
+
+
+def _named(names: _Keys, keys: np.ndarray) -> np.ndarray:
+    """Short names for keys that have one; the others as negative numbers."""
+    at, short = names.find(keys)
+    return np.where(short, at, ~keys)
+
+
+def _unnamed(names: np.ndarray, short: np.ndarray) -> np.ndarray:
+    """The keys that ``_named`` was given."""
+    keys = ~short
+    keys[short >= 0] = names[short[short >= 0]]
+    return keys
+
+
 def _longer(texts: DataFrame, shorter: DataFrame, length: int, least_count: int, total: int) -> DataFrame:
     """(key, prefix, suffix, n) for each sequence of ``length`` words seen ``least_count`` times.
 
     ``shorter`` has those of one word less: a sequence can't be seen more often than its parts.
     Its context's suffix must be kept, which shows by ``more`` in the sequence's own suffix.
     Sequences travel packed together, sorted by prefix, to parts of bounded size; those with a
-    very frequent prefix are spread over all parts.
+    very frequent prefix are spread over all parts. Frequent words and sequences go by short
+    names, as a part gets the fewer sequences at once, with the less in common, the more parts there are.
     """
     begins, ends_with = _marks(shorter), _marks(shorter.where("more is not null"))
     heavy = np.sort(shorter.where(F.col("n") >= _HEAVY * total).select("key").toArrow().column(0).to_numpy())  # at most 1 / _HEAVY
     parts = total // _PART + 1
+    names = _names(shorter)
 
-    def dealt(pairs: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        _, prefix, suffix, n = _summed(*_joined_up(pairs))
+    def dealt(pairs: list[tuple[np.ndarray, np.ndarray]], short: _Keys) -> Iterator[pa.RecordBatch]:
+        prefix, suffix, n = _summed(*_joined_up(pairs))[1:]
         part = np.where(np.isin(prefix, heavy), prefix ^ suffix, prefix) % parts
+        prefix, suffix = _named(short, prefix), _named(short, suffix)
         order = np.lexsort((prefix, part))
         number, start = np.unique(part[order], return_index=True)
         for at in range(0, len(number), 64):
@@ -152,7 +233,7 @@ def _longer(texts: DataFrame, shorter: DataFrame, length: int, least_count: int,
             yield pa.RecordBatch.from_arrays([pa.array(number[at:at + 64]), *(pa.array(x) for x in zip(*rows))], ["part", "pairs", "numbers", "packed"])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, short = [], 0, _Keys(names)
         for batch in batches:
             for group in text_groups(batch.column(0)):
                 keys = _sequences(group, length)[0]
@@ -162,15 +243,16 @@ def _longer(texts: DataFrame, shorter: DataFrame, length: int, least_count: int,
                 held.append((keys[-2][at], keys[-2][at + 1]))
                 size += len(at)
                 if size > _HELD:
-                    yield from dealt(held)
+                    yield from dealt(held, short)
                     size = 0
         if size:
-            yield from dealt(held)
+            yield from dealt(held, short)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [_restored(*row) for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)))]
         if held:
-            key, prefix, suffix, n = _summed(*_joined_up(held))
+            prefix, suffix, n = _joined_up(held)
+            key, prefix, suffix, n = _summed(_unnamed(names, prefix), _unnamed(names, suffix), n)
             often = n >= least_count
             yield pa.RecordBatch.from_arrays([pa.array(x[often]) for x in (key, prefix, suffix, n)], ["key", "prefix", "suffix", "n"])
 
@@ -222,14 +304,107 @@ def fit_suffix_tree(texts: DataFrame, least_count: int = 5, least_gain: float =
     return packed(tree.select("key", "n", base.alias("base"), "tree")), total, unknown
 
 
-def _least_frequent(tree: DataFrame, least: float) -> float:
-    """How often a sequence must be seen, ``least`` times or more, for at most ``_FREQUENT`` to be seen so often."""
-    held = 0
-    for digits, count in tree.where(F.col("n") >= least).groupBy(F.length(F.bin("n")).alias("digits")).count().orderBy(F.desc("digits")).collect():
-        held += count
-        if held > _FREQUENT:
-            return max(least, 2.0 ** digits)
-    return least
+def _looked_up(docs: DataFrame, score: Callable, tree: DataFrame) -> DataFrame:
+    """(doc_id, n_tokens, n_known, base_score, tree_score) for each of ``docs``: what ``score`` knows and what ``tree`` adds.
+
+    Groups of texts send the keys they look up to the tree's parts, each a range of keys, and
+    get back one sum for each text and part. All of it travels as packed numbers. In a task
+    are a part of the tree and what one group looks up there.
+    """
+    parts = tree.count() // _TREE_PART + 1
+    width = ((1 << 63) - 1) // parts
+
+    def message(part: int, group: int, numbers: list[np.ndarray], doc_id: pa.Array | None = None) -> pa.RecordBatch:
+        numbers = np.concatenate([x.view(np.int64) for x in numbers])
+        ids = pa.nulls(1, pa.list_(pa.int64())) if doc_id is None else pa.ListArray.from_arrays(pa.array([0, len(doc_id)], pa.int32()), doc_id)
+        return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([group]), ids, pa.array([len(numbers)]), pa.array([_compressed(numbers)])],
+                                          ["part", "group", "doc_id", "count", "packed"])
+
+    def dealt(group: int, key: np.ndarray, *more: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(key)
+        number, start = np.unique(key[order] // width, return_index=True)
+        for part, i in zip(number, np.split(order, start[1:])):
+            yield message(part, group, [np.diff(key[i], prepend=0), *(x[i] for x in more)])
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sent() -> Iterator[pa.RecordBatch]:
+            yield message(first % parts, first, [np.concatenate(sums, axis=1).ravel()], pa.concat_arrays(ids))
+            yield from dealt(first, *_joined_up(held))
+
+        ids, sums, held, size, texts = [], [], [], 0, 0
+        for row, doc_id, own, key, text in score(batches):
+            first = first if ids else row
+            ids.append(doc_id)
+            sums.append(own)
+            held.append((key, text + texts))
+            texts += len(doc_id)
+            size += len(doc_id) + len(key)
+            if size > _HELD:
+                yield from sent()
+                ids, sums, size, texts = [], [], 0, 0
+        if ids:
+            yield from sent()
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append([batch.column(i).to_numpy() for i in range(3)])
+            size += len(batch)
+            if size > _HELD:
+                yield from dealt(-1, *_joined_up(held))
+                size = 0
+        if held:
+            yield from dealt(-1, *_joined_up(held))
+
+    def messages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for i in range(len(batch)):
+                part, group, doc_id, count, compressed = (batch.column(name)[i] for name in ("part", "group", "doc_id", "count", "packed"))
+                yield part.as_py(), group.as_py(), doc_id.values, _expanded(count.as_py(), compressed.as_py())
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, held, there = None, [], None
+        for part, group, doc_id, numbers in messages(batches):
+            if part != here:
+                here, held, there = part, [], None
+            if doc_id is not None:
+                yield message(part, group, [numbers], doc_id)
+            elif group < 0:
+                step, base, gain = np.split(numbers, 3)
+                held.append((np.cumsum(step), base.view(np.float64), gain.view(np.float64)))
+            elif held or there:
+                if held:
+                    key, base, gain = _joined_up(held)
+                    order = np.argsort(key)
+                    there = key[order], base[order], gain[order]
+                key, text = np.split(numbers, 2)
+                key = np.cumsum(key)
+                at = np.minimum(np.searchsorted(there[0], key), len(there[0]) - 1)
+                hit = there[0][at] == key
+                at, (texts, text) = at[hit], np.unique(text[hit], return_inverse=True)
+                yield message(part, group, [texts, *(np.bincount(text, x[at], len(texts)).astype(np.float64) for x in (there[1] > 0, *there[1:]))])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = None
+        for _, _, doc_id, numbers in messages(batches):
+            if doc_id is not None:
+                if ids is not None:
+                    yield pa.RecordBatch.from_arrays([ids, *(pa.array(x) for x in sums)], names)
+                ids, sums = doc_id, numbers.view(np.float64).reshape(4, -1).copy()
+            else:
+                text, *more = np.split(numbers, 4)
+                sums[1:, text] += np.stack(more).view(np.float64)
+        if ids is not None:
+            yield pa.RecordBatch.from_arrays([ids, *(pa.array(x) for x in sums)], names)
+
+    names = ["doc_id", "n_tokens", "n_known", "base_score", "tree_score"]
+    kind = "part long, group long, doc_id array<long>, count long, packed binary"
+    # A part's tree comes before what is looked up there, a group's own sums before those that are added.
+    # With more partitions than parts, few of them get several parts.
+    found = (docs.mapInArrow(asked, kind).union(tree.select("key", "base", "tree").mapInArrow(kept, kind))
+             .repartition(4 * parts, "part").sortWithinPartitions("part", "group").mapInArrow(answered, kind))
+    return (found.repartition("group").sortWithinPartitions("group", F.col("doc_id").isNull())
+            .mapInArrow(summed, "doc_id long, n_tokens double, n_known double, base_score double, tree_score double"))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, frequent_share: float = 1e-7, **model: float) -> DataFrame:
@@ -243,53 +418,44 @@ def score_texts(docs: DataFrame, training: DataFrame, frequent_share: float = 1e
     scores don't depend on it. ``model`` is passed to ``fit_suffix_tree``.
     """
     tree, total, unknown = fit_suffix_tree(training, **model)
-    frequent = F.col("n") >= _least_frequent(tree, frequent_share * total)
+    frequent = _most_frequent(tree, frequent_share * total, _FREQUENT)
     rows = tree.where(frequent).select("key", "base", "tree").toArrow()
     order = np.argsort(rows.column("key").to_numpy())
-    known = np.append(rows.column("key").to_numpy()[order], -1)
+    known = rows.column("key").to_numpy()[order]
     values = [np.append(rows.column(name).to_numpy()[order], 0.0) for name in ("base", "tree")]
     del rows, order
-    rarer = tree.where(~frequent)
     marks = _marks(tree.where("base = 0"))  # of more than one word
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each group of texts its first row, their ids and sums so far, and keys to look up with the places of their texts."""
+        common = _Keys(known)
         for batch in batches:
             done = 0
             for texts in text_groups(batch.column("text")):
                 row, doc_id = (batch.column(name).slice(done, len(texts)).cast(pa.int64()) for name in ("row", "doc_id"))
                 done += len(texts)
                 keys, starts = _sequences(texts, CONTEXT_WORDS + 1)
-                sums = np.zeros((len(texts), 3))
+                sums = np.zeros((4, len(texts)))
+                sums[0] = np.diff(starts)
                 wanted, of = [], []
                 place = np.arange(1, len(keys[0]))
+                text_of = np.repeat(np.arange(len(texts)), np.diff(starts))
                 for length, key in enumerate(keys, 1):
                     # The tree has no sequence without its suffix.
                     place = place[key[place] != 0]
                     if length > 1:
                         place = place[_marked(marks, key[place])]
-                    at = np.searchsorted(known[:-1], key[place])
-                    hit = known[at] == key[place]
-                    text = np.searchsorted(starts, place, side="right") - 1
+                    sought, text = key[place], text_of[place - 1]
+                    at, hit = common.find(sought)
                     if length == 1:
-                        sums[:, 0] = np.bincount(text[hit], minlength=len(texts))
-                    for i, value in enumerate(values, 1):
-                        sums[:, i] += np.bincount(text[hit], weights=value[at[hit]], minlength=len(texts))
-                    wanted.append(key[place[~hit]])
+                        sums[1] = np.bincount(text[hit], minlength=len(texts))
+                    for i, value in enumerate(values, 2):
+                        sums[i] += np.bincount(text[hit], weights=value[at[hit]], minlength=len(texts))
+                    wanted.append(sought[~hit])
                     of.append(text[~hit])
-                row = row.to_numpy()
-                tokens = np.diff(starts)
-                yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(-1 - row), doc_id, pa.array(tokens), *(pa.array(x) for x in sums.T)], names)
-                wanted, of = np.concatenate(wanted), np.concatenate(of)
-                yield pa.RecordBatch.from_arrays([pa.array(row[of]), pa.array(wanted), *(pa.nulls(len(of), t) for t in types[2:])], names)
-
-    names = ["row", "key", "doc_id", "n_tokens", "n_known", "base_score", "tree_score"]
-    types = [pa.int64()] * 4 + [pa.float64()] * 3
-    # Each text's own row has a key that no sequence has, so one shuffle carries both.
-    scored = (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-              .mapInArrow(score, "row long, key long, doc_id long, n_tokens long, n_known double, base_score double, tree_score double"))
-    found = scored.join(rarer.select("key", (F.col("base") > 0).cast("double").alias("known"), "base", "tree"), "key", "left")
-    sums = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), *(
-        F.sum(F.coalesce(own, joined, F.lit(0.0))).alias(own) for own, joined in (("n_known", "known"), ("base_score", "base"), ("tree_score", "tree"))))
+                yield row[0].as_py(), doc_id, sums, np.concatenate(wanted), np.concatenate(of)
+
+    sums = _looked_up(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), score, tree.where(~frequent))
     base = F.col("base_score") + F.col("n_tokens") * unknown
-    return sums.select("doc_id", "n_tokens", F.round("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                       base.alias("base_score"), (base + F.col("tree_score")).alias("score"))
+    return sums.select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), F.round("n_known").cast("long").alias("n_known"),
+                       F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("tree_score")).alias("score"))

@@ -40,3 +40,41 @@ def test_only_so_many_sequences_go_to_every_task(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "_FREQUENT", 4)
     assert suffix_tree._least_frequent(tree, 2.5) == 8
     assert suffix_tree._least_frequent(tree, 50.0) == 50
+
+
+def test_as_many_sequences_as_may_go_to_every_task_do(spark):
+    tree = spark.createDataFrame([(n,) for n in [1, 2, 2, 3, 4, 7, 8, 9, 100]], "n long")
+    for least, most, expected in ((2.5, 4, 4), (2.5, 5, 5), (0, 7, 6), (0, 9, 9), (50, 4, 1)):
+        assert tree.where(suffix_tree._most_frequent(tree, least, most)).count() == expected
+
+
+def test_keys_are_found_and_named():
+    words = np.unique(np.append(made_up_pairs()[0], [1, (1 << 63) - 2]))
+    for known in (words[::2], words[:0]):
+        names = suffix_tree._Keys(known)
+        at, found = names.find(words)
+        assert (found == np.isin(words, known)).all() and (at == np.searchsorted(known, words)).all()
+        short = suffix_tree._named(names, words)
+        assert (short[found] < len(words)).all() and (suffix_tree._unnamed(known, short) == words).all()
+
+
+def test_scores_do_not_depend_on_which_sequences_are_looked_up(spark, monkeypatch):
+    # Texts made up for the test, of words that are rare and of some that aren't.
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"w{i}" for i in rng.zipf(1.3, 300) % 5000) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, "", texts[0]])] + [(None, texts[1])], "doc_id long, text string").repartition(3)
+    training = docs.where("doc_id % 5 > 0").select("text")
+
+    def scores(share):
+        return suffix_tree.score_texts(docs, training, share, least_gain=1.0)
+
+    whole = scores(0.0).toPandas().sort_values("doc_id").reset_index(drop=True)
+    for name, value in (("_TREE_PART", 500), ("_HELD", 5000), ("_NAMED", 100)):
+        monkeypatch.setattr(suffix_tree, name, value)
+    trees, looked_up = [], suffix_tree._looked_up
+    monkeypatch.setattr(suffix_tree, "_looked_up", lambda docs, score, tree: trees.append(tree) or looked_up(docs, score, tree))
+    joined = scores(1.0).toPandas().sort_values("doc_id").reset_index(drop=True)
+    assert trees[0].count() > 500 * 3
+    assert len(whole) == 304 and list(whole.n_tokens[:2]) == [301, 301]
+    for name in whole.columns:
+        assert np.allclose(whole[name].astype(float), joined[name].astype(float), rtol=1e-12, equal_nan=True), name
