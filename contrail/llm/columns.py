@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.session import checkpoint_root, new_run_dir
@@ -43,6 +47,20 @@ def packed(frame: DataFrame) -> DataFrame:
 
     Many narrow rows take far less space so than with ``saved``, and Spark knows their size.
     """
-    path = f"{new_run_dir(frame.sparkSession, 'packed')}/rows"
+    return _written(frame, f"{new_run_dir(frame.sparkSession, 'packed')}/rows")
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keeps frames as ``packed`` does, in a folder of its own that is removed when the block ends."""
+    folder, number = new_run_dir(spark, "scratch"), count()
+    try:
+        yield lambda frame: _written(frame, f"{folder}/{next(number)}")
+    finally:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.arrays import mixed, text_groups, word_hashes
-from contrail.llm.columns import packed
+from contrail.llm.columns import packed, scratch
 
 CONTEXT_WORDS = 3
 _END = 1  # the key of a text's end
@@ -37,6 +37,7 @@ _TREE_PART = 500_000
 _NAMED = 1_000_000
 _MARKS = 1 << 26
 _HEAVY = 1e-4
+_SIGN = np.int64(-1 << 63)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -87,9 +88,15 @@ class _Keys:
         return at, found == keys
 
 
+def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where in the marks each key's 64 bits are, and which two of them are its own."""
+    return (keys & _MARKS - 1) >> 6, keys & 63, keys >> 32 & 63
+
+
 def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys & _MARKS - 1
-    return marks[at >> 6] >> (at & 63) & 1 > 0
+    at, one, other = _places(keys)
+    bits = marks[at]
+    return bits >> one & bits >> other & 1 > 0
 
 
 def _marks(keys: DataFrame) -> np.ndarray:
@@ -97,12 +104,40 @@ def _marks(keys: DataFrame) -> np.ndarray:
 
     They spare tasks most of the sequences that a table doesn't have; results don't depend on them.
     """
-    at = F.col("key").bitwiseAND(_MARKS - 1)
-    rows = (keys.select(F.shiftright(at, 6).alias("at"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit"))
-            .groupBy("at").agg(F.bit_or("bit")).toArrow())
-    bits = np.zeros(_MARKS // 64, dtype=np.int64)
-    bits[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
-    return bits
+    width = _MARKS // 64
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch.column(0).to_numpy())
+            size += len(batch)
+            if size > _HELD:
+                yield sent(held)
+                held, size = [], 0
+        if size:
+            yield sent(held)
+
+    def sent(held: list[np.ndarray]) -> pa.RecordBatch:
+        at, one, other = _places(np.concatenate(held))
+        at = np.unique(np.concatenate([at << 6 | one, at << 6 | other]))
+        part, start = np.unique(at // width, return_index=True)
+        rows = [(len(x), _compressed(np.diff(x, prepend=0))) for x in np.split(at, start[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(x) for x in zip(*rows))], ["part", "count", "packed"])
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = {}
+        for batch in batches:
+            for part, count, compressed in zip(*(x.to_pylist() for x in batch.columns)):
+                marks.setdefault(part, np.zeros(width, dtype=bool))[np.cumsum(_expanded(count, compressed)) % width] = True
+        for part, mark in marks.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(mark, bitorder="little").tobytes()])], ["part", "bits"])
+
+    rows = (keys.select("key").mapInArrow(places, "part long, count long, packed binary").repartition("part")
+            .mapInArrow(bits, "part long, bits binary").collect())
+    marks = np.zeros((64, width // 8), dtype=np.uint8)
+    for part, mark in rows:
+        marks[part] = np.frombuffer(mark, dtype=np.uint8)
+    return marks.ravel().view("<i8")
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -119,7 +154,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
         if held:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(held), return_counts=True)], ["key", "n"])
 
-    return packed(texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _summed(prefix: np.ndarray, suffix: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -151,19 +186,24 @@ def _expanded(count: int, compressed: bytes) -> np.ndarray:
 
 
 def _small(prefix: np.ndarray, suffix: np.ndarray, n: np.ndarray) -> tuple[int, int, bytes]:
-    """Pairs sorted by prefix, their number and that of all numbers written, in few bytes.
+    """Pairs, their number and that of all numbers written; in fewest bytes if sorted by prefix, then suffix.
 
-    Prefixes are written as steps, suffixes as places in a sorted list.
+    Each pair is a cell in a grid of the distinct prefixes and suffixes, written as the step from the one before.
     """
-    words, place = np.unique(suffix, return_inverse=True)
-    numbers = np.concatenate([np.diff(prefix, prepend=0), place, n, np.diff(words, prepend=0)])
+    new = np.diff(prefix, prepend=~prefix[:1]) != 0
+    begins, row = prefix[new], np.cumsum(new) - 1
+    ends, place = np.unique(suffix, return_inverse=True)
+    numbers = np.concatenate([[len(begins)], np.diff(row * len(ends) + place, prepend=0), n, np.diff(begins, prepend=0), np.diff(ends, prepend=0)])
     return len(n), len(numbers), _compressed(numbers)
 
 
 def _restored(pairs: int, numbers: int, packed_pairs: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What ``_small`` was given."""
-    steps, place, n, words = np.split(_expanded(numbers, packed_pairs), [pairs, 2 * pairs, 3 * pairs])
-    return np.cumsum(steps), np.cumsum(words)[place], n
+    rows, *numbers = np.split(_expanded(numbers, packed_pairs), [1, 1 + pairs, 1 + 2 * pairs])
+    steps, n, distinct = numbers
+    begins, ends = np.split(distinct, rows)
+    row, place = np.divmod(np.cumsum(steps), len(ends))
+    return np.cumsum(begins)[row], np.cumsum(ends)[place], n
 
 
 def _least_frequent(tree: DataFrame, least: float, most: int | None = None) -> float:
@@ -196,37 +236,49 @@ def _names(sequences: DataFrame) -> np.ndarray:
 
 
 def _named(names: _Keys, keys: np.ndarray) -> np.ndarray:
-    """Short names for keys that have one; the others as negative numbers."""
+    """Short names for keys that have one; the others as negative numbers in the same order."""
     at, short = names.find(keys)
-    return np.where(short, at, ~keys)
+    return np.where(short, at, keys | _SIGN)
 
 
 def _unnamed(names: np.ndarray, short: np.ndarray) -> np.ndarray:
     """The keys that ``_named`` was given."""
-    keys = ~short
+    keys = short & ~_SIGN
     keys[short >= 0] = names[short[short >= 0]]
     return keys
 
 
+def _counted(prefix: np.ndarray, suffix: np.ndarray, names: _Keys) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs and how often each occurs, nearly sorted by prefix, then by whether the suffix has a short name, then by suffix.
+
+    Only the first bits of both are compared, so now and then a pair comes in two rows.
+    """
+    order = np.argsort(prefix & -(1 << 20) | names.find(suffix)[1].astype(np.int64) << 19 | suffix >> 44)
+    prefix, suffix = prefix[order], suffix[order]
+    first = np.flatnonzero((np.diff(prefix, prepend=~prefix[:1]) != 0) | (np.diff(suffix, prepend=~suffix[:1]) != 0))
+    return prefix[first], suffix[first], np.diff(first, append=len(prefix))
+
+
 def _longer(texts: DataFrame, shorter: DataFrame, length: int, least_count: int, total: int) -> DataFrame:
     """(key, prefix, suffix, n) for each sequence of ``length`` words seen ``least_count`` times.
 
     ``shorter`` has those of one word less: a sequence can't be seen more often than its parts.
     Its context's suffix must be kept, which shows by ``more`` in the sequence's own suffix.
-    Sequences travel packed together, sorted by prefix, to parts of bounded size; those with a
-    very frequent prefix are spread over all parts. Frequent words and sequences go by short
-    names, as a part gets the fewer sequences at once, with the less in common, the more parts there are.
+    Sequences travel packed together, sorted by prefix, to parts of bounded size, each a range of
+    prefixes, so that neighbours differ little; those with a very frequent prefix are spread over
+    all parts. Frequent words and sequences go by short names.
     """
     begins, ends_with = _marks(shorter), _marks(shorter.where("more is not null"))
-    heavy = np.sort(shorter.where(F.col("n") >= _HEAVY * total).select("key").toArrow().column(0).to_numpy())  # at most 1 / _HEAVY
+    frequent = _Keys(np.sort(shorter.where(F.col("n") >= _HEAVY * total).select("key").toArrow().column(0).to_numpy()))  # at most 1 / _HEAVY
     parts = total // _PART + 1
+    width = ((1 << 63) - 1) // parts
     names = _names(shorter)
 
     def dealt(pairs: list[tuple[np.ndarray, np.ndarray]], short: _Keys) -> Iterator[pa.RecordBatch]:
-        prefix, suffix, n = _summed(*_joined_up(pairs))[1:]
-        part = np.where(np.isin(prefix, heavy), prefix ^ suffix, prefix) % parts
+        prefix, suffix, n = _counted(*_joined_up(pairs), short)
+        part = np.where(frequent.find(prefix)[1], prefix ^ suffix, prefix) // width
         prefix, suffix = _named(short, prefix), _named(short, suffix)
-        order = np.lexsort((prefix, part))
+        order = np.argsort((2 * part + (prefix >= 0)).astype(np.min_scalar_type(2 * parts + 1)), kind="stable")  # small numbers sort fastest
         number, start = np.unique(part[order], return_index=True)
         for at in range(0, len(number), 64):
             rows = [_small(prefix[i], suffix[i], n[i]) for i in np.split(order, start[1:])[at:at + 64]]
@@ -274,32 +326,42 @@ def fit_suffix_tree(texts: DataFrame, least_count: int = 5, least_gain: float =
     longer sequences) and ``tree``: what a text's log10 probability gains wherever the sequence
     occurs, as a context's last word predicted or as the context of what follows.
     """
-    words = _word_counts(texts)
+    with scratch(texts.sparkSession) as kept:
+        return _fitted(texts, kept, least_count, least_gain, smoothing, discount)
+
+
+def _fitted(texts: DataFrame, kept: Callable[[DataFrame], DataFrame], least_count: int, least_gain: float, smoothing: float,
+            discount: float) -> tuple[DataFrame, int, float]:
+    """What ``fit_suffix_tree`` returns. ``kept`` holds rows that nothing needs once the tree is written."""
+    words = kept(_word_counts(texts))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = total + smoothing * (distinct + 1)
     unknown = float(np.log10(smoothing / scale))
     n, p, q, before, left = (F.col(name) for name in ("n", "p", "q", "before", "left"))
     level = words.where(n >= least_count).select("key", "n", ((n + smoothing) / scale).alias("p"), F.lit(0.0).alias("more"))
-    rows = [words.select("key", "n", F.lit(True).alias("word"), F.lit(0.0).alias("tree"))]
+    word = words.select("key", "n", F.lit(True).alias("word"), F.lit(0.0).alias("tree"))
+    rows = [word.where(n >= least_count)]
 
     def part(frame: DataFrame, tree: Column) -> DataFrame:
         return frame.select("key", "n", F.lit(False).alias("word"), tree.alias("tree"))
 
     own = (n - discount) / before + left * q
     for length in range(2, CONTEXT_WORDS + 2):
-        seen = packed(_longer(texts, level, length, least_count, total)
-                      .join(level.where("more is not null").select(F.col("key").alias("suffix"), p.alias("q")), "suffix").select("key", "prefix", "n", "q"))
-        contexts = (seen.groupBy("prefix").agg(F.sum("n").alias("followed"), F.sum(n - discount).alias("sure"))
-                    .join(level.select(F.col("key").alias("prefix"), n.alias("before")), "prefix")
-                    .select("prefix", "before", (before - F.col("followed")).alias("others"), (1 - F.col("sure") / before).alias("left")))
-        gain = F.sum(n * F.log(own / q)) + F.first("others") * F.log(F.first("left"))
-        contexts = packed(seen.join(contexts, "prefix").groupBy("prefix").agg(F.first("before").alias("before"), F.first("left").alias("left"), gain.alias("gain"))
-                          .where(F.col("gain") >= least_gain).drop("gain"))
-        level = packed(seen.join(contexts, "prefix", "left").select(
-            "key", "n", F.coalesce(own, q).alias("p"), F.log10(own / q / left).alias("more")))
+        with scratch(texts.sparkSession) as briefly:
+            seen = briefly(_longer(texts, level, length, least_count, total)
+                           .join(level.where("more is not null").select(F.col("key").alias("suffix"), p.alias("q")), "suffix").select("key", "prefix", "n", "q"))
+            contexts = (seen.groupBy("prefix").agg(F.sum("n").alias("followed"), F.sum(n - discount).alias("sure"))
+                        .join(level.select(F.col("key").alias("prefix"), n.alias("before")), "prefix")
+                        .select("prefix", "before", (before - F.col("followed")).alias("others"), (1 - F.col("sure") / before).alias("left")))
+            gain = F.sum(n * F.log(own / q)) + F.first("others") * F.log(F.first("left"))
+            contexts = kept(seen.join(contexts, "prefix").groupBy("prefix").agg(F.first("before").alias("before"), F.first("left").alias("left"), gain.alias("gain"))
+                            .where(F.col("gain") >= least_gain).drop("gain"))
+            level = kept(seen.join(contexts, "prefix", "left").select(
+                "key", "n", F.coalesce(own, q).alias("p"), F.log10(own / q / left).alias("more")))
         rows += [part(level.where("more is not null"), F.col("more")),
                  part(contexts.select(F.col("prefix").alias("key"), before.alias("n"), "left"), F.log10("left"))]
     tree = reduce(DataFrame.union, rows).groupBy("key").agg(F.max("n").alias("n"), F.max("word").alias("word"), F.sum("tree").alias("tree"))
+    tree = tree.union(word.where(n < least_count))  # nothing longer has these
     base = F.when(F.col("word"), F.log10((n + smoothing) / scale) - unknown).otherwise(0.0)
     return packed(tree.select("key", "n", base.alias("base"), "tree")), total, unknown
 

@@ -1,10 +1,13 @@
 """What counting word sequences for the suffix tree takes, and what goes to every task."""
 
+import os
 import tracemalloc
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from contrail.llm import suffix_tree
+from contrail.session import checkpoint_root
 
 
 def made_up_pairs(n=200_000):
@@ -34,6 +37,40 @@ def test_packed_pairs_are_restored():
     assert len(packed[2]) < 5000 * 8
 
 
+def test_sorted_pairs_take_few_bytes():
+    _, prefix, suffix, n = suffix_tree._summed(*made_up_pairs())
+    order = np.lexsort((suffix, prefix))
+    given = prefix[order], suffix[order], n[order]
+    packed = suffix_tree._small(*given)
+    assert all((a == b).all() for a, b in zip(suffix_tree._restored(*packed), given))
+    assert len(packed[2]) < 0.6 * len(order)
+
+
+def test_counted_pairs_are_all_there_and_nearly_sorted():
+    prefix, suffix = made_up_pairs()
+    first, second, n = suffix_tree._counted(prefix, suffix, suffix_tree._Keys(np.unique(suffix)[::2]))
+    assert (np.diff(first >> 20) >= 0).all()
+    key, _, _, total = suffix_tree._summed(first, second, n)
+    expected, _, _, times = suffix_tree._summed(prefix, suffix)
+    assert (key == expected).all() and (total == times).all() and len(n) < 1.01 * len(key)
+
+
+def test_marks_tell_nearly_all_other_keys_apart(spark):
+    keys = spark.range(2_000_000).select(F.shiftrightunsigned(F.xxhash64("id"), 1).alias("key"), "id")
+    marks = suffix_tree._marks(keys.where("id % 2 = 0"))
+    known, others = (keys.where(f"id % 2 = {i}").select("key").toArrow().column(0).to_numpy() for i in (0, 1))
+    assert suffix_tree._marked(marks, known).all()
+    assert suffix_tree._marked(marks, others).mean() < 0.005
+
+
+def test_fitting_leaves_nothing_but_the_tree(spark):
+    texts = spark.createDataFrame([("a b c a b d",)] * 20, "text string")
+    before = set(os.listdir(checkpoint_root(spark)))
+    tree = suffix_tree.fit_suffix_tree(texts, least_gain=0.1)[0]
+    assert len(set(os.listdir(checkpoint_root(spark))) - before) == 1
+    assert tree.count() > 5
+
+
 def test_only_so_many_sequences_go_to_every_task(spark, monkeypatch):
     tree = spark.createDataFrame([(n,) for n in [1, 2, 2, 3, 4, 7, 8, 9, 100]], "n long")
     assert suffix_tree._least_frequent(tree, 2.5) == 2.5
